@@ -7,14 +7,16 @@ the process repeats on the contracted graph.
 
 Distributed form (after Lu, Halappanavar and Kalyanaraman, 2015): in a round
 every vertex picks its best move from the same snapshot, computed with joins
-and aggregates.  Two singletons only merge towards the smaller label, which
-stops them swapping forever.  Simultaneous moves can still interact, so the
-round is kept only if modularity strictly rises; otherwise a hash-chosen half,
-quarter, ... of the moves is tried, and finally the single best move, whose
-gain is exact.  Gains and modularity are kept as exact integers
-(scaled by (2m)^2), so decisions never depend on summation order and the same
-input gives the same output.  Each round's assignment is checkpointed to the
-shared folder, so lineage stays short and a lost executor costs one round.
+and aggregates.  Simultaneous moves can interact, so a candidate first yields
+to an adjacent, stronger candidate that leaves the community it would join
+(or joins the one it would leave); between the remaining movers shared edges
+can only help.  A move is then kept only if its gain beats the worst-case
+cost of all other moves into its target and out of its source (each costs
+k_i * k_j); if none is kept, one arrival and one departure per community
+remain.  Both rules provably raise modularity, so no round can lower it.  Gains are exact integers (scaled by (2m)^2), so decisions never
+depend on summation order and the same input gives the same output.  Each
+round's tables are written to the shared folder and read back, so lineage
+stays short and a lost executor costs at most one round.
 
 Only scalars (counts, modularity numerators) reach the driver.
 """
@@ -24,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiograph.session import ensure_checkpoint_dir
+from regiograph.session import Stager
 
 BIG = "decimal(38,0)"
 
@@ -43,40 +45,67 @@ def _symmetric(edges: DataFrame) -> DataFrame:
             .withColumn("w", F.lit(1).cast("long")))
 
 
-def _quality(e: DataFrame, assign: DataFrame, total: int) -> int:
-    """Modularity times total^2: sum over communities of total*in_c - tot_c^2."""
-    a1 = assign.select(F.col("v").alias("src"), F.col("c").alias("c1"))
-    a2 = assign.select(F.col("v").alias("dst"), F.col("c").alias("c2"))
-    inner = (e.join(a1, "src").join(a2, "dst").where(F.col("c1") == F.col("c2"))
-             .groupBy(F.col("c1").alias("c")).agg(F.sum("w").alias("in_c")))
-    tot = assign.groupBy("c").agg(F.sum("k").alias("tot"))
-    row = (tot.join(inner, "c", "left")
-           .select(F.sum(F.lit(total).cast(BIG) * _big(F.coalesce("in_c", F.lit(0)))
-                         - _big("tot") * _big("tot")).alias("q"))
-           .first())
-    return int(row["q"] or 0)
-
-
 def _best_moves(links: DataFrame, assign: DataFrame, total: int) -> DataFrame:
-    """Per vertex, its best positive move (v, b, gain), ties to the smaller label."""
-    sizes = assign.groupBy("c").agg(F.sum("k").alias("tot"), F.count(F.lit(1)).alias("size"))
+    """Per vertex, its best positive move (v, a, b, k, k_vb, k_va, gain); ties go
+    to the smaller label.  gain is the exact modularity change times total^2
+    if the vertex moved alone."""
+    sizes = assign.groupBy("c").agg(F.sum("k").alias("tot"))
     to_comm = (links.join(assign.select(F.col("v").alias("dst"), F.col("c").alias("b")), "dst")
                .groupBy(F.col("src").alias("v"), "b").agg(F.sum("w").alias("k_vb")))
     cur = (assign.join(sizes, "c")
-           .select("v", F.col("c").alias("a"), "k", F.col("tot").alias("tot_a"),
-                   F.col("size").alias("size_a")))
+           .select("v", F.col("c").alias("a"), "k", F.col("tot").alias("tot_a")))
     x = to_comm.join(cur, "v")
     own = x.where(F.col("b") == F.col("a")).select("v", F.col("k_vb").alias("k_va"))
     other = (x.where(F.col("b") != F.col("a"))
              .join(own, "v", "left")
-             .join(sizes.select(F.col("c").alias("b"), F.col("tot").alias("tot_b"),
-                                F.col("size").alias("size_b")), "b"))
-    gain = (F.lit(total).cast(BIG) * (_big("k_vb") - _big(F.coalesce("k_va", F.lit(0))))
+             .withColumn("k_va", F.coalesce("k_va", F.lit(0)))
+             .join(sizes.select(F.col("c").alias("b"), F.col("tot").alias("tot_b")), "b"))
+    gain = (F.lit(total).cast(BIG) * (_big("k_vb") - _big("k_va"))
             - _big("k") * (_big("tot_b") - _big("tot_a") + _big("k")))
-    swap_guard = ~((F.col("size_a") == 1) & (F.col("size_b") == 1) & (F.col("b") > F.col("a")))
-    scored = other.select("v", "b", gain.alias("gain")).where(swap_guard & (F.col("gain") > 0))
-    best = scored.groupBy("v").agg(F.min(F.struct((-F.col("gain")).alias("ng"), F.col("b"))).alias("m"))
-    return best.select("v", F.col("m.b").alias("b"), (-F.col("m.ng")).alias("gain"))
+    scored = other.select("v", "a", "b", "k", "k_vb", "k_va", gain.alias("gain")).where(F.col("gain") > 0)
+    best = scored.groupBy("v").agg(
+        F.min(F.struct((-F.col("gain")).alias("ng"), F.col("b"), F.col("a"), F.col("k"),
+                       F.col("k_vb"), F.col("k_va"))).alias("m"))
+    return best.select("v", "m.a", "m.b", "m.k", "m.k_vb", "m.k_va", (-F.col("m.ng")).alias("gain"))
+
+
+def _conflict_free(links: DataFrame, cands: DataFrame) -> DataFrame:
+    """Drop a candidate when an adjacent candidate of higher priority (gain,
+    then smaller id) is leaving the community it would join, or joining the
+    community it would leave.  Other simultaneous moves of neighbours can only
+    add inner edges beyond what their separate gains count."""
+    mine = cands.select(F.col("v").alias("src"), F.col("a").alias("a1"), F.col("b").alias("b1"),
+                        F.col("gain").alias("g1"))
+    theirs = cands.select(F.col("v").alias("dst"), F.col("a").alias("a2"), F.col("b").alias("b2"),
+                          F.col("gain").alias("g2"))
+    stronger = (F.col("g2") > F.col("g1")) | ((F.col("g2") == F.col("g1")) & (F.col("dst") < F.col("src")))
+    clash = (F.col("b1") == F.col("a2")) | (F.col("b2") == F.col("a1"))
+    losers = (links.select("src", "dst").join(mine, "src").join(theirs, "dst")
+              .where(stronger & clash)
+              .select(F.col("src").alias("v")).distinct())
+    return cands.join(losers, "v", "left_anti")
+
+
+def _one_per_community(cands: DataFrame) -> DataFrame:
+    """At most one arrival per target and one departure per source community,
+    each the best by (gain, smaller id)."""
+    def best_by(df, col):
+        keep = df.groupBy(col).agg(F.min(F.struct((-F.col("gain")).alias("ng"), F.col("v"))).alias("m"))
+        return df.join(keep.select(F.col("m.v").alias("v")), "v", "left_semi")
+    return best_by(best_by(cands, "b"), "a")
+
+
+def _safe_moves(cands: DataFrame) -> DataFrame:
+    """Conflict-free candidates whose gain survives the worst case of the other
+    movers: every other arrival into its target and departure from its source
+    costs k_i * k_j.  Each kept move then adds at least its reduced gain, so
+    the round's change is positive whenever any move is kept."""
+    arrivals = cands.groupBy("b").agg(F.sum("k").alias("k_in"))
+    departures = cands.groupBy(F.col("a")).agg(F.sum("k").alias("k_out"))
+    penalty = _big("k") * (_big("k_in") - _big("k") + _big("k_out") - _big("k"))
+    return (cands.join(arrivals, "b").join(departures, "a")
+            .where(F.col("gain") - penalty > 0)
+            .select(*cands.columns))
 
 
 def _apply(assign: DataFrame, moves: DataFrame) -> DataFrame:
@@ -84,30 +113,26 @@ def _apply(assign: DataFrame, moves: DataFrame) -> DataFrame:
             .select("v", F.coalesce("b", "c").alias("c"), "k"))
 
 
-def _local_moves(e: DataFrame, deg: DataFrame, total: int, level: int,
-                 max_rounds: int) -> tuple[DataFrame, bool]:
+def _local_moves(e: DataFrame, deg: DataFrame, total: int, max_rounds: int,
+                 stage: Stager) -> tuple[DataFrame, bool]:
+    """Rounds of simultaneous moves until no vertex gains (or the round cap).
+
+    Each round keeps the conflict-free moves whose gain beats the worst-case
+    cost of the other moves into their target and out of their source; if
+    none does, one arrival and one departure per community remain.  Either
+    set raises modularity by at least the sum of the kept (reduced) gains,
+    so every round strictly raises it and the loop terminates."""
     links = e.where(F.col("src") != F.col("dst"))
-    assign = deg.select("v", F.col("v").alias("c"), "k").checkpoint()
-    q = _quality(e, assign, total)
+    assign = stage(deg.select("v", F.col("v").alias("c"), "k"), "assign")
     moved = False
-    for rnd in range(max_rounds):
-        cands = _best_moves(links, assign, total).checkpoint()
+    for _ in range(max_rounds):
+        cands = stage(_conflict_free(links, _best_moves(links, assign, total)), "candidates")
         if cands.isEmpty():
             break
-        new_assign, new_q = None, q
-        for attempt in range(4):
-            chosen = cands if attempt == 0 else cands.where(
-                F.pmod(F.xxhash64("v", F.lit(level), F.lit(rnd), F.lit(attempt)), F.lit(2 ** attempt)) == 0)
-            trial = _apply(assign, chosen).checkpoint()
-            trial_q = _quality(e, trial, total)
-            if trial_q > q:
-                new_assign, new_q = trial, trial_q
-                break
-        if new_assign is None:
-            single = cands.orderBy(F.desc("gain"), F.asc("v")).limit(1)
-            new_assign = _apply(assign, single).checkpoint()
-            new_q = _quality(e, new_assign, total)
-        assign, q = new_assign, new_q
+        chosen = stage(_safe_moves(cands), "movers")
+        if chosen.isEmpty():
+            chosen = _one_per_community(cands)
+        assign = stage(_apply(assign, chosen), "assign")
         moved = True
     return assign, moved
 
@@ -119,28 +144,27 @@ def louvain(vertices: DataFrame, edges: DataFrame, id_col: str = "fips",
     ``edges`` has columns src and dst; the graph is undirected and unweighted
     (parallel edges count once, self-loops are ignored).  Isolated vertices
     stay alone; vertices of different components never share a community."""
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
-    ids = vertices.select(F.col(id_col).alias("v")).distinct()
-    member = ids.select(F.col("v").alias("orig"), "v").checkpoint()
-    e = _symmetric(edges).join(ids.withColumnRenamed("v", "src"), "src", "left_semi") \
-                         .join(ids.withColumnRenamed("v", "dst"), "dst", "left_semi").checkpoint()
+    stage = Stager(vertices.sparkSession, "louvain")
+    ids = stage(vertices.select(F.col(id_col).alias("v")).distinct(), "vertices")
+    member = ids.select(F.col("v").alias("orig"), "v")
+    e = stage(_symmetric(edges).join(ids.withColumnRenamed("v", "src"), "src", "left_semi")
+              .join(ids.withColumnRenamed("v", "dst"), "dst", "left_semi"), "edges")
     total = e.agg(F.sum("w")).first()[0] or 0
     level_ids = ids
     if total > 0:
         for level in range(max_levels):
             deg = (level_ids.join(e.groupBy(F.col("src").alias("v")).agg(F.sum("w").alias("k")), "v", "left")
                    .select("v", F.coalesce("k", F.lit(0)).cast("long").alias("k")))
-            assign, moved = _local_moves(e, deg, total, level, max_rounds)
+            assign, moved = _local_moves(e, deg, total, max_rounds, stage)
             if not moved:
                 break
             comm = assign.select("v", "c")
-            member = (member.join(comm, "v").select("orig", F.col("c").alias("v")).checkpoint())
+            member = stage(member.join(comm, "v").select("orig", F.col("c").alias("v")), "members")
             a1 = comm.select(F.col("v").alias("src"), F.col("c").alias("cs"))
             a2 = comm.select(F.col("v").alias("dst"), F.col("c").alias("cd"))
-            e = (e.join(a1, "src").join(a2, "dst")
-                 .groupBy(F.col("cs").alias("src"), F.col("cd").alias("dst"))
-                 .agg(F.sum("w").alias("w")).checkpoint())
+            e = stage(e.join(a1, "src").join(a2, "dst")
+                      .groupBy(F.col("cs").alias("src"), F.col("cd").alias("dst"))
+                      .agg(F.sum("w").alias("w")), "edges")
             level_ids = comm.select(F.col("c").alias("v")).distinct()
     labels = member.groupBy("v").agg(F.min("orig").alias("community"))
     return member.join(labels, "v").select(F.col("orig").alias(id_col), "community")

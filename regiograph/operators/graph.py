@@ -153,3 +153,25 @@ def county_stubs(pairs: DataFrame, counties: DataFrame) -> DataFrame:
     known = counties.select(F.col("county_fips").alias("fips"))
     return (pairs.select("fips").distinct().join(known, "fips", "left_anti")
             .select(F.col("fips").alias("county_fips")))
+
+
+def find_vertices(vertices: DataFrame, **props) -> DataFrame:
+    """Vertices whose properties equal the given values (a list means any of them)."""
+    out = vertices
+    for name, value in props.items():
+        cond = F.col(name).isin(list(value)) if isinstance(value, (list, tuple, set)) else (F.col(name) == F.lit(value))
+        out = out.where(cond)
+    return out
+
+
+def suggest(vertices: DataFrame, column: str, text: str, n: int = 5) -> DataFrame:
+    """Distinct non-NULL values containing the text case-insensitively (Unicode
+    lower-casing; accents and white space kept), shortest first, then by value;
+    the first n with rank 1..n.  A distributed top-n: at most n rows meet in
+    the final ranking."""
+    from pyspark.sql import Window
+    values = (vertices.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
+              .where(F.contains(F.lower("value"), F.lower(F.lit(text)))).distinct())
+    order = [F.char_length("value").asc(), F.col("value").asc()]
+    top = values.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "value")

@@ -1,44 +1,44 @@
-"""Global positions (1, 2, 3, ...) over a sorted DataFrame without a one-task window.
+"""Positions (1, 2, 3, ...) in a total order without a one-task window.
 
 ``row_number()`` over an unpartitioned window pulls every row into one task.
-Here the rows are range-partitioned and sorted by the order, each row takes its
-index inside its partition, the partition sizes (one number per partition) are
-summed on the driver, and the position is the partition's start plus the index.
-Only the partition sizes reach the driver.
+Here the rows are range-partitioned and sorted by (group, order); each row
+takes its index inside its Spark partition; a small summary (one row per
+Spark partition and group) gives each partition's starting position within
+the group; the position is that start plus the index.  Nothing is collected.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regiograph.session import ensure_checkpoint_dir
+from regiograph.session import Stager
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position",
-                start: int = 1) -> DataFrame:
-    """Add ``name`` = start-based position of each row in the given total order.
-
-    Rows equal in every order column get distinct, arbitrary positions among
-    themselves, as ``row_number`` would.  The staged rows are checkpointed to
-    the shared folder so the size pass and the numbering pass see the same
-    partitions, even if an executor is lost in between.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    staged = (df.repartitionByRange(*order)
-              .sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_idx", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-              .checkpoint(eager=True))
-    sizes = dict(staged.groupBy("_pid").count().collect())
-    n_parts = max(sizes) + 1 if sizes else 0
-    starts = [0] + list(accumulate(sizes.get(p, 0) for p in range(n_parts)))[:-1]
-    if not starts:
-        return staged.drop("_pid", "_idx").withColumn(name, F.lit(None).cast("long"))
-    offsets = F.array(*[F.lit(s).cast("long") for s in starts])
-    return (staged
-            .withColumn(name, F.element_at(offsets, F.col("_pid") + 1) + F.col("_idx") + F.lit(start))
-            .drop("_pid", "_idx"))
+                start: int = 1, group: list[str] | None = None) -> DataFrame:
+    """Add ``name`` = position of each row in the order, counted from ``start``
+    (within each group when ``group`` is given; group values must not be NULL).
+
+    Rows equal in every order column get distinct positions among themselves,
+    as ``row_number`` would.  The sorted rows are written to the shared folder
+    so the summary and the numbering see the same partitions, even if an
+    executor is lost in between."""
+    group = list(group or [])
+    keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
+    stage = Stager(df.sparkSession, "numbering")
+    pid = F.spark_partition_id()
+    staged = stage(df.repartitionByRange(*keys)
+                   .sortWithinPartitions(*keys)
+                   .withColumn("_pid", pid)
+                   .withColumn("_idx", F.monotonically_increasing_id()
+                               - F.shiftleft(pid.cast("long"), 33)), "sorted")
+    summary = (staged.groupBy("_pid", *group)
+               .agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")))
+    before = F.sum("_n").over(Window.partitionBy(*group).orderBy("_pid")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    summary = summary.withColumn("_before", F.coalesce(before, F.lit(0)))
+    joined = staged.join(summary, ["_pid", *group], "inner")
+    return (joined
+            .withColumn(name, F.col("_before") + F.col("_idx") - F.col("_first") + F.lit(start))
+            .drop("_pid", "_idx", "_n", "_first", "_before"))

@@ -12,6 +12,8 @@ from regiograph.plans.reporting import NATIONAL_CTE
 from regiograph.schemas import COUNTY_DDL, column_names
 
 DEFAULT_SEARCH_TEXT = "ver"
+DEFAULT_NAME_TEXT = "or"
+DEFAULT_STATE = "Calveria"
 
 _EDGES_WITH = "WITH " + PROXIMITY_CTE + "," + ROUTES_CTE + "," + LINKS_CTE
 
@@ -138,3 +140,28 @@ def merge_county_properties(spark: SparkSession, counties: DataFrame, batch: Dat
     out = spark.read.parquet(staged)
     columns = column_names(COUNTY_DDL)
     return out.select(*columns)
+
+
+def state_county_locations(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+    """All counties of one state (exact name) with their locations, NULLs kept."""
+    counties = Network(spark, data_dir, "state-locations").counties
+    return (G.find_vertices(counties, state_name=state)
+            .select(F.col("county_fips").alias("fips"), "county_full", "lat", "lng"))
+
+
+STATE_COUNTY_LOCATIONS_SQL = """
+SELECT county_fips AS fips, county_full, lat, lng FROM counties WHERE state_name = 'Calveria'"""
+
+
+def name_suggestions(spark: SparkSession, data_dir: str, text: str = DEFAULT_NAME_TEXT,
+                     n: int = 5) -> DataFrame:
+    """County names containing the typed text, shortest first."""
+    counties = Network(spark, data_dir, "name-suggestions").counties
+    return G.suggest(counties, "county", text, n)
+
+
+NAME_SUGGESTIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY length(value), value) AS INTEGER) AS rank, value FROM (
+  SELECT DISTINCT county AS value FROM counties
+  WHERE county IS NOT NULL AND contains(lower(county), lower('or'))) t
+ORDER BY rank LIMIT 5"""

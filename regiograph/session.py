@@ -65,3 +65,23 @@ class RunFolder:
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
+
+
+class Stager:
+    """Writes intermediate DataFrames as Parquet under one fresh shared folder
+    and reads them back.
+
+    Reading back cuts the lineage like ``checkpoint()``, and the optimizer
+    sees the real file sizes (a checkpoint keeps the estimates of the plan it
+    replaced, which can compound across iterations)."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.folder = RunFolder(spark, job)
+        self.spark = spark
+        self._n = 0
+
+    def __call__(self, df, name: str = "stage"):
+        self._n += 1
+        path = self.folder.path(f"{self._n:05d}-{name}")
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
