@@ -18,7 +18,9 @@ def iso_date_or_null(text) -> Column:
     """The trimmed text as a DATE when it is a real calendar date written
     YYYY-MM-DD; NULL otherwise ('2024/03/05', '03/05/2024', '2024-02-30')."""
     t = F.trim(_c(text))
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    # The pattern pins the layout, so the plain cast (which checks the
+    # calendar: 2024-02-30 gives NULL) is exact and cheaper than a formatter.
+    return F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date"))
 
 
 def as_date(text, fmt: str = "yyyy-MM-dd") -> Column:

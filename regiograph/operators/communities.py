@@ -10,10 +10,10 @@ every vertex picks its best move from the same snapshot, computed with joins
 and aggregates.  Simultaneous moves can interact, so a candidate first yields
 to an adjacent, stronger candidate that leaves the community it would join
 (or joins the one it would leave); between the remaining movers shared edges
-can only help.  A move is then kept only if its gain beats the worst-case
-cost of all other moves into its target and out of its source (each costs
-k_i * k_j); if none is kept, one arrival and one departure per community
-remain.  Both rules provably raise modularity, so no round can lower it.  Gains are exact integers (scaled by (2m)^2), so decisions never
+can only help.  A move is then kept only if its gain beats the cost of the
+stronger moves into its target and out of its source (each pair costs
+k_i * k_j, charged to the weaker move).  The strongest move is always kept
+and the kept set provably raises modularity, so no round can lower it.  Gains are exact integers (scaled by (2m)^2), so decisions never
 depend on summation order and the same input gives the same output.  Each
 round's tables are written to the shared folder and read back, so lineage
 stays short and a lost executor costs at most one round.
@@ -86,26 +86,26 @@ def _conflict_free(links: DataFrame, cands: DataFrame) -> DataFrame:
     return cands.join(losers, "v", "left_anti")
 
 
-def _one_per_community(cands: DataFrame) -> DataFrame:
-    """At most one arrival per target and one departure per source community,
-    each the best by (gain, smaller id)."""
-    def best_by(df, col):
-        keep = df.groupBy(col).agg(F.min(F.struct((-F.col("gain")).alias("ng"), F.col("v"))).alias("m"))
-        return df.join(keep.select(F.col("m.v").alias("v")), "v", "left_semi")
-    return best_by(best_by(cands, "b"), "a")
-
-
 def _safe_moves(cands: DataFrame) -> DataFrame:
-    """Conflict-free candidates whose gain survives the worst case of the other
-    movers: every other arrival into its target and departure from its source
-    costs k_i * k_j.  Each kept move then adds at least its reduced gain, so
-    the round's change is positive whenever any move is kept."""
-    arrivals = cands.groupBy("b").agg(F.sum("k").alias("k_in"))
-    departures = cands.groupBy(F.col("a")).agg(F.sum("k").alias("k_out"))
-    penalty = _big("k") * (_big("k_in") - _big("k") + _big("k_out") - _big("k"))
-    return (cands.join(arrivals, "b").join(departures, "a")
-            .where(F.col("gain") - penalty > 0)
-            .select(*cands.columns))
+    """Conflict-free candidates whose gain survives the stronger moves sharing
+    their target or source community.
+
+    Moving i and j into the same community (or out of the same one) costs
+    k_i * k_j beyond their separate gains.  Each pair is charged to its weaker
+    member: a candidate pays k_i times the degree of all stronger candidates
+    with its target plus those with its source (dropped ones included, which
+    only overcharges).  Every kept move then adds at least its reduced gain,
+    so the round raises modularity whenever a move is kept; the strongest
+    candidate pays nothing and is always kept."""
+    from pyspark.sql import Window
+    stronger = [F.desc("gain"), F.asc("v")]
+    before = Window.unboundedPreceding
+    into = Window.partitionBy("b").orderBy(*stronger).rowsBetween(before, -1)
+    out_of = Window.partitionBy("a").orderBy(*stronger).rowsBetween(before, -1)
+    charged = (cands.withColumn("_in", F.coalesce(F.sum("k").over(into), F.lit(0)))
+               .withColumn("_out", F.coalesce(F.sum("k").over(out_of), F.lit(0))))
+    penalty = _big("k") * (_big("_in") + _big("_out"))
+    return charged.where(F.col("gain") - penalty > 0).select(*cands.columns)
 
 
 def _apply(assign: DataFrame, moves: DataFrame) -> DataFrame:
@@ -117,11 +117,10 @@ def _local_moves(e: DataFrame, deg: DataFrame, total: int, max_rounds: int,
                  stage: Stager) -> tuple[DataFrame, bool]:
     """Rounds of simultaneous moves until no vertex gains (or the round cap).
 
-    Each round keeps the conflict-free moves whose gain beats the worst-case
-    cost of the other moves into their target and out of their source; if
-    none does, one arrival and one departure per community remain.  Either
-    set raises modularity by at least the sum of the kept (reduced) gains,
-    so every round strictly raises it and the loop terminates."""
+    Each round keeps the conflict-free moves whose gain beats the cost of the
+    stronger moves into their target and out of their source.  The kept set
+    raises modularity by at least the sum of the reduced gains and is never
+    empty while a candidate exists, so every round strictly raises it."""
     links = e.where(F.col("src") != F.col("dst"))
     assign = stage(deg.select("v", F.col("v").alias("c"), "k"), "assign")
     moved = False
@@ -129,10 +128,7 @@ def _local_moves(e: DataFrame, deg: DataFrame, total: int, max_rounds: int,
         cands = stage(_conflict_free(links, _best_moves(links, assign, total)), "candidates")
         if cands.isEmpty():
             break
-        chosen = stage(_safe_moves(cands), "movers")
-        if chosen.isEmpty():
-            chosen = _one_per_community(cands)
-        assign = stage(_apply(assign, chosen), "assign")
+        assign = stage(_apply(assign, _safe_moves(cands)), "assign")
         moved = True
     return assign, moved
 

@@ -25,21 +25,27 @@ DEFAULT_STATE = "Calveria"
 
 # ---------------------------------------------------------------- validation
 
+def _missing_fips(fips_col: str = "fips") -> Column:
+    fips = F.col(fips_col)
+    return fips.isNull() | (F.trim(fips) == "")
+
+
 def reject_reason(date_col: str = "date", fips_col: str = "fips") -> Column:
     """The first rule a report row breaks, or NULL for a valid row."""
-    fips = F.col(fips_col)
-    return (F.when(fips.isNull() | (F.trim(fips) == ""), F.lit("missing_fips"))
+    return (F.when(_missing_fips(fips_col), F.lit("missing_fips"))
             .when(iso_date_or_null(date_col).isNull(), F.lit("bad_date")))
 
 
 def typed_reports(raw: DataFrame) -> DataFrame:
     """Valid rows, typed: DATE from the trimmed text, counts widened to BIGINT.
 
-    Extra columns (``loaded_at``) pass through."""
+    The date is parsed once and the validity test reuses it.  Extra columns
+    (``loaded_at``) pass through."""
     extra = [c for c in raw.columns if c not in
              {"date", "fips", "county", "state", "cases", "deaths", "batch_file", "line_no"}]
-    return (raw.where(reject_reason().isNull())
-            .select(iso_date_or_null("date").alias("date"), "fips", "county", "state",
+    parsed = raw.select(iso_date_or_null("date").alias("_date"), *raw.columns)
+    return (parsed.where(F.col("_date").isNotNull() & ~_missing_fips())
+            .select(F.col("_date").alias("date"), "fips", "county", "state",
                     F.col("cases").cast("bigint").alias("cases"),
                     F.col("deaths").cast("bigint").alias("deaths"),
                     "batch_file", "line_no", *extra))

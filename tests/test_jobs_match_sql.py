@@ -8,19 +8,19 @@ from __future__ import annotations
 
 import pytest
 
-from regiograph.plans import graph, network, reporting
+from regiograph.plans import graph, logs, network, reporting
 from tests.oracle import assert_same_rows, duck
 
 ORDERED = {"state_shares", "state_timeline", "report_preview", "county_series_page",
            "compare_two_counties", "county_ranking", "top_peers", "correlated_peers",
-           "peer_curves", "edge_sample"}
+           "peer_curves", "edge_sample", "name_suggestions", "file_manifest"}
 
 CASES = sorted(
     (mod.__name__.rsplit(".", 1)[1], name[:-4].lower())
-    for mod in (reporting, network, graph)
+    for mod in (reporting, network, graph, logs)
     for name in dir(mod) if name.endswith("_SQL") and hasattr(mod, name[:-4].lower()))
 
-MODULES = {"reporting": reporting, "network": network, "graph": graph}
+MODULES = {"reporting": reporting, "network": network, "graph": graph, "logs": logs}
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "odd"])
