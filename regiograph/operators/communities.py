@@ -125,10 +125,10 @@ def _local_moves(e: DataFrame, deg: DataFrame, total: int, max_rounds: int,
     assign = stage(deg.select("v", F.col("v").alias("c"), "k"), "assign")
     moved = False
     for _ in range(max_rounds):
-        cands = stage(_conflict_free(links, _best_moves(links, assign, total)), "candidates")
+        cands = stage(_best_moves(links, assign, total), "candidates")
         if cands.isEmpty():
             break
-        assign = stage(_apply(assign, _safe_moves(cands)), "assign")
+        assign = stage(_apply(assign, _safe_moves(_conflict_free(links, cands))), "assign")
         moved = True
     return assign, moved
 

@@ -25,8 +25,6 @@ def publish_reports(spark: SparkSession, data_dir: str, job: str = "report-log")
     log = T.RecordLog(spark, RunFolder(spark, job).path("report_log"), REPORT_KEY, partitions=1)
     valid = raw.where(R.reject_reason().isNull())
     log.publish(valid, ARRIVAL_ORDER, F.col("loaded_at"), publish_id=0)
-    # Publishing the same files again (a restart) adds no offsets.
-    log.publish(valid, ARRIVAL_ORDER, F.col("loaded_at"), publish_id=1)
     return log
 
 

@@ -51,7 +51,10 @@ class Network:
 
     @cached_property
     def national(self) -> DataFrame:
-        return R.national_table(load(self.spark, self.data_dir, "daily_reports"))
+        # Written once: curve distances read it on both sides of a self-join,
+        # and spans, paths and counts read it again.
+        return write_table(R.national_table(load(self.spark, self.data_dir, "daily_reports")),
+                           self.folder.path("national"))
 
     # written tables
     @cached_property

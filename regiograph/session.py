@@ -17,11 +17,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings a job of this package expects; AQE re-plans joins at run time
 # (broadcast only when the measured side is under the threshold, skew splits,
-# partition coalescing).
+# partition coalescing, and a hash join instead of sorting the big side when
+# every post-shuffle partition of the other side is under 64 MB).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }

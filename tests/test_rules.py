@@ -296,3 +296,19 @@ def test_numbering_matches_row_number_without_one_task_window(spark):
     w = Window.partitionBy("g").orderBy("n")
     unsorted = mine.withColumn("prev", F.lag("x").over(w)).where(F.col("prev") > F.col("x"))
     assert unsorted.count() == 0
+
+
+def test_log_offsets_are_contiguous_and_republishing_adds_nothing(spark, scratch_dir):
+    from regiograph.streaming.topics import RecordLog, topic_progress, topic_tail
+    raw = reports_df(spark, [("2024-03-05", "00001", 1, 0, "a.csv", 2), ("2024-03-05", "00002", 1, 0, "a.csv", 3),
+                             ("2024-03-05", "00002", 1, 0, "a.csv", 3), ("2024-03-06", "00001", 2, 0, "b.csv", 2)])
+    log = RecordLog(spark, scratch_dir + "/log", ["date", "fips"])
+    log.publish(raw.where(F.col("batch_file") == "a.csv"), ["batch_file", "line_no"], F.col("loaded_at"), 0)
+    log.publish(raw, ["batch_file", "line_no"], F.col("loaded_at"), 1)   # a.csv again: skipped
+    log.publish(raw, ["batch_file", "line_no"], F.col("loaded_at"), 1)   # batch 1 replayed
+    rows = sorted((r._offset, r.batch_file, r.line_no) for r in log.read().collect())
+    assert rows == [(0, "a.csv", 2), (1, "a.csv", 3), (2, "a.csv", 3), (3, "b.csv", 2)]
+    prog = topic_progress(log.read(), "2030-01-01").first()
+    assert (prog.end_offset, prog.consumed_offset, prog.lag) == (4, 4, 0)
+    tail = topic_tail(log.read(), ["date", "fips"], ["date", "fips", "cases"]).first()
+    assert tail._offset == 3 and '"fips":"00001"' in tail.key_json
