@@ -54,8 +54,13 @@ class KeyedTable:
         return df.withColumns(self.partitions) if self.partitions else df
 
     def _writer(self, df: DataFrame):
-        w = df.write.option("partitionOverwriteMode", "dynamic")
-        return w.partitionBy(*self.partitions.keys()) if self.partitions else w
+        if not self.partitions:
+            return df.write.option("partitionOverwriteMode", "dynamic")
+        # Range-partitioned on (partition columns, key): each task writes one
+        # or two partitions, sorted by key, instead of a file per partition.
+        clustered = df.repartitionByRange(*self.partitions.keys(), *self.keys)
+        return (clustered.write.option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*self.partitions.keys()))
 
     def upsert(self, batch: DataFrame, staging_tag: str = "merge") -> None:
         """Merge a batch: per key keep the latest row across stored and new rows."""
@@ -90,12 +95,9 @@ class KeyedTable:
             merged = merged.drop("_rank")
         staging = f"{self.path}/_staging/{staging_tag}"
         self._writer(self._with_partitions(merged)).mode("overwrite").parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        mode_writer = self._writer(staged)
-        if self.partitions:
-            mode_writer.mode("overwrite").parquet(self.data_path)
-        else:
-            mode_writer.mode("overwrite").parquet(self.data_path)
+        # Dynamic overwrite: only the partitions present in the staged rows are
+        # replaced (the whole table when it is not partitioned).
+        self._writer(self.spark.read.parquet(staging)).mode("overwrite").parquet(self.data_path)
 
 
 class SchemaChangeError(ValueError):

@@ -57,23 +57,35 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "daily_reports")
 
 
-def national(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The national table as a lazy DataFrame (with the winning loaded_at)."""
-    return R.national_table(_raw(spark, data_dir))
-
-
 def _month_key():
     # Partition the keyed report tables by month of the key's date.
     return {"month": (F.year("date") * 100 + F.month("date")).cast("int")}
 
 
+def national(spark: SparkSession, data_dir: str, table_path: str | None = None,
+             day: str | None = None) -> DataFrame:
+    """The national table (with the winning loaded_at).
+
+    With ``table_path`` the keyed table kept by the upsert or stream jobs is
+    read instead of rebuilding it from the report rows; a ``day`` then prunes
+    the read to that month's partition."""
+    if table_path is None:
+        return R.national_table(_raw(spark, data_dir))
+    stored = spark.read.parquet(table_path + "/data")
+    if day is not None:
+        d = F.lit(day).cast("date")
+        stored = stored.where(F.col("month") == (F.year(d) * 100 + F.month(d)).cast("int"))
+    return stored.drop("month")
+
+
 # ---------------------------------------------------------------- keyed tables
 
-def national_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the keyed national table (created on first write, merged after) and
-    return it; merging the same input again leaves it unchanged."""
-    folder = RunFolder(spark, "national-table")
-    table = KeyedTable(spark, folder.path("national"), REPORT_KEY, ARRIVAL_ORDER, _month_key())
+def national_table_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the valid report rows into the keyed national table (created on
+    first write, merged after) and return it; merging the same input again
+    leaves it unchanged.  Without ``table_path`` a fresh table is written."""
+    path = table_path or RunFolder(spark, "national-table").path("national")
+    table = KeyedTable(spark, path, REPORT_KEY, ARRIVAL_ORDER, _month_key())
     table.upsert(R.typed_reports(_raw(spark, data_dir)))
     return table.read().select(*NATIONAL_COLUMNS)
 
@@ -111,16 +123,18 @@ WHERE fips IS NULL OR trim(fips) = ''
 
 # ---------------------------------------------------------------- national reports
 
-def state_totals(spark: SparkSession, data_dir: str, day: str = R.DEFAULT_DAY) -> DataFrame:
-    return R.state_totals(national(spark, data_dir), day)
+def state_totals(spark: SparkSession, data_dir: str, day: str = R.DEFAULT_DAY,
+                 table_path: str | None = None) -> DataFrame:
+    return R.state_totals(national(spark, data_dir, table_path, day), day)
 
 
 STATE_TOTALS_SQL = "WITH " + NATIONAL_CTE + """
 SELECT state, sum(cases) AS cases FROM national WHERE date = DATE '2025-06-30' GROUP BY state"""
 
 
-def state_shares(spark: SparkSession, data_dir: str, day: str = R.DEFAULT_DAY) -> DataFrame:
-    return R.state_shares(national(spark, data_dir), day)
+def state_shares(spark: SparkSession, data_dir: str, day: str = R.DEFAULT_DAY,
+                 table_path: str | None = None) -> DataFrame:
+    return R.state_shares(national(spark, data_dir, table_path, day), day)
 
 
 STATE_SHARES_SQL = "WITH " + NATIONAL_CTE + """,
@@ -131,8 +145,8 @@ FROM per_state, total ORDER BY cases DESC NULLS LAST, state ASC NULLS LAST"""
 
 
 def state_timeline(spark: SparkSession, data_dir: str, state: str = R.DEFAULT_STATE,
-                   n: int = 100) -> DataFrame:
-    return R.state_timeline(national(spark, data_dir), state, n)
+                   n: int = 100, table_path: str | None = None) -> DataFrame:
+    return R.state_timeline(national(spark, data_dir, table_path), state, n)
 
 
 STATE_TIMELINE_SQL = "WITH " + NATIONAL_CTE + """
@@ -141,8 +155,8 @@ GROUP BY date ORDER BY date LIMIT 100"""
 
 
 def state_snapshot(spark: SparkSession, data_dir: str, day: str = R.DEFAULT_DAY,
-                   state: str = R.DEFAULT_STATE) -> DataFrame:
-    return R.state_snapshot(national(spark, data_dir), day, state)
+                   state: str = R.DEFAULT_STATE, table_path: str | None = None) -> DataFrame:
+    return R.state_snapshot(national(spark, data_dir, table_path, day), day, state)
 
 
 STATE_SNAPSHOT_SQL = "WITH " + NATIONAL_CTE + """
@@ -150,8 +164,9 @@ SELECT fips, county, cases, deaths FROM national
 WHERE date = DATE '2025-06-30' AND state = 'Calveria'"""
 
 
-def report_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return R.preview(national(spark, data_dir), n)
+def report_preview(spark: SparkSession, data_dir: str, n: int = 10,
+                   table_path: str | None = None) -> DataFrame:
+    return R.preview(national(spark, data_dir, table_path), n)
 
 
 REPORT_PREVIEW_SQL = "WITH " + NATIONAL_CTE + """
@@ -159,8 +174,8 @@ SELECT date, fips, county, state, cases, deaths FROM national ORDER BY date DESC
 
 
 def county_series_page(spark: SparkSession, data_dir: str, fips: str = DEFAULT_FIPS,
-                       skip: int = 50, n: int = 250) -> DataFrame:
-    return R.series_page(national(spark, data_dir), fips, skip, n)
+                       skip: int = 50, n: int = 250, table_path: str | None = None) -> DataFrame:
+    return R.series_page(national(spark, data_dir, table_path), fips, skip, n)
 
 
 COUNTY_SERIES_PAGE_SQL = "WITH " + NATIONAL_CTE + """

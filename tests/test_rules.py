@@ -312,3 +312,16 @@ def test_log_offsets_are_contiguous_and_republishing_adds_nothing(spark, scratch
     assert (prog.end_offset, prog.consumed_offset, prog.lag) == (4, 4, 0)
     tail = topic_tail(log.read(), ["date", "fips"], ["date", "fips", "cases"]).first()
     assert tail._offset == 3 and '"fips":"00001"' in tail.key_json
+
+
+def test_reports_read_the_kept_table_with_month_pruning(spark, data_root):
+    from regiograph.plans import reporting
+    from regiograph.session import RunFolder
+    data_dir = f"{data_root}/sf0.001"
+    path = RunFolder(spark, "kept").path("national")
+    reporting.national_table_upsert(spark, data_dir, table_path=path)
+    kept = sorted(tuple(r) for r in reporting.state_shares(spark, data_dir, table_path=path).collect())
+    fresh = sorted(tuple(r) for r in reporting.state_shares(spark, data_dir).collect())
+    assert kept == fresh
+    plan = reporting.national(spark, data_dir, path, "2025-06-30")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and "202506" in plan
