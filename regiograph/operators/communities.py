@@ -35,6 +35,15 @@ def _big(c):
     return (F.col(c) if isinstance(c, str) else c).cast(BIG)
 
 
+def project_graph(vertices: DataFrame, edges: DataFrame, id_col: str = "fips") -> tuple[DataFrame, DataFrame]:
+    """The undirected, unweighted graph Louvain runs on: every vertex (isolated
+    ones included) and each distinct pair as (src, dst, w) in both directions."""
+    ids = vertices.select(F.col(id_col).alias("v")).distinct()
+    e = (_symmetric(edges).join(ids.withColumnRenamed("v", "src"), "src", "left_semi")
+         .join(ids.withColumnRenamed("v", "dst"), "dst", "left_semi"))
+    return ids, e
+
+
 def _symmetric(edges: DataFrame) -> DataFrame:
     """(src, dst, w) in both directions, one unit per distinct unordered pair."""
     pairs = (edges.where(F.col("src") != F.col("dst"))
@@ -141,10 +150,10 @@ def louvain(vertices: DataFrame, edges: DataFrame, id_col: str = "fips",
     (parallel edges count once, self-loops are ignored).  Isolated vertices
     stay alone; vertices of different components never share a community."""
     stage = Stager(vertices.sparkSession, "louvain")
-    ids = stage(vertices.select(F.col(id_col).alias("v")).distinct(), "vertices")
+    projected_ids, projected_edges = project_graph(vertices, edges, id_col)
+    ids = stage(projected_ids, "vertices")
     member = ids.select(F.col("v").alias("orig"), "v")
-    e = stage(_symmetric(edges).join(ids.withColumnRenamed("v", "src"), "src", "left_semi")
-              .join(ids.withColumnRenamed("v", "dst"), "dst", "left_semi"), "edges")
+    e = stage(projected_edges, "edges")
     total = e.agg(F.sum("w")).first()[0] or 0
     level_ids = ids
     if total > 0:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiograph.schemas import AIRPORT_DDL, COUNTY_DDL, REPORT_FILE_DDL, ROUTE_DDL, column_names
+from regiograph.schemas import AIRPORT_DDL, COUNTY_DDL, REPORT_FILE_DDL, ROUTE_DDL, struct_of
 
 TABLE_SCHEMAS = {
     "counties": COUNTY_DDL,
@@ -15,13 +15,13 @@ TABLE_SCHEMAS = {
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, columns in the declared order.
-
-    Parquet carries its own types; selecting the declared columns keeps the
-    plan's read schema to what the jobs use."""
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    wanted = column_names(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else df.columns
-    return df.select(*[c for c in wanted if c in df.columns])
+    """One input table read with its declared schema (codes stay text, counts
+    32-bit, coordinates FLOAT); columns bind by name.  Column pruning still
+    narrows the read to what a job uses."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if name in TABLE_SCHEMAS:
+        return spark.read.schema(struct_of(TABLE_SCHEMAS[name])).parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -39,6 +39,16 @@ class RecordLog:
         """All records; ``_publish`` is the folder of the publish that wrote them."""
         return self.spark.read.parquet(self.data_path)
 
+    def subscribe(self, from_offset: int = 0) -> DataFrame:
+        """Records at or after an offset (every partition), as a batch read."""
+        return self.read().where(F.col("_offset") >= F.lit(from_offset))
+
+    def stream(self, from_offset: int = 0) -> DataFrame:
+        """The log as a stream: each new publish folder arrives as new files."""
+        schema = self.read().schema
+        return (self.spark.readStream.schema(schema).parquet(self.data_path)
+                .where(F.col("_offset") >= F.lit(from_offset)))
+
     def partition_of(self) -> Column:
         if self.partitions == 1:
             return F.lit(0)
@@ -97,3 +107,14 @@ def topic_tail(log: DataFrame, key: list[str], value: list[str]) -> DataFrame:
             .select(F.col("_partition").cast("int"), F.col("_offset").cast("bigint"),
                     F.to_json(F.struct(*key)).alias("key_json"),
                     F.to_json(F.struct(*value)).alias("value_json")))
+
+
+def typed_stream(log: RecordLog, casts: dict[str, str], view: str | None = None,
+                 from_offset: int = 0) -> DataFrame:
+    """A typed stream over a log: listed columns cast (counts widened to
+    BIGINT, for instance), optionally registered as a temporary view for SQL."""
+    stream = log.stream(from_offset).withColumns(
+        {name: F.col(name).cast(kind) for name, kind in casts.items()})
+    if view:
+        stream.createOrReplaceTempView(view)
+    return stream
