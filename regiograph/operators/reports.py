@@ -259,3 +259,19 @@ def changed_since(national_with_arrival: DataFrame, last) -> DataFrame:
     """National rows whose winning arrival came strictly after ``last``."""
     return (national_with_arrival.where(F.col("loaded_at") > F.lit(last).cast("timestamp"))
             .select("date", "fips", "cases", "deaths", "loaded_at"))
+
+
+def weekly_growth(national: DataFrame) -> DataFrame:
+    """Per county and ISO week (starting Monday): the last reported cumulative
+    cases of the week and the increase over the last report of the county's
+    previous reported week (NULL for its first week or when a count is NULL).
+
+    The window runs per county over its weeks, a group bounded by the span of
+    the calendar, not by the data volume."""
+    from pyspark.sql import Window
+    weeks = (national.select("fips", "date", "cases")
+             .withColumn("week", F.date_trunc("week", F.col("date")).cast("date"))
+             .groupBy("fips", "week")
+             .agg(F.max_by("cases", "date").alias("cases"), F.max("date").alias("last_date")))
+    prev = F.lag("cases").over(Window.partitionBy("fips").orderBy("week"))
+    return weeks.select("fips", "week", "last_date", "cases", (F.col("cases") - prev).alias("growth"))

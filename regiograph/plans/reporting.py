@@ -310,3 +310,16 @@ def changed_reports_since(spark: SparkSession, data_dir: str,
 CHANGED_REPORTS_SINCE_SQL = "WITH " + NATIONAL_CTE + """
 SELECT date, fips, cases, deaths, CAST(loaded_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS loaded_at
 FROM national WHERE loaded_at > TIMESTAMPTZ '2025-12-01 00:00:00+00'"""
+
+
+def weekly_case_growth(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Weekly cumulative cases and their growth per county, from the national table."""
+    return R.weekly_growth(national(spark, data_dir, table_path))
+
+
+WEEKLY_CASE_GROWTH_SQL = "WITH " + NATIONAL_CTE + """,
+weeks AS (SELECT fips, CAST(date_trunc('week', date) AS DATE) AS week, max(date) AS last_date,
+                 arg_max_null(cases, date) AS cases
+          FROM national GROUP BY fips, date_trunc('week', date))
+SELECT fips, week, last_date, cases, cases - lag(cases) OVER (PARTITION BY fips ORDER BY week) AS growth
+FROM weeks"""
