@@ -12,8 +12,9 @@ to an adjacent, stronger candidate that leaves the community it would join
 (or joins the one it would leave); between the remaining movers shared edges
 can only help.  A move is then kept only if its gain beats the cost of the
 stronger moves into its target and out of its source (each pair costs
-k_i * k_j, charged to the weaker move).  The strongest move is always kept
-and the kept set provably raises modularity, so no round can lower it.  Gains are exact integers (scaled by (2m)^2), so decisions never
+k_i * k_j, charged to the weaker move).
+The strongest move is always kept and the kept set provably raises
+modularity, so no round can lower it.  Gains are exact integers (scaled by (2m)^2), so decisions never
 depend on summation order and the same input gives the same output.  Each
 round's tables are written to the shared folder and read back, so lineage
 stays short and a lost executor costs at most one round.
@@ -26,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regiograph.operators.ordering import prefix_sums
 from regiograph.session import Stager
 
 BIG = "decimal(38,0)"
@@ -95,24 +97,21 @@ def _conflict_free(links: DataFrame, cands: DataFrame) -> DataFrame:
     return cands.join(losers, "v", "left_anti")
 
 
-def _safe_moves(cands: DataFrame) -> DataFrame:
-    """Conflict-free candidates whose gain survives the stronger moves sharing
-    their target or source community.
+def _safe_moves(cands: DataFrame, stage: Stager) -> DataFrame:
+    """Conflict-free candidates whose combined move provably raises modularity.
 
-    Moving i and j into the same community (or out of the same one) costs
-    k_i * k_j beyond their separate gains.  Each pair is charged to its weaker
-    member: a candidate pays k_i times the degree of all stronger candidates
-    with its target plus those with its source (dropped ones included, which
-    only overcharges).  Every kept move then adds at least its reduced gain,
-    so the round raises modularity whenever a move is kept; the strongest
-    candidate pays nothing and is always kept."""
-    from pyspark.sql import Window
+    Two moves into the same community, or out of the same one, cost k_i * k_j
+    beyond their separate gains.  Candidates are ordered by strength (gain,
+    then smaller id); each pays k_i times the degree of the stronger
+    candidates with its target plus those with its source (dropped ones
+    included, which only overcharges).  Every kept move then adds at least its
+    reduced gain, and the strongest candidate pays nothing, so a round with
+    candidates always moves and always helps.  The running degrees are
+    segmented scans, so a community that attracts or loses a huge number of
+    candidates still spreads over many tasks."""
     stronger = [F.desc("gain"), F.asc("v")]
-    before = Window.unboundedPreceding
-    into = Window.partitionBy("b").orderBy(*stronger).rowsBetween(before, -1)
-    out_of = Window.partitionBy("a").orderBy(*stronger).rowsBetween(before, -1)
-    charged = (cands.withColumn("_in", F.coalesce(F.sum("k").over(into), F.lit(0)))
-               .withColumn("_out", F.coalesce(F.sum("k").over(out_of), F.lit(0))))
+    charged = prefix_sums(cands, "k", stronger, ["b"], "_in", stage)
+    charged = prefix_sums(charged, "k", stronger, ["a"], "_out", stage)
     penalty = _big("k") * (_big("_in") + _big("_out"))
     return charged.where(F.col("gain") - penalty > 0).select(*cands.columns)
 
@@ -137,7 +136,7 @@ def _local_moves(e: DataFrame, deg: DataFrame, total: int, max_rounds: int,
         cands = stage(_best_moves(links, assign, total), "candidates")
         if cands.isEmpty():
             break
-        assign = stage(_apply(assign, _safe_moves(_conflict_free(links, cands))), "assign")
+        assign = stage(_apply(assign, _safe_moves(_conflict_free(links, cands), stage)), "assign")
         moved = True
     return assign, moved
 

@@ -42,3 +42,32 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position",
     return (joined
             .withColumn(name, F.col("_before") + F.col("_idx") - F.col("_first") + F.lit(start))
             .drop("_pid", "_idx", "_n", "_first", "_before"))
+
+
+def prefix_sums(df: DataFrame, value: str, order: list[Column], group: list[str],
+                name: str = "before", stage: Stager | None = None) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over the rows that come before each row
+    in ``order`` within its group (0 for the first).
+
+    A segmented scan: rows are range-partitioned and sorted by (group, order),
+    so a large group spans several tasks; each task sums within its own slice
+    of a group, and a summary with one row per (Spark partition, group) adds
+    the totals of the earlier slices.  Group values must not be NULL."""
+    stage = stage or Stager(df.sparkSession, "prefix")
+    keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
+    pid = F.spark_partition_id()
+    staged = stage(df.repartitionByRange(*keys)
+                   .sortWithinPartitions(*keys)
+                   .withColumn("_pid", pid)
+                   .withColumn("_idx", F.monotonically_increasing_id()
+                               - F.shiftleft(pid.cast("long"), 33)), "prefix-sorted")
+    slice_w = (Window.partitionBy("_pid", *group).orderBy("_idx")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    local = staged.withColumn("_in_slice", F.coalesce(F.sum(value).over(slice_w), F.lit(0)))
+    slices = staged.groupBy("_pid", *group).agg(F.sum(value).alias("_slice"))
+    earlier = F.sum("_slice").over(Window.partitionBy(*group).orderBy("_pid")
+                                   .rowsBetween(Window.unboundedPreceding, -1))
+    slices = slices.withColumn("_earlier", F.coalesce(earlier, F.lit(0))).drop("_slice")
+    return (local.join(slices, ["_pid", *group], "inner")
+            .withColumn(name, F.col("_earlier") + F.col("_in_slice"))
+            .drop("_pid", "_idx", "_in_slice", "_earlier"))

@@ -343,3 +343,17 @@ def test_field_operators(spark):
     edges = spark.createDataFrame([("2", "1")], "fips_a string, fips_b string")
     assert sorted(tuple(r) for r in FX.missing_edges(cands, edges).collect()) == [("2", "3"), ("3", "1")]
     assert FX.with_key(df, ["a", "d"]).select("_key.a").first()[0] == "1"
+
+
+def test_prefix_sums_match_a_running_window(spark):
+    from pyspark.sql import Window
+    from regiograph.operators.ordering import prefix_sums
+    # One hot group holds most rows, so it spans several tasks.
+    df = spark.range(0, 3000, 1, 6).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise((F.col("id") % 7).cast("string")).alias("g"),
+        (F.col("id") * 37 % 101).alias("p"), (F.col("id") % 5 + 1).alias("k"), F.col("id").alias("v"))
+    got = prefix_sums(df, "k", [F.desc("p"), F.asc("v")], ["g"], "before")
+    w = Window.partitionBy("g").orderBy(F.desc("p"), F.asc("v")).rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("before", F.coalesce(F.sum("k").over(w), F.lit(0)))
+    assert sorted(tuple(r) for r in got.select("v", "before").collect()) == \
+        sorted(tuple(r) for r in want.select("v", "before").collect())
