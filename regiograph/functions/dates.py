@@ -34,11 +34,10 @@ def as_timestamp(text, fmt: str = "yyyy-MM-dd") -> Column:
 
 
 def query_time(as_of: dt.datetime | str | None = None) -> Column:
-    """The query time: a fixed literal when given, else ``current_timestamp()``."""
+    """The query time: a fixed literal when given (text should carry its zone,
+    e.g. '2026-01-01 00:00:00Z'), else ``current_timestamp()``."""
     if as_of is None:
         return F.current_timestamp()
-    if isinstance(as_of, str):
-        return F.lit(as_of).cast("timestamp")
     return F.lit(as_of).cast("timestamp")
 
 

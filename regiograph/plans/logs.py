@@ -15,8 +15,8 @@ from regiograph.streaming import topics as T
 
 LOG_COLUMNS = ["_partition", "_offset", "_timestamp", "date", "fips", "county", "state", "cases",
                "deaths", "batch_file", "line_no"]
-DEFAULT_CONSUMED_UNTIL = "2025-06-30 00:00:00"
-DEFAULT_MANIFEST_AS_OF = "2025-07-01 00:00:00"
+DEFAULT_CONSUMED_UNTIL = "2025-06-30 00:00:00Z"
+DEFAULT_MANIFEST_AS_OF = "2025-07-01 00:00:00Z"
 
 
 def publish_reports(spark: SparkSession, data_dir: str, job: str = "report-log") -> T.RecordLog:

@@ -22,8 +22,8 @@ from regiograph.session import RunFolder
 DEFAULT_FIPS = "06001"
 OTHER_FIPS = "09001"
 DEFAULT_COUNTY_NAME = "Ulalquin"
-DEFAULT_CHANGED_SINCE = "2025-12-01 00:00:00"
-FIXED_AS_OF = "2026-01-01 00:00:00"
+DEFAULT_CHANGED_SINCE = "2025-12-01 00:00:00Z"
+FIXED_AS_OF = "2026-01-01 00:00:00Z"
 
 # Valid rows and the national table (last arrival per trimmed date and fips).
 NATIONAL_CTE = """
