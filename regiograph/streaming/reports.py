@@ -88,9 +88,14 @@ def ingest_reports(spark: SparkSession, source_dir: str, log_path: str, quaranti
     log = RecordLog(spark, log_path, REPORT_KEY)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(R.reject_reason().isNull())
-        log.publish(valid.select(*LOG_PAYLOAD, "loaded_at"), ARRIVAL_ORDER, F.col("loaded_at"), batch_id)
-        _quarantine(batch, quarantine_path, batch_id)
+        # Two sinks read the micro-batch: parse the files once.
+        batch.persist()
+        try:
+            valid = batch.where(R.reject_reason().isNull())
+            log.publish(valid.select(*LOG_PAYLOAD, "loaded_at"), ARRIVAL_ORDER, F.col("loaded_at"), batch_id)
+            _quarantine(batch, quarantine_path, batch_id)
+        finally:
+            batch.unpersist()
 
     _run(report_file_stream(spark, source_dir, max_files_per_trigger), checkpoint, each)
     return log
@@ -103,8 +108,12 @@ def national_stream(spark: SparkSession, source_dir: str, table_path: str, quara
                        {"month": (F.year("date") * 100 + F.month("date")).cast("int")})
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(R.typed_reports(batch), staging_tag=f"batch-{batch_id}")
-        _quarantine(batch, quarantine_path, batch_id)
+        batch.persist()
+        try:
+            table.upsert(R.typed_reports(batch), staging_tag=f"batch-{batch_id}")
+            _quarantine(batch, quarantine_path, batch_id)
+        finally:
+            batch.unpersist()
 
     _run(report_file_stream(spark, source_dir, max_files_per_trigger), checkpoint, each)
     return table
