@@ -352,8 +352,11 @@ def test_prefix_sums_match_a_running_window(spark):
     df = spark.range(0, 3000, 1, 6).select(
         F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise((F.col("id") % 7).cast("string")).alias("g"),
         (F.col("id") * 37 % 101).alias("p"), (F.col("id") % 5 + 1).alias("k"), F.col("id").alias("v"))
-    got = prefix_sums(df, "k", [F.desc("p"), F.asc("v")], ["g"], "before")
+    # A bound of 100 rows forces the split scan for the hot group.
+    got = prefix_sums(df, "k", [F.desc("p"), F.asc("v")], ["g"], "before", max_group_rows=100)
+    small = prefix_sums(df, "k", [F.desc("p"), F.asc("v")], ["g"], "before")
     w = Window.partitionBy("g").orderBy(F.desc("p"), F.asc("v")).rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("before", F.coalesce(F.sum("k").over(w), F.lit(0)))
-    assert sorted(tuple(r) for r in got.select("v", "before").collect()) == \
-        sorted(tuple(r) for r in want.select("v", "before").collect())
+    expected = sorted(tuple(r) for r in want.select("v", "before").collect())
+    assert sorted(tuple(r) for r in got.select("v", "before").collect()) == expected
+    assert sorted(tuple(r) for r in small.select("v", "before").collect()) == expected
