@@ -56,28 +56,36 @@ def _symmetric(edges: DataFrame) -> DataFrame:
             .withColumn("w", F.lit(1).cast("long")))
 
 
+def _with_totals(assign: DataFrame) -> DataFrame:
+    """(v, c, k) plus tot = total degree of the vertex's community."""
+    tot = assign.groupBy("c").agg(F.sum("k").alias("tot"))
+    return assign.select("v", "c", "k").join(tot, "c").select("v", "c", "k", "tot")
+
+
 def _best_moves(links: DataFrame, assign: DataFrame, total: int) -> DataFrame:
-    """Per vertex, its best positive move (v, a, b, k, k_vb, k_va, gain); ties go
-    to the smaller label.  gain is the exact modularity change times total^2
-    if the vertex moved alone."""
-    sizes = assign.groupBy("c").agg(F.sum("k").alias("tot"))
-    to_comm = (links.join(assign.select(F.col("v").alias("dst"), F.col("c").alias("b")), "dst")
-               .groupBy(F.col("src").alias("v"), "b").agg(F.sum("w").alias("k_vb")))
-    cur = (assign.join(sizes, "c")
-           .select("v", F.col("c").alias("a"), "k", F.col("tot").alias("tot_a")))
-    x = to_comm.join(cur, "v")
-    own = x.where(F.col("b") == F.col("a")).select("v", F.col("k_vb").alias("k_va"))
-    other = (x.where(F.col("b") != F.col("a"))
-             .join(own, "v", "left")
-             .withColumn("k_va", F.coalesce("k_va", F.lit(0)))
-             .join(sizes.select(F.col("c").alias("b"), F.col("tot").alias("tot_b")), "b"))
-    gain = (F.lit(total).cast(BIG) * (_big("k_vb") - _big("k_va"))
-            - _big("k") * (_big("tot_b") - _big("tot_a") + _big("k")))
-    scored = other.select("v", "a", "b", "k", "k_vb", "k_va", gain.alias("gain")).where(F.col("gain") > 0)
-    best = scored.groupBy("v").agg(
-        F.min(F.struct((-F.col("gain")).alias("ng"), F.col("b"), F.col("a"), F.col("k"),
-                       F.col("k_vb"), F.col("k_va"))).alias("m"))
-    return best.select("v", "m.a", "m.b", "m.k", "m.k_vb", "m.k_va", (-F.col("m.ng")).alias("gain"))
+    """Per vertex, its best positive move (v, a, b, k, gain); ties go to the
+    smaller label.  gain is the exact modularity change times total^2 / 2 if
+    the vertex moved alone:
+
+        total * (k_vb - k_va) - k * (tot_b - tot_a + k)
+
+    The terms of the current community a are the same for every target, so
+    the best target maximizes total * k_vb - k * tot_b, and one aggregate per
+    vertex finds it together with k_va."""
+    neighbours = assign.select(F.col("v").alias("dst"), F.col("c").alias("b"), F.col("tot").alias("tot_b"))
+    to_comm = (links.join(neighbours, "dst")
+               .groupBy(F.col("src").alias("v"), "b", "tot_b").agg(F.sum("w").alias("k_vb")))
+    x = to_comm.join(assign.select("v", F.col("c").alias("a"), "k", F.col("tot").alias("tot_a")), "v")
+    score = F.lit(total).cast(BIG) * _big("k_vb") - _big("k") * _big("tot_b")
+    per_vertex = (x.groupBy("v", "a", "k", "tot_a")
+                  .agg(F.min(F.when(F.col("b") != F.col("a"),
+                                    F.struct((-score).alias("ns"), F.col("b")))).alias("m"),
+                       F.sum(F.when(F.col("b") == F.col("a"), F.col("k_vb"))).alias("k_va")))
+    gain = (-F.col("m.ns") - F.lit(total).cast(BIG) * _big(F.coalesce("k_va", F.lit(0)))
+            + _big("k") * _big("tot_a") - _big("k") * _big("k"))
+    return (per_vertex.where(F.col("m").isNotNull())
+            .select("v", "a", F.col("m.b").alias("b"), "k", gain.alias("gain"))
+            .where(F.col("gain") > 0))
 
 
 def _conflict_free(links: DataFrame, cands: DataFrame) -> DataFrame:
@@ -117,8 +125,9 @@ def _safe_moves(cands: DataFrame, stage: Stager) -> DataFrame:
 
 
 def _apply(assign: DataFrame, moves: DataFrame) -> DataFrame:
-    return (assign.join(moves.select("v", "b"), "v", "left")
-            .select("v", F.coalesce("b", "c").alias("c"), "k"))
+    moved = (assign.join(moves.select("v", "b"), "v", "left")
+             .select("v", F.coalesce("b", "c").alias("c"), "k"))
+    return _with_totals(moved)
 
 
 def _local_moves(e: DataFrame, deg: DataFrame, total: int, max_rounds: int,
@@ -130,7 +139,7 @@ def _local_moves(e: DataFrame, deg: DataFrame, total: int, max_rounds: int,
     raises modularity by at least the sum of the reduced gains and is never
     empty while a candidate exists, so every round strictly raises it."""
     links = e.where(F.col("src") != F.col("dst"))
-    assign = stage(deg.select("v", F.col("v").alias("c"), "k"), "assign")
+    assign = stage(_with_totals(deg.select("v", F.col("v").alias("c"), "k")), "assign")
     moved = False
     for _ in range(max_rounds):
         cands = stage(_best_moves(links, assign, total), "candidates")
