@@ -54,14 +54,28 @@ class RecordLog:
             return F.lit(0)
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.partitions)).cast("int")
 
+    @property
+    def manifest_path(self) -> str:
+        return self.path + "/manifest"
+
     def end_offsets(self, before_publish: int | None = None) -> DataFrame:
-        """(_partition, _end): one past the highest offset per partition."""
-        if not self.exists():
+        """(_partition, _end): one past the highest offset per partition, from
+        the publish manifest (one small row per publish and partition)."""
+        if not _exists(self.spark, self.manifest_path + "/ends"):
             return self.spark.createDataFrame([], "_partition INT, _end BIGINT")
-        log = self.read()
+        ends = self.spark.read.parquet(self.manifest_path + "/ends")
         if before_publish is not None:
-            log = log.where(F.col("_publish") < F.lit(before_publish))
-        return log.groupBy("_partition").agg((F.max("_offset") + 1).alias("_end"))
+            ends = ends.where(F.col("_publish") < F.lit(before_publish))
+        return ends.groupBy("_partition").agg(F.max("_end").alias("_end"))
+
+    def published_files(self, other_than: int | None = None) -> DataFrame:
+        """Names of the files already in the log (from the publish manifest)."""
+        if not _exists(self.spark, self.manifest_path + "/files"):
+            return self.spark.createDataFrame([], f"{self.file_col} STRING")
+        files = self.spark.read.parquet(self.manifest_path + "/files")
+        if other_than is not None:
+            files = files.where(F.col("_publish") != F.lit(other_than))
+        return files.select(self.file_col).distinct()
 
     def publish(self, records: DataFrame, order: list[str], timestamp: Column,
                 publish_id: int) -> None:
@@ -69,12 +83,10 @@ class RecordLog:
 
         ``publish_id`` names the output folder (a micro-batch id, for instance);
         publishing the same id again replaces that folder with the same rows,
-        because offsets continue from the publishes before it."""
-        fresh = records
-        if self.exists():
-            done = (self.read().where(F.col("_publish") != F.lit(publish_id))
-                    .select(self.file_col).distinct())
-            fresh = records.join(done, self.file_col, "left_anti")
+        because offsets continue from the publishes before it.  A small
+        manifest per publish records its files and end offsets, so a publish
+        never scans the log itself."""
+        fresh = records.join(self.published_files(other_than=publish_id), self.file_col, "left_anti")
         ends = self.end_offsets(before_publish=publish_id)
         numbered = number_rows(
             fresh.withColumn("_partition", self.partition_of()).withColumn("_timestamp", timestamp),
@@ -83,8 +95,13 @@ class RecordLog:
                .withColumn("_offset", (F.coalesce("_end", F.lit(0)) + F.col("_pos")).cast("bigint"))
                .drop("_pos", "_end"))
         cols = ["_partition", "_offset", "_timestamp"] + [c for c in records.columns]
-        (out.select(*cols).write.mode("overwrite")
-         .parquet(f"{self.data_path}/_publish={publish_id}"))
+        folder = f"{self.data_path}/_publish={publish_id}"
+        out.select(*cols).write.mode("overwrite").parquet(folder)
+        written = self.spark.read.parquet(folder)
+        (written.select(self.file_col).distinct().write.mode("overwrite")
+         .parquet(f"{self.manifest_path}/files/_publish={publish_id}"))
+        (written.groupBy("_partition").agg((F.max("_offset") + 1).alias("_end"))
+         .write.mode("overwrite").parquet(f"{self.manifest_path}/ends/_publish={publish_id}"))
 
 
 def topic_progress(log: DataFrame, consumed_until) -> DataFrame:
