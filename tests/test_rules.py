@@ -360,3 +360,13 @@ def test_prefix_sums_match_a_running_window(spark):
     expected = sorted(tuple(r) for r in want.select("v", "before").collect())
     assert sorted(tuple(r) for r in got.select("v", "before").collect()) == expected
     assert sorted(tuple(r) for r in small.select("v", "before").collect()) == expected
+
+
+def test_proximity_csv_export_reads_back(spark, data_root, scratch_dir):
+    from regiograph.plans import network
+    from regiograph.sources.files import read_csv
+    pairs = network.county_airport_proximity(spark, f"{data_root}/sf0.001", csv_dir=scratch_dir + "/ctytoarp")
+    with open(next(p for p in __import__("glob").glob(scratch_dir + "/ctytoarp/part-*.csv")), encoding="utf-8") as fh:
+        assert fh.readline().strip() == "fips,iata,distance"
+    back = read_csv(spark, scratch_dir + "/ctytoarp", "fips STRING, iata STRING, distance DOUBLE")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in pairs.select("fips", "iata", "distance").collect())
