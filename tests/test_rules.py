@@ -370,3 +370,13 @@ def test_proximity_csv_export_reads_back(spark, data_root, scratch_dir):
         assert fh.readline().strip() == "fips,iata,distance"
     back = read_csv(spark, scratch_dir + "/ctytoarp", "fips STRING, iata STRING, distance DOUBLE")
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in pairs.select("fips", "iata", "distance").collect())
+
+
+def test_radius_join_plan_is_an_equi_join_with_pushed_filters(spark, data_root):
+    from regiograph.plans.inputs import load
+    data_dir = f"{data_root}/sf0.001"
+    plan = X.radius_join(load(spark, data_dir, "counties"), load(spark, data_dir, "airports")) \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert "HashJoin" in plan or "SortMergeJoin" in plan
+    assert "EqualTo(iso_country,US)" in plan
