@@ -37,23 +37,18 @@ LOG_PAYLOAD = ["date", "fips", "county", "state", "cases", "deaths", "batch_file
 
 
 def report_file_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
-                       glob: str | None = None, name_pattern: str | None = None,
-                       clean_source: str = "off", archive_dir: str | None = None) -> DataFrame:
+                       glob: str | None = None, name_pattern: str | None = None) -> DataFrame:
     """A stream of report file rows with the declared schema.
 
     ``glob`` filters file names; ``name_pattern`` keeps only files whose whole
-    name matches the regular expression.  ``clean_source`` ('off', 'archive'
-    with ``archive_dir``, or 'delete') moves or removes processed files, as a
-    drop folder with a finished folder does."""
+    name matches the regular expression.  Processed files are remembered in
+    the checkpoint and left where they are: moving or deleting the drops is
+    the owner's decision, not this job's."""
     reader = spark.readStream.schema(struct_of(REPORT_FILE_DDL)).options(**REPORT_CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if clean_source != "off":
-        reader = reader.option("cleanSource", clean_source)
-        if archive_dir:
-            reader = reader.option("sourceArchiveDir", archive_dir)
     stream = reader.csv(source_dir)
     if name_pattern:
         stream = stream.where(F.col("_metadata.file_name").rlike("^(?:" + name_pattern + ")$"))
