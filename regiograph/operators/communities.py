@@ -19,7 +19,7 @@ depend on summation order and the same input gives the same output.  Each
 round's tables are written to the shared folder and read back, so lineage
 stays short and a lost executor costs at most one round.
 
-Only scalars (counts, modularity numerators) reach the driver.
+Only scalars (counts, modularity numerators) reach the Spark driver.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ Vertices: County (key county_fips), Airport (key ident) and DailyReport (the
 national table).  Edge types: A2A (one per route record), C2A (county near
 airport), A2A_PT (averaged route) and C2C_PT (county link).  Undirected types
 are stored once per pair.  All results are aggregates or bounded samples; no
-table passes through the driver.
+table passes through the Spark driver.
 """
 
 from __future__ import annotations

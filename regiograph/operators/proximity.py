@@ -45,7 +45,7 @@ def distance_matrix(counties: DataFrame, airports: DataFrame) -> DataFrame:
     """Every placed county with every placed coded airport and its distance.
 
     This is the all-pairs result by definition (its size is the product of the
-    sides); it serves as the reference for the radius join."""
+    sides); it is also the brute-force check of the radius join."""
     pairs = _placed_counties(counties).crossJoin(_placed_airports(airports))
     return pairs.select("fips", "ident", "iata",
                         haversine_m("c_lat", "c_lng", "a_lat", "a_lng").alias("distance"))
