@@ -380,3 +380,26 @@ def test_radius_join_plan_is_an_equi_join_with_pushed_filters(spark, data_root):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "HashJoin" in plan or "SortMergeJoin" in plan
     assert "EqualTo(iso_country,US)" in plan
+
+
+def test_results_do_not_depend_on_partition_count(spark, data_root):
+    from regiograph.plans import logs, network
+    data_dir = f"{data_root}/odd"
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            links = sorted(tuple(r) for r in network.scored_county_links(spark, data_dir).collect())
+            log = sorted((r._offset, r.batch_file, r.line_no)
+                         for r in logs.report_topic_publish(spark, data_dir).collect())
+            results.append((links, log))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    (links_a, log_a), (links_b, log_b) = results
+    # Sums may differ in the last bits with the summation order.
+    assert log_a == log_b and len(links_a) == len(links_b)
+    for x, y in zip(links_a, links_b):
+        assert x[:2] == y[:2] and math.isclose(x[2], y[2], rel_tol=1e-12)
+        assert (x[3] is None) == (y[3] is None)
+        assert x[3] is None or math.isclose(x[3], y[3], rel_tol=1e-9)
