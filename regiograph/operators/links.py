@@ -121,3 +121,18 @@ def span_overlaps(links: DataFrame, spans: DataFrame) -> DataFrame:
             .join(sa, "fips_a", "left").join(sb, "fips_b", "left")
             .select("fips_a", "fips_b", later("a1", "b1").alias("start_date"),
                     earlier("a2", "b2").alias("end_date")))
+
+
+def state_links(scored: DataFrame, counties: DataFrame) -> DataFrame:
+    """County links rolled up to unordered state pairs (state_a <= state_b):
+    number of links, how many carry a score, and their summed passengers.
+    Links between two counties of one state give a pair with itself."""
+    states = counties.select(F.col("county_fips").alias("fips"), "state_name")
+    sa = states.select(F.col("fips").alias("fips_a"), F.col("state_name").alias("s1"))
+    sb = states.select(F.col("fips").alias("fips_b"), F.col("state_name").alias("s2"))
+    return (scored.join(sa, "fips_a", "left").join(sb, "fips_b", "left")
+            .select(F.least("s1", "s2").alias("state_a"), F.greatest("s1", "s2").alias("state_b"),
+                    "passengers", "sos")
+            .groupBy("state_a", "state_b")
+            .agg(F.count(F.lit(1)).alias("links"), F.count("sos").alias("scored_links"),
+                 F.sum("passengers").alias("passengers")))

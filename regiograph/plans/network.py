@@ -416,3 +416,18 @@ legs AS (SELECT src_ident AS a1, dst_ident AS a2, batch_file, line_no, passenger
 SELECT d.a1, d.a2, p2.fips AS target, d.batch_file, d.line_no, d.passengers
 FROM proximity p1 JOIN legs d ON d.a1 = p1.ident JOIN proximity p2 ON p2.ident = d.a2
 WHERE p1.fips = (SELECT fips FROM busiest) AND NOT (d.a1 = d.a2 AND p2.fips = (SELECT fips FROM busiest))"""
+
+
+def state_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County links rolled up to state pairs: links, scored links, passengers."""
+    net = Network(spark, data_dir, "state-links")
+    return L.state_links(net.scored, net.counties)
+
+
+STATE_LINKS_SQL = _SCORED_WITH + """,
+named AS (SELECT least(ca.state_name, cb.state_name) AS state_a, greatest(ca.state_name, cb.state_name) AS state_b,
+                 s.passengers, s.sos
+          FROM scored s LEFT JOIN counties ca ON ca.county_fips = s.fips_a
+          LEFT JOIN counties cb ON cb.county_fips = s.fips_b)
+SELECT state_a, state_b, count(*) AS links, count(sos) AS scored_links, sum(passengers) AS passengers
+FROM named GROUP BY state_a, state_b"""
