@@ -12,12 +12,12 @@ to an adjacent, stronger candidate that leaves the community it would join
 (or joins the one it would leave); between the remaining movers shared edges
 can only help.  A move is then kept only if its gain beats the cost of the
 stronger moves into its target and out of its source (each pair costs
-k_i * k_j, charged to the weaker move).
-The strongest move is always kept and the kept set provably raises
-modularity, so no round can lower it.  Gains are exact integers (scaled by (2m)^2), so decisions never
-depend on summation order and the same input gives the same output.  Each
-round's tables are written to the shared folder and read back, so lineage
-stays short and a lost executor costs at most one round.
+k_i * k_j, charged to the weaker move).  The strongest move is always kept
+and the kept set provably raises modularity, so no round can lower it.
+Gains are exact integers (scaled by (2m)^2), so decisions never depend on
+summation order and the same input gives the same output.  Each round's
+tables are written to the shared folder and read back, so lineage stays
+short and a lost executor costs at most one round.
 
 Only scalars (counts, modularity numerators) reach the Spark driver.
 """
