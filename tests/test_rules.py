@@ -403,3 +403,17 @@ def test_results_do_not_depend_on_partition_count(spark, data_root):
         assert x[:2] == y[:2] and math.isclose(x[2], y[2], rel_tol=1e-12)
         assert (x[3] is None) == (y[3] is None)
         assert x[3] is None or math.isclose(x[3], y[3], rel_tol=1e-9)
+
+
+def test_county_graph_properties_agree_with_their_parts(spark, data_root):
+    from regiograph.plans import communities, network, reporting
+    data_dir = f"{data_root}/odd"
+    props = {r.fips: r for r in communities.county_graph_properties(spark, data_dir).collect()}
+    traffic = dict(network.county_traffic(spark, data_dir).collect())
+    spans = {r.fips: (r.min_date, r.max_date) for r in reporting.reporting_spans(spark, data_dir).collect()}
+    assert set(props) == set(traffic) == set(spans)
+    for fips, r in props.items():
+        assert (r.passengers is None) == (traffic[fips] is None)
+        assert r.passengers is None or math.isclose(r.passengers, traffic[fips], rel_tol=1e-12)
+        assert (r.min_date, r.max_date) == spans[fips]
+        assert r.community == min(f for f, p in props.items() if p.community == r.community)
