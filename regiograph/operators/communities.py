@@ -206,6 +206,7 @@ def community_stats(counties: DataFrame, links: DataFrame, assignment: DataFrame
 
 
 def community_sizes(assignment: DataFrame) -> DataFrame:
+    """Counties per community label."""
     return (assignment.groupBy("community")
             .agg(F.count(F.lit(1)).cast("bigint").alias("counties")))
 

@@ -53,6 +53,7 @@ def drop_property(elements: DataFrame, name: str) -> DataFrame:
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """The distinct values of one column."""
     return df.select(column).distinct()
 
 

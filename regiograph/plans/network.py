@@ -195,6 +195,7 @@ COUNTY_AIRPORT_PROXIMITY_SQL = "WITH " + PROXIMITY_CTE + "\nSELECT fips, ident,
 
 
 def airport_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties and residents within 64 km of each coded domestic airport."""
     net = Network(spark, data_dir, "catchments")
     return X.airport_catchments(net.counties, net.airports, net.proximity)
 
@@ -229,6 +230,7 @@ SELECT fips, ident, iata, round(distance / 1000.0) AS distance_km FROM proximity
 # ---------------------------------------------------------------- routes
 
 def route_edge_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One directed airport edge per route record (written table)."""
     return Network(spark, data_dir, "route-edges").route_edges
 
 
@@ -236,6 +238,7 @@ ROUTE_EDGE_LOAD_SQL = "WITH " + ROUTES_CTE + "\nSELECT * FROM edges"
 
 
 def route_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time mean traffic per unordered airport pair (written table)."""
     return Network(spark, data_dir, "route-averages").averaged.select(
         "ident_a", "ident_b", "routes", "passengers", "nsmiles", "fare")
 
@@ -244,6 +247,7 @@ ROUTE_AVERAGES_SQL = "WITH " + ROUTES_CTE + "\nSELECT * FROM averaged"
 
 
 def unmatched_route_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route codes that match no airport, with the records they lose."""
     net = Network(spark, data_dir, "unmatched-codes")
     return RT.unmatched_codes(net.routes, net.airports)
 
@@ -261,6 +265,7 @@ GROUP BY code"""
 # ---------------------------------------------------------------- links and scores
 
 def county_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County pairs linked through nearby airports and averaged routes (written table)."""
     return Network(spark, data_dir, "county-links").links
 
 
@@ -268,6 +273,7 @@ COUNTY_LINKS_SQL = "WITH " + PROXIMITY_CTE + "," + ROUTES_CTE + "," + LINKS_CTE
 
 
 def county_traffic(spark: SparkSession, data_dir: str, mode: str = "forward") -> DataFrame:
+    """Link passengers per county, forward (to higher codes) by default."""
     net = Network(spark, data_dir, "county-traffic")
     return L.county_traffic(net.links, net.counties, mode)
 
@@ -278,6 +284,7 @@ FROM counties c"""
 
 
 def aligned_link_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both counties' cases on every shared report date of every link."""
     net = Network(spark, data_dir, "aligned-reports")
     return L.aligned_reports(net.links, net.national)
 
@@ -289,6 +296,7 @@ FROM links l JOIN national a ON a.fips = l.fips_a JOIN national b ON b.fips = l.
 
 
 def curve_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMS gap of the per-capita case curves of every linked pair."""
     return Network(spark, data_dir, "curve-distances").distances
 
 
@@ -297,6 +305,7 @@ CURVE_DISTANCES_SQL = ("WITH " + NATIONAL_CTE + "," + PROXIMITY_CTE + "," + ROUT
 
 
 def link_span_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intersection of the two counties' reporting periods per link."""
     net = Network(spark, data_dir, "span-overlaps")
     return L.span_overlaps(net.links, net.spans)
 
@@ -311,6 +320,7 @@ FROM links l LEFT JOIN spans a ON a.fips = l.fips_a LEFT JOIN spans b ON b.fips
 
 
 def scored_county_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every link with its passengers and a score kept only for close curves."""
     return Network(spark, data_dir, "scored-links").scored
 
 
@@ -347,6 +357,7 @@ FROM nb WHERE fips = (SELECT fips FROM busiest) ORDER BY rank LIMIT 4"""
 
 
 def all_top_peers(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """The k closest linked peers of every county."""
     return P.all_top_peers(Network(spark, data_dir, "all-top-peers").scored, k)
 
 

@@ -125,6 +125,7 @@ WHERE fips IS NULL OR trim(fips) = ''
 
 def state_totals(spark: SparkSession, data_dir: str, day: str = R.DEFAULT_DAY,
                  table_path: str | None = None) -> DataFrame:
+    """Cases per state on one day."""
     return R.state_totals(national(spark, data_dir, table_path, day), day)
 
 
@@ -134,6 +135,7 @@ SELECT state, sum(cases) AS cases FROM national WHERE date = DATE '2025-06-30' G
 
 def state_shares(spark: SparkSession, data_dir: str, day: str = R.DEFAULT_DAY,
                  table_path: str | None = None) -> DataFrame:
+    """Each state's cases on one day with its truncated percentage of the total."""
     return R.state_shares(national(spark, data_dir, table_path, day), day)
 
 
@@ -146,6 +148,7 @@ FROM per_state, total ORDER BY cases DESC NULLS LAST, state ASC NULLS LAST"""
 
 def state_timeline(spark: SparkSession, data_dir: str, state: str = R.DEFAULT_STATE,
                    n: int = 100, table_path: str | None = None) -> DataFrame:
+    """Daily case totals of one state, its first n dates."""
     return R.state_timeline(national(spark, data_dir, table_path), state, n)
 
 
@@ -156,6 +159,7 @@ GROUP BY date ORDER BY date LIMIT 100"""
 
 def state_snapshot(spark: SparkSession, data_dir: str, day: str = R.DEFAULT_DAY,
                    state: str = R.DEFAULT_STATE, table_path: str | None = None) -> DataFrame:
+    """Cases and deaths of every county of one state on one day."""
     return R.state_snapshot(national(spark, data_dir, table_path, day), day, state)
 
 
@@ -166,6 +170,7 @@ WHERE date = DATE '2025-06-30' AND state = 'Calveria'"""
 
 def report_preview(spark: SparkSession, data_dir: str, n: int = 10,
                    table_path: str | None = None) -> DataFrame:
+    """The first national rows by date descending, then fips."""
     return R.preview(national(spark, data_dir, table_path), n)
 
 
@@ -175,6 +180,7 @@ SELECT date, fips, county, state, cases, deaths FROM national ORDER BY date DESC
 
 def county_series_page(spark: SparkSession, data_dir: str, fips: str = DEFAULT_FIPS,
                        skip: int = 50, n: int = 250, table_path: str | None = None) -> DataFrame:
+    """A date-ordered page of one county's reports."""
     return R.series_page(national(spark, data_dir, table_path), fips, skip, n)
 
 
@@ -185,11 +191,13 @@ SELECT date, cases, deaths FROM national WHERE fips = '06001' ORDER BY date LIMI
 # ---------------------------------------------------------------- regional reports
 
 def regional(spark: SparkSession, data_dir: str, state: str = R.DEFAULT_STATE) -> DataFrame:
+    """The one-state keyed table as a lazy DataFrame."""
     return R.regional_table(_raw(spark, data_dir), state)
 
 
 def county_totals(spark: SparkSession, data_dir: str, day: str = R.DEFAULT_DAY,
                   metric: str = "cases") -> DataFrame:
+    """Cases or deaths per county name in the one-state table on one day."""
     return R.county_totals(regional(spark, data_dir), day, metric)
 
 
@@ -211,6 +219,7 @@ FROM totals ORDER BY rank"""
 
 
 def county_series(spark: SparkSession, data_dir: str, county: str = DEFAULT_COUNTY_NAME) -> DataFrame:
+    """The case series of one county name in the one-state table."""
     return R.county_series(regional(spark, data_dir), county)
 
 
@@ -221,6 +230,7 @@ SELECT CAST(date AS TIMESTAMP) AS time, fips, cases FROM regional WHERE county =
 # ---------------------------------------------------------------- with counties
 
 def per_capita_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National rows with cases and deaths per hundred residents."""
     return R.per_capita_reports(national(spark, data_dir), load(spark, data_dir, "counties"))
 
 
@@ -232,6 +242,7 @@ FROM national n JOIN counties c ON n.fips = c.county_fips"""
 
 
 def reporting_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last report date of every county."""
     return R.reporting_spans(national(spark, data_dir), load(spark, data_dir, "counties"))
 
 
@@ -241,6 +252,7 @@ FROM counties c LEFT JOIN national n ON n.fips = c.county_fips GROUP BY c.county
 
 
 def latest_county_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's most recent report with per-capita values."""
     return R.latest_county_status(national(spark, data_dir), load(spark, data_dir, "counties"))
 
 
@@ -255,6 +267,7 @@ LEFT JOIN national n ON n.fips = l.fips AND n.date = l.last_date"""
 
 def compare_two_counties(spark: SparkSession, data_dir: str, fips_a: str = DEFAULT_FIPS,
                          fips_b: str = OTHER_FIPS, after: str = "2021-01-01", n: int = 90) -> DataFrame:
+    """Raw counts of two counties on their shared dates after a date."""
     return R.compare_two(national(spark, data_dir), fips_a, fips_b, after, n)
 
 
@@ -268,6 +281,7 @@ ORDER BY a.date LIMIT 90"""
 def compare_many_counties(spark: SparkSession, data_dir: str,
                           ids: tuple[str, ...] = (DEFAULT_FIPS, OTHER_FIPS, "17001"),
                           start: str = "2021-01-01", n: int = 250) -> DataFrame:
+    """Per-capita curves of listed counties on the dates they all share."""
     return R.compare_many(national(spark, data_dir), load(spark, data_dir, "counties"),
                           list(ids), start, n)
 
@@ -283,6 +297,7 @@ FROM rows r JOIN dates d ON r.date = d.date LEFT JOIN counties c ON c.county_fip
 # ---------------------------------------------------------------- record times, changes
 
 def report_record_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A record time per report row from its date text or the file time."""
     return R.record_times(_raw(spark, data_dir))
 
 
@@ -304,6 +319,7 @@ FROM d"""
 
 def changed_reports_since(spark: SparkSession, data_dir: str,
                           last: str = DEFAULT_CHANGED_SINCE) -> DataFrame:
+    """National rows whose winning report arrived after the last poll."""
     return R.changed_since(national(spark, data_dir), last)
 
 
