@@ -442,3 +442,14 @@ named AS (SELECT least(ca.state_name, cb.state_name) AS state_a, greatest(ca.sta
           LEFT JOIN counties cb ON cb.county_fips = s.fips_b)
 SELECT state_a, state_b, count(*) AS links, count(sos) AS scored_links, sum(passengers) AS passengers
 FROM named GROUP BY state_a, state_b"""
+
+
+def county_traffic_both(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link passengers per county over all of its links, in either direction."""
+    return county_traffic(spark, data_dir, mode="both")
+
+
+COUNTY_TRAFFIC_BOTH_SQL = "WITH " + PROXIMITY_CTE + "," + ROUTES_CTE + "," + LINKS_CTE + """
+SELECT c.county_fips AS fips,
+       (SELECT sum(passengers) FROM links l WHERE l.fips_a = c.county_fips OR l.fips_b = c.county_fips) AS passengers
+FROM counties c"""
