@@ -8,6 +8,7 @@ documents, the folder holds the tables ``labels`` and ``benchmark``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regiograph.llm import contamination, pieces, repeated_lines, similar_documents, toxicity
 from regiograph.session import Stager
@@ -20,7 +21,8 @@ def clean_of_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut lines that repeat an earlier one, and documents that held nothing else."""
-    return repeated_lines.drop_repeated_lines(docs)
+    left = repeated_lines.drop_repeated_lines(docs)
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
