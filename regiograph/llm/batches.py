@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 #: Text held by one slice of a batch, unless a single row holds more.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 4 << 20
 
 
 def free_name(df: DataFrame, name: str) -> str:

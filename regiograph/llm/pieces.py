@@ -31,7 +31,7 @@ SPACE = "▁"  # stands for a blank in the pieces
 #: Characters of new words that are indexed at a time, unless one word is longer.
 BATCH_CHARS = 1 << 18
 #: Words whose ids a task remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
 #: Characters of text that are cut into words at a time, unless one text is longer.
 TEXT_CHARS = 1 << 21
 #: Rows that are decoded at a time.

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiograph.llm.batches import free_name
+from regiograph.llm.likely import likely_in, mark_likely
 from regiograph.session import Stager
 
 #: Characters by which near-equal lines may differ (changed, added or left out).
@@ -26,12 +27,16 @@ EDITS = 1
 LEAST_CHARS = 20
 
 
-def index_entries(line: Column, length: Column, edits: int = EDITS) -> Column:
+def index_entries(line: Column, length: Column, edits: int = EDITS, beside: bool = False) -> Column:
     """Hashes of the line's segments and of what may be segments of shorter lines.
 
     Segments are numbered from 0 and cut evenly, the last ones longer by one.
     A substring can only match segment i if at most i edits lie before it and at
-    most ``edits - i`` behind it, which bounds its shift on both sides."""
+    most ``edits - i`` behind it, which bounds its shift on both sides.
+
+    With ``beside``, each hash also covers a part of what lies outside the
+    segment.  That works for one edit: of the rest of the line, its first or its
+    last half is unchanged too."""
     parts, entries = edits + 1, []
     for shorter in range(parts):
         other = length - shorter
@@ -40,8 +45,16 @@ def index_entries(line: Column, length: Column, edits: int = EDITS) -> Column:
             begin = size * i + F.greatest(F.lit(0), longer - (parts - i))
             taken = size + F.when(longer >= parts - i, 1).otherwise(0)
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                entries.append(F.xxhash64(F.lit(i), other, line.substr(begin + 1 + shift, taken)))
-    return F.array_distinct(F.array(*entries)) if edits > 1 else F.array(*entries)
+                entry = F.xxhash64(F.lit(i), other, line.substr(begin + 1 + shift, taken))
+                if not (beside and edits == 1):
+                    entries.append(entry)
+                    continue
+                half = ((other - taken) / 2).cast("int")
+                first, end = (taken, length) if i == 0 else (F.lit(0), begin + shift)
+                entries.append(F.struct(entry.alias("entry"), F.array(
+                    F.xxhash64(F.lit("first"), entry, line.substr(first + 1, half)),
+                    F.xxhash64(F.lit("last"), entry, line.substr(end - half + 1, half))).alias("finer")))
+    return F.array(*entries)
 
 
 def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
@@ -93,10 +106,24 @@ def near_lines(lines: DataFrame, edits: int, stage: Stager) -> DataFrame:
     Lines under the same entry are compared with the smallest of them first.
     Only those that stay are compared with the others, so a line with thousands
     of variants costs a number of comparisons in proportion."""
-    entries = lines.select("hash", "chars", F.explode(index_entries(F.col("line"), F.col("chars"), edits)).alias("entry"))
-    shared = entries.groupBy("entry").agg(F.min("hash").alias("hub"), F.max("hash").alias("last")).filter("hub < last").drop("last")
-    members = stage(entries.join(shared, "entry").distinct(), "members")
-    texts = stage(lines.select("hash", "line").join(members.select("hash").distinct(), "hash").dropDuplicates(["hash"]), "texts")
+    def entries(beside: bool) -> DataFrame:
+        found = F.explode(index_entries(F.col("line"), F.col("chars"), edits, beside))
+        rows = lines.select("hash", "chars", found.alias("entry"))
+        return rows.select("hash", "chars", "entry.*") if beside and edits == 1 else rows
+
+    def meeting(entries: DataFrame) -> DataFrame:
+        """Entries of different lines, each with the smallest."""
+        return entries.groupBy("entry").agg(F.min("hash").alias("hub"), F.max("hash").alias("last")).filter("hub < last").drop("last")
+
+    shared = stage(meeting(entries(False)), "shared")
+    members = likely_in(entries(True), F.col("entry"), shared.select("entry")).distinct().join(shared, "entry")
+    if edits == 1:
+        # Most lines that share a segment differ elsewhere; they part here.
+        members = stage(members.select("hash", "chars", F.explode("finer").alias("entry")), "finer")
+        members = members.join(meeting(members), "entry").distinct()
+    members = stage(members, "members")
+    wanted = members.select("hash").distinct()
+    texts = stage(likely_in(lines.select("hash", "line"), F.col("hash"), wanted).join(wanted, "hash").dropDuplicates(["hash"]), "texts")
 
     def near(pairs: DataFrame, name: str) -> DataFrame:
         """The larger hash of each pair of near lines; ``pairs`` has a < b."""
@@ -151,7 +178,10 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("doc", F.xxhash64("text"))
     names = [free_name(docs, c) for c in ("gone_key", "gone_doc", "gone_lines")]
     removed = _removed(rows, edits, least_chars).toDF(*names)
-    joined = docs.join(removed, F.col(f"`{key}`").eqNullSafe(F.col(names[0])) & (F.xxhash64(F.col(f"`{text}`")) == F.col(names[1])), "left")
+    cut_short = free_name(docs, "cut_short")
+    marked = mark_likely(docs, F.xxhash64(F.col(f"`{text}`")), removed.select(names[1]), cut_short)
+    joined = marked.filter(cut_short).join(
+        removed, F.col(f"`{key}`").eqNullSafe(F.col(names[0])) & (F.xxhash64(F.col(f"`{text}`")) == F.col(names[1])), "left")
 
     def without(cut: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(cut["lines"]) - 1), cut["gone"])
@@ -160,7 +190,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     cut = F.array(F.struct(F.split(F.col(f"`{text}`"), "\n").alias("lines"), F.col(names[2]).alias("gone")))
     new = F.when(F.col(names[2]).isNull(), F.col(f"`{text}`")).otherwise(F.get(F.transform(cut, without), F.lit(0)))
     left = joined.withColumn(text, new).filter(F.col(names[2]).isNull() | F.col(f"`{text}`").rlike(r"\S"))
-    return left.select(*docs.columns)
+    return left.select(*docs.columns).unionByName(marked.filter(~F.col(cut_short)).select(*docs.columns))
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,8 @@ BUCKETS = 1 << 22
 #: Lengths of the beginnings of words that count as terms, for inflected words.
 STEMS = range(3, 9)
 RANK = 8
+#: Words whose terms a task remembers.
+KNOWN_WORDS = 200_000
 STEPS = 400
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -64,7 +66,7 @@ class Machine:
         known: dict[str, tuple[int, ...]] = {}
 
         def score(texts: list[str | None]) -> list[float]:
-            if len(known) > 1_000_000:
+            if len(known) > KNOWN_WORDS:
                 known.clear()
             out = []
             for text in texts:
