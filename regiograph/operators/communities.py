@@ -130,9 +130,9 @@ def _apply(assign: DataFrame, moves: DataFrame) -> DataFrame:
     return _with_totals(moved)
 
 
-def _local_moves(e: DataFrame, deg: DataFrame, total: int, max_rounds: int,
+def _local_moves(e: DataFrame, deg: DataFrame, total: int,
                  stage: Stager) -> tuple[DataFrame, bool]:
-    """Rounds of simultaneous moves until no vertex gains (or the round cap).
+    """Rounds of simultaneous moves until no vertex gains.
 
     Each round keeps the conflict-free moves whose gain beats the cost of the
     stronger moves into their target and out of their source.  The kept set
@@ -141,7 +141,7 @@ def _local_moves(e: DataFrame, deg: DataFrame, total: int, max_rounds: int,
     links = e.where(F.col("src") != F.col("dst"))
     assign = stage(_with_totals(deg.select("v", F.col("v").alias("c"), "k")), "assign")
     moved = False
-    for _ in range(max_rounds):
+    while True:
         cands = stage(_best_moves(links, assign, total), "candidates")
         if cands.isEmpty():
             break
@@ -150,8 +150,7 @@ def _local_moves(e: DataFrame, deg: DataFrame, total: int, max_rounds: int,
     return assign, moved
 
 
-def louvain(vertices: DataFrame, edges: DataFrame, id_col: str = "fips",
-            max_levels: int = 10, max_rounds: int = 30) -> DataFrame:
+def louvain(vertices: DataFrame, edges: DataFrame, id_col: str = "fips") -> DataFrame:
     """Assign every vertex a community: (id_col, community = smallest member id).
 
     ``edges`` has columns src and dst; the graph is undirected and unweighted
@@ -165,10 +164,10 @@ def louvain(vertices: DataFrame, edges: DataFrame, id_col: str = "fips",
     total = e.agg(F.sum("w")).first()[0] or 0
     level_ids = ids
     if total > 0:
-        for level in range(max_levels):
+        while True:  # each level raises modularity, so this ends
             deg = (level_ids.join(e.groupBy(F.col("src").alias("v")).agg(F.sum("w").alias("k")), "v", "left")
                    .select("v", F.coalesce("k", F.lit(0)).cast("long").alias("k")))
-            assign, moved = _local_moves(e, deg, total, max_rounds, stage)
+            assign, moved = _local_moves(e, deg, total, stage)
             if not moved:
                 break
             comm = assign.select("v", "c")

@@ -3,26 +3,42 @@
 A keyed table holds one row per key: the row last in the arrival order.  Each
 stored row keeps its arrival-order columns, so merging a batch is "latest
 across old and new rows", which makes replays, repeated micro-batches and
-batches in any order harmless.  Only the partitions a batch touches are read
-and rewritten (partition columns derive from the key); the merged rows are
-staged first because Spark cannot overwrite a path it is reading.
+batches in any order harmless.
+
+An upsert reads only the partitions that the batch touches and writes them to a
+new folder.  A small state file then names the folder of every partition.  Readers
+follow the newest finished state, so a job that stops half-way leaves the table as
+it was.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regiograph.operators.reports import latest_per_key
 
 
+def _folder(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _folder(spark, path)
     return fs.exists(hpath)
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether Spark completed a write to this folder."""
+    return _exists(spark, path + "/_SUCCESS")
+
+
 class KeyedTable:
     """Upsert-by-key table stored as Parquet under ``path``.
 
@@ -39,65 +55,85 @@ class KeyedTable:
         self.order = list(order or [])
         self.partitions = dict(partitions or {})
 
-    @property
-    def data_path(self) -> str:
-        return self.path + "/data"
+    def _state(self) -> tuple[int, dict | None]:
+        """Number and content of the newest finished state."""
+        fs, hpath = _folder(self.spark, self.path + "/state")
+        names = sorted((f.getPath().getName() for f in fs.listStatus(hpath)), reverse=True) if fs.exists(hpath) else []
+        for name in names:
+            if is_finished(self.spark, f"{self.path}/state/{name}"):
+                return int(name), json.loads(self.spark.read.text(f"{self.path}/state/{name}").first()[0])
+        return -1, None
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.data_path)
+        return self._state()[1] is not None
+
+    def stored(self) -> DataFrame:
+        """All rows with their partition columns."""
+        state = self._state()[1]
+        if state is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return self._read(state)
+
+    def _read(self, state: dict, only: list[dict] | None = None) -> DataFrame:
+        schema = T.StructType.fromJson(state["schema"])
+        parts = []
+        for folder, values in state["folders"].items():
+            wanted = values if only is None else [v for v in values if v in only]
+            if wanted:
+                rows = self.spark.read.schema(schema).parquet(folder)
+                whole = len(wanted) == state["written"][folder]
+                parts.append(rows if whole else rows.where(self._among(wanted)))
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
+
+    @staticmethod
+    def _among(values: list[dict]) -> Column:
+        """Rows of any of these partitions."""
+        each = [reduce(Column.__and__, [F.col(k).eqNullSafe(F.lit(x)) for k, x in v.items()], F.lit(True)) for v in values]
+        return reduce(Column.__or__, each)
 
     def read(self) -> DataFrame:
-        df = self.spark.read.parquet(self.data_path)
-        return df.drop(*self.partitions.keys())
-
-    def _with_partitions(self, df: DataFrame) -> DataFrame:
-        return df.withColumns(self.partitions) if self.partitions else df
-
-    def _writer(self, df: DataFrame):
-        if not self.partitions:
-            return df.write.option("partitionOverwriteMode", "dynamic")
-        # Range-partitioned on (partition columns, key): each task writes one
-        # or two partitions, sorted by key, instead of a file per partition.
-        clustered = df.repartitionByRange(*self.partitions.keys(), *self.keys)
-        return (clustered.write.option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*self.partitions.keys()))
-
-    def upsert(self, batch: DataFrame, staging_tag: str = "merge") -> None:
-        """Merge a batch: per key keep the latest row across stored and new rows."""
+        return self.stored().drop(*self.partitions.keys())
+
+    def _write(self, rows: DataFrame, touched: list[dict], number: int, state: dict | None) -> None:
+        """Write the rows of the touched partitions, then the state that shows them."""
+        names = list(self.partitions)
+        rows = rows.withColumns(self.partitions) if names else rows
+        fields = [f for f in rows.schema.fields if f.name not in names] + [f for f in rows.schema.fields if f.name in names]
+        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+        folders = {f: [v for v in values if v not in touched] for f, values in (state or {"folders": {}})["folders"].items()}
+        written = dict((state or {"written": {}})["written"])
+        if touched:
+            # One shuffle by partition column; large partitions are split by their size.
+            (rows.hint("rebalance", *names).write.partitionBy(*names) if names else rows.write).parquet(folder)
+            folders[folder], written[folder] = touched, len(touched)
+        new = {"schema": T.StructType(fields).jsonValue(), "folders": {f: v for f, v in folders.items() if v}, "written": written}
+        line = self.spark.createDataFrame([(json.dumps(new),)], "state string").coalesce(1)
+        line.write.mode("overwrite").text(f"{self.path}/state/{number + 1:012d}")
+
+    def _touched(self, rows: DataFrame) -> list[dict]:
+        # Bounded by the partition scheme (months, for instance), not by the rows.
+        return [r.asDict() for r in rows.select(*[c.alias(k) for k, c in self.partitions.items()]).distinct().collect()] if self.partitions else [{}]
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the whole table; they may be read from it."""
+        number, _ = self._state()
+        self._write(rows, self._touched(rows), number, None)
+
+    def upsert(self, batch: DataFrame) -> None:
+        """Merge a batch: per key keep the latest row across stored and new rows.
+
+        An empty batch creates an empty table, or changes nothing."""
+        number, state = self._state()
         order = self.order or ["_rank"]
-        new = batch.withColumn("_rank", F.lit(1)) if not self.order else batch
-        new = latest_per_key(new, self.keys, order)
-        if not self.exists():
-            out = new.drop("_rank") if not self.order else new
-            self._writer(self._with_partitions(out)).mode("overwrite").parquet(self.data_path)
-            return
-        stored = self.spark.read.parquet(self.data_path)
-        if self.partitions:
-            # Only the partitions the batch touches; their number is bounded by
-            # the partition scheme (e.g. months), not by the row count.
-            touched = [r.asDict() for r in
-                       self._with_partitions(new).select(*self.partitions.keys()).distinct().collect()]
+        new = batch if self.order else batch.withColumn("_rank", F.lit(1))
+        touched = self._touched(batch)
+        if state is not None:
             if not touched:
                 return
-            cond = None
-            for t in touched:
-                c = None
-                for k, v in t.items():
-                    term = F.col(k).isNull() if v is None else (F.col(k) == F.lit(v))
-                    c = term if c is None else (c & term)
-                cond = c if cond is None else (cond | c)
-            stored = stored.where(cond)
-        stored = stored.drop(*self.partitions.keys())
-        if not self.order:
-            stored = stored.withColumn("_rank", F.lit(0))
-        merged = latest_per_key(stored.unionByName(new, allowMissingColumns=True), self.keys, order)
-        if not self.order:
-            merged = merged.drop("_rank")
-        staging = f"{self.path}/_staging/{staging_tag}"
-        self._writer(self._with_partitions(merged)).mode("overwrite").parquet(staging)
-        # Dynamic overwrite: only the partitions present in the staged rows are
-        # replaced (the whole table when it is not partitioned).
-        self._writer(self.spark.read.parquet(staging)).mode("overwrite").parquet(self.data_path)
+            old = self._read(state, touched).drop(*self.partitions)
+            new = (old if self.order else old.withColumn("_rank", F.lit(0))).unionByName(new, allowMissingColumns=True)
+        merged = latest_per_key(new, self.keys, order)
+        self._write(merged if self.order else merged.drop("_rank"), touched, number, state)
 
 
 class SchemaChangeError(ValueError):

@@ -133,13 +133,9 @@ def merge_county_properties(spark: SparkSession, counties: DataFrame, batch: Dat
     read back."""
     table = KeyedTable(spark, table_path, ["county_fips"])
     if not table.exists():
-        table.upsert(counties)
-    merged = G.merge_vertices(table.read(), batch, "county_fips")
-    staged = table_path + "/_merged"
-    merged.write.mode("overwrite").parquet(staged)
-    out = spark.read.parquet(staged)
-    columns = column_names(COUNTY_DDL)
-    return out.select(*columns)
+        table.replace(counties)
+    table.replace(G.merge_vertices(table.read(), batch, "county_fips"))
+    return table.read().select(*column_names(COUNTY_DDL))
 
 
 def state_county_locations(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:

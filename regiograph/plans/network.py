@@ -22,6 +22,7 @@ from regiograph.operators import peers as P
 from regiograph.operators import proximity as X
 from regiograph.operators import reports as R
 from regiograph.operators import routes as RT
+from regiograph.operators.tables import KeyedTable
 from regiograph.plans.inputs import load, write_table
 from regiograph.plans.reporting import DEFAULT_FIPS, NATIONAL_CTE
 from regiograph.session import RunFolder
@@ -208,18 +209,21 @@ GROUP BY a.ident, a.iata"""
 
 def proximity_edge_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert proximity edges (whole km) into the edge table, with stub vertices
-    for ends the vertex tables lack; a second merge of the same pairs changes
-    nothing."""
-    from regiograph.operators.tables import KeyedTable
+    for ends the vertex tables lack."""
     net = Network(spark, data_dir, "proximity-edges")
-    edges = KeyedTable(spark, net.folder.path("c2a"), ["fips", "ident"])
-    stubs = KeyedTable(spark, net.folder.path("airport_stubs"), ["stub_id"])
-    county_stubs = KeyedTable(spark, net.folder.path("county_stubs"), ["county_fips"])
-    pairs = net.proximity
-    for _ in range(2):  # the second merge proves idempotence on the written table
-        edges.upsert(X.proximity_edges(pairs))
-        stubs.upsert(G.airport_stubs(pairs, net.airports))
-        county_stubs.upsert(G.county_stubs(pairs, net.counties))
+    return merge_proximity_edges(spark, net.proximity, net.counties, net.airports, net.folder.path("edges"))
+
+
+def merge_proximity_edges(spark: SparkSession, pairs: DataFrame, counties: DataFrame, airports: DataFrame, path: str) -> DataFrame:
+    """Merge pairs into the tables under ``path``: ``c2a``, ``airport_stubs`` and
+    ``county_stubs``; merging the same pairs again changes nothing.
+
+    An airport without an identifier is told apart by its code, in the edges as
+    in the stubs."""
+    edges = KeyedTable(spark, path + "/c2a", ["fips", "airport"])
+    edges.upsert(X.proximity_edges(pairs).withColumn("airport", F.coalesce("ident", F.concat(F.lit("code "), "iata"))))
+    KeyedTable(spark, path + "/airport_stubs", ["stub_id"]).upsert(G.airport_stubs(pairs, airports))
+    KeyedTable(spark, path + "/county_stubs", ["county_fips"]).upsert(G.county_stubs(pairs, counties))
     return edges.read().select("fips", "ident", "iata", "distance_km")
 
 

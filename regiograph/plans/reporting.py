@@ -71,7 +71,7 @@ def national(spark: SparkSession, data_dir: str, table_path: str | None = None,
     the read to that month's partition."""
     if table_path is None:
         return R.national_table(_raw(spark, data_dir))
-    stored = spark.read.parquet(table_path + "/data")
+    stored = KeyedTable(spark, table_path, REPORT_KEY, ARRIVAL_ORDER, _month_key()).stored()
     if day is not None:
         d = F.lit(day).cast("date")
         stored = stored.where(F.col("month") == (F.year(d) * 100 + F.month(d)).cast("int"))

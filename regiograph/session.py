@@ -41,17 +41,12 @@ def build_session(master: str | None = None, app_name: str = "regiograph",
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for written tables: the session's checkpoint folder,
-    or else a sub-folder of its warehouse folder (also shared on a cluster)."""
+    """The shared folder for written tables: the session's checkpoint folder."""
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; point it at a shared folder "
-                "(HDFS, object store) that all executors can reach")
-        root = warehouse.rstrip("/") + "/_regiograph_work"
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a shared folder "
+                           "(HDFS, object store) that all executors can reach")
     return root.rstrip("/")
 
 

@@ -24,6 +24,9 @@ from regiograph.operators.tables import KeyedTable
 from regiograph.schemas import ARRIVAL_ORDER, REPORT_FILE_DDL, REPORT_KEY, struct_of
 from regiograph.streaming.topics import RecordLog
 
+#: Column with the whole line where a value does not fit its type.
+UNREADABLE = "_unreadable"
+
 # CSV dialect of dropped report files: white space and microseconds are kept.
 REPORT_CSV_OPTIONS = {
     "header": "true",
@@ -31,6 +34,8 @@ REPORT_CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "mode": "PERMISSIVE",
+    "enforceSchema": "false",  # a file with other columns, or in another order, stops the job
+    "columnNameOfCorruptRecord": UNREADABLE,
 }
 
 LOG_PAYLOAD = ["date", "fips", "county", "state", "cases", "deaths", "batch_file", "line_no"]
@@ -44,7 +49,7 @@ def report_file_stream(spark: SparkSession, source_dir: str, max_files_per_trigg
     name matches the regular expression.  Processed files are remembered in
     the checkpoint and left where they are: moving or deleting the drops is
     the owner's decision, not this job's."""
-    reader = spark.readStream.schema(struct_of(REPORT_FILE_DDL)).options(**REPORT_CSV_OPTIONS)
+    reader = spark.readStream.schema(struct_of(f"{REPORT_FILE_DDL}, {UNREADABLE} STRING")).options(**REPORT_CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
@@ -61,9 +66,15 @@ def write_report_files(df: DataFrame, path: str, files: int | None = None) -> No
     out.write.mode("append").options(**REPORT_CSV_OPTIONS).csv(path)
 
 
-def _quarantine(batch: DataFrame, path: str, batch_id: int) -> None:
-    (R.report_rejects(batch).write.mode("overwrite")
-     .parquet(f"{path}/_batch={batch_id}"))
+def _readable(batch: DataFrame, quarantine_path: str | None, batch_id: int) -> DataFrame:
+    """The rows that fit their types.  Into the quarantine go the others, as whole
+    lines under ``lines``, and those that break a rule, under ``rows``."""
+    good = batch.where(F.col(UNREADABLE).isNull()).drop(UNREADABLE)
+    if quarantine_path is not None:
+        (batch.where(F.col(UNREADABLE).isNotNull()).select(F.col(UNREADABLE).alias("line"))
+         .write.mode("overwrite").parquet(f"{quarantine_path}/lines/_batch={batch_id}"))
+        R.report_rejects(good).write.mode("overwrite").parquet(f"{quarantine_path}/rows/_batch={batch_id}")
+    return good
 
 
 def _run(query_builder, checkpoint: str, fn) -> None:
@@ -76,28 +87,28 @@ def _run(query_builder, checkpoint: str, fn) -> None:
 
 
 def ingest_reports(spark: SparkSession, source_dir: str, log_path: str, quarantine_path: str,
-                   checkpoint: str, max_files_per_trigger: int | None = None) -> RecordLog:
+                   checkpoint: str, max_files_per_trigger: int | None = None, **files) -> RecordLog:
     """Process every file not yet seen: valid rows to the report log (raw
     payload, offsets in arrival order, _timestamp = loaded_at), invalid rows
-    to the quarantine with their reason.  Returns the log."""
+    to the quarantine with their reason.  Returns the log.  ``files`` may hold the
+    ``glob`` and ``name_pattern`` of ``report_file_stream``, as in the jobs below."""
     log = RecordLog(spark, log_path, REPORT_KEY)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         # Two sinks read the micro-batch: parse the files once.
         batch.persist()
         try:
-            valid = batch.where(R.reject_reason().isNull())
+            valid = _readable(batch, quarantine_path, batch_id).where(R.reject_reason().isNull())
             log.publish(valid.select(*LOG_PAYLOAD, "loaded_at"), ARRIVAL_ORDER, F.col("loaded_at"), batch_id)
-            _quarantine(batch, quarantine_path, batch_id)
         finally:
             batch.unpersist()
 
-    _run(report_file_stream(spark, source_dir, max_files_per_trigger), checkpoint, each)
+    _run(report_file_stream(spark, source_dir, max_files_per_trigger, **files), checkpoint, each)
     return log
 
 
 def national_stream(spark: SparkSession, source_dir: str, table_path: str, quarantine_path: str,
-                    checkpoint: str, max_files_per_trigger: int | None = None) -> KeyedTable:
+                    checkpoint: str, max_files_per_trigger: int | None = None, **files) -> KeyedTable:
     """Upsert every micro-batch of valid rows into the keyed national table."""
     table = KeyedTable(spark, table_path, REPORT_KEY, ARRIVAL_ORDER,
                        {"month": (F.year("date") * 100 + F.month("date")).cast("int")})
@@ -105,28 +116,27 @@ def national_stream(spark: SparkSession, source_dir: str, table_path: str, quara
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            table.upsert(R.typed_reports(batch), staging_tag=f"batch-{batch_id}")
-            _quarantine(batch, quarantine_path, batch_id)
+            table.upsert(R.typed_reports(_readable(batch, quarantine_path, batch_id)))
         finally:
             batch.unpersist()
 
-    _run(report_file_stream(spark, source_dir, max_files_per_trigger), checkpoint, each)
+    _run(report_file_stream(spark, source_dir, max_files_per_trigger, **files), checkpoint, each)
     return table
 
 
 def regional_stream(spark: SparkSession, source_dir: str, log_path: str, checkpoint: str,
-                    state: str = R.DEFAULT_STATE, max_files_per_trigger: int | None = None) -> RecordLog:
+                    state: str = R.DEFAULT_STATE, max_files_per_trigger: int | None = None, **files) -> RecordLog:
     """Append the valid rows of one state (exact match) to a regional log:
     date as text, counts widened to BIGINT, no state column."""
     log = RecordLog(spark, log_path, REPORT_KEY)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.where(R.reject_reason().isNull() & (F.col("state") == F.lit(state)))
+        rows = (_readable(batch, None, batch_id).where(R.reject_reason().isNull() & (F.col("state") == F.lit(state)))
                 .select("date", "fips", "county",
                         F.col("cases").cast("bigint").alias("cases"),
                         F.col("deaths").cast("bigint").alias("deaths"),
                         "batch_file", "line_no", "loaded_at"))
         log.publish(rows, ARRIVAL_ORDER, F.col("loaded_at"), batch_id)
 
-    _run(report_file_stream(spark, source_dir, max_files_per_trigger), checkpoint, each)
+    _run(report_file_stream(spark, source_dir, max_files_per_trigger, **files), checkpoint, each)
     return log

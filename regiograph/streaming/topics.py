@@ -14,19 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiograph.operators.ordering import number_rows
-from regiograph.operators.tables import _exists
+from regiograph.operators.tables import _exists, is_finished
 
 
 class RecordLog:
     """A log under ``path`` with ``partitions`` partitions keyed by ``key``."""
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], partitions: int = 1,
-                 file_col: str = "batch_file"):
+    def __init__(self, spark: SparkSession, path: str, key: list[str], partitions: int = 1):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.partitions = partitions
-        self.file_col = file_col
 
     @property
     def data_path(self) -> str:
@@ -63,45 +61,29 @@ class RecordLog:
         the publish manifest (one small row per publish and partition)."""
         if not _exists(self.spark, self.manifest_path + "/ends"):
             return self.spark.createDataFrame([], "_partition INT, _end BIGINT")
-        ends = self.spark.read.parquet(self.manifest_path + "/ends")
+        ends = self.spark.read.schema("_partition int, _end bigint, _publish int").parquet(self.manifest_path + "/ends")
         if before_publish is not None:
             ends = ends.where(F.col("_publish") < F.lit(before_publish))
         return ends.groupBy("_partition").agg(F.max("_end").alias("_end"))
 
-    def published_files(self, other_than: int | None = None) -> DataFrame:
-        """Names of the files already in the log (from the publish manifest)."""
-        if not _exists(self.spark, self.manifest_path + "/files"):
-            return self.spark.createDataFrame([], f"{self.file_col} STRING")
-        files = self.spark.read.parquet(self.manifest_path + "/files")
-        if other_than is not None:
-            files = files.where(F.col("_publish") != F.lit(other_than))
-        return files.select(self.file_col).distinct()
-
     def publish(self, records: DataFrame, order: list[str], timestamp: Column,
                 publish_id: int) -> None:
-        """Append records in ``order``; files already published are skipped.
-
-        ``publish_id`` names the output folder (a micro-batch id, for instance);
-        publishing the same id again replaces that folder with the same rows,
-        because offsets continue from the publishes before it.  A small
-        manifest per publish records its files and end offsets, so a publish
-        never scans the log itself."""
-        fresh = records.join(self.published_files(other_than=publish_id), self.file_col, "left_anti")
-        ends = self.end_offsets(before_publish=publish_id)
-        numbered = number_rows(
-            fresh.withColumn("_partition", self.partition_of()).withColumn("_timestamp", timestamp),
-            [F.col(c).asc_nulls_first() for c in order], name="_pos", start=0, group=["_partition"])
-        out = (numbered.join(ends, "_partition", "left")
-               .withColumn("_offset", (F.coalesce("_end", F.lit(0)) + F.col("_pos")).cast("bigint"))
-               .drop("_pos", "_end"))
-        cols = ["_partition", "_offset", "_timestamp"] + [c for c in records.columns]
-        folder = f"{self.data_path}/_publish={publish_id}"
-        out.select(*cols).write.mode("overwrite").parquet(folder)
-        written = self.spark.read.parquet(folder)
-        (written.select(self.file_col).distinct().write.mode("overwrite")
-         .parquet(f"{self.manifest_path}/files/_publish={publish_id}"))
-        (written.groupBy("_partition").agg((F.max("_offset") + 1).alias("_end"))
-         .write.mode("overwrite").parquet(f"{self.manifest_path}/ends/_publish={publish_id}"))
+        """Append records in ``order``, unless this publish was finished before.
+
+        Offsets continue from the publishes with smaller ids.  A small manifest
+        per publish records its end offsets, so a publish never scans the log."""
+        folder, ends_path = f"{self.data_path}/_publish={publish_id}", f"{self.manifest_path}/ends/_publish={publish_id}"
+        if not is_finished(self.spark, folder):
+            ends = self.end_offsets(before_publish=publish_id)
+            numbered = number_rows(
+                records.withColumn("_partition", self.partition_of()).withColumn("_timestamp", timestamp),
+                [F.col(c).asc_nulls_first() for c in order], name="_pos", start=0, group=["_partition"])
+            out = (numbered.join(F.broadcast(ends), "_partition", "left")  # one row per log partition
+                   .withColumn("_offset", (F.coalesce("_end", F.lit(0)) + F.col("_pos")).cast("bigint")))
+            out.select("_partition", "_offset", "_timestamp", *records.columns).write.mode("overwrite").parquet(folder)
+        if not is_finished(self.spark, ends_path):
+            written = self.spark.read.schema("_partition int, _offset bigint").parquet(folder)
+            written.groupBy("_partition").agg((F.max("_offset") + 1).alias("_end")).write.mode("overwrite").parquet(ends_path)
 
 
 def topic_progress(log: DataFrame, consumed_until) -> DataFrame:

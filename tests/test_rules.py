@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -304,14 +305,18 @@ def test_log_offsets_are_contiguous_and_republishing_adds_nothing(spark, scratch
                              ("2024-03-05", "00002", 1, 0, "a.csv", 3), ("2024-03-06", "00001", 2, 0, "b.csv", 2)])
     log = RecordLog(spark, scratch_dir + "/log", ["date", "fips"])
     log.publish(raw.where(F.col("batch_file") == "a.csv"), ["batch_file", "line_no"], F.col("loaded_at"), 0)
-    log.publish(raw, ["batch_file", "line_no"], F.col("loaded_at"), 1)   # a.csv again: skipped
-    log.publish(raw, ["batch_file", "line_no"], F.col("loaded_at"), 1)   # batch 1 replayed
+    log.publish(raw, ["batch_file", "line_no"], F.col("loaded_at"), 1)   # a.csv arrives once more
+    files = sorted(log.read().inputFiles())
+    log.publish(raw, ["batch_file", "line_no"], F.col("loaded_at"), 1)   # the same publish again
+    log.publish(raw.limit(0), ["batch_file", "line_no"], F.col("loaded_at"), 2)
+    assert [f for f in sorted(log.read().inputFiles()) if "_publish=2" not in f] == files
     rows = sorted((r._offset, r.batch_file, r.line_no) for r in log.read().collect())
-    assert rows == [(0, "a.csv", 2), (1, "a.csv", 3), (2, "a.csv", 3), (3, "b.csv", 2)]
+    assert rows == [(0, "a.csv", 2), (1, "a.csv", 3), (2, "a.csv", 3),
+                    (3, "a.csv", 2), (4, "a.csv", 3), (5, "a.csv", 3), (6, "b.csv", 2)]
     prog = topic_progress(log.read(), "2030-01-01").first()
-    assert (prog.end_offset, prog.consumed_offset, prog.lag) == (4, 4, 0)
+    assert (prog.end_offset, prog.consumed_offset, prog.lag) == (7, 7, 0)
     tail = topic_tail(log.read(), ["date", "fips"], ["date", "fips", "cases"]).first()
-    assert tail._offset == 3 and '"fips":"00001"' in tail.key_json
+    assert tail._offset == 6 and '"fips":"00001"' in tail.key_json
 
 
 def test_reports_read_the_kept_table_with_month_pruning(spark, data_root):
@@ -417,3 +422,58 @@ def test_county_graph_properties_agree_with_their_parts(spark, data_root):
         assert r.passengers is None or math.isclose(r.passengers, traffic[fips], rel_tol=1e-12)
         assert (r.min_date, r.max_date) == spans[fips]
         assert r.community == min(f for f, p in props.items() if p.community == r.community)
+
+
+def test_stream_keeps_every_row_and_quarantines_the_rest(spark, scratch_dir):
+    """A file in several parts, a replay in a later batch, an unreadable count, a bad row."""
+    from regiograph.streaming import reports as S
+    row = lambda fips, cases, line: f"2024-03-05,C,S,{fips},{cases},0,a.csv,{line},2024-03-05T10:00:00.000000Z"
+    head = "date,county,state,fips,cases,deaths,batch_file,line_no,loaded_at"
+    os.makedirs(scratch_dir + "/in")
+    drops = [[row("", 1, 2)], [row("00001", 1, 3), row("00002", "12x", 4)], [row("00003", 1, 5)], [row("00001", 1, 3)]]
+    for i, lines in enumerate(drops):
+        with open(f"{scratch_dir}/in/part{i}.csv", "w") as f:
+            f.write("\n".join([head, *lines]) + "\n")
+        os.utime(f"{scratch_dir}/in/part{i}.csv", (1e9 + i, 1e9 + i))
+    args = [scratch_dir + "/" + x for x in ("in", "log", "bad", "done")]
+    for _ in range(2):  # the second run finds nothing new
+        log = S.ingest_reports(spark, *args, max_files_per_trigger=1)
+    rows = sorted((r._offset, r.fips) for r in log.read().collect())
+    assert rows == [(0, "00001"), (1, "00003"), (2, "00001")]
+    assert spark.read.parquet(args[2] + "/rows").count() == 1
+    assert "12x" in spark.read.parquet(args[2] + "/lines").first().line
+    table = S.national_stream(spark, args[0], scratch_dir + "/t", scratch_dir + "/bad2", scratch_dir + "/done2", 1)
+    assert sorted(r.fips for r in table.read().collect()) == ["00001", "00003"]
+
+
+def test_keyed_table_survives_empty_batches_and_stops(spark, scratch_dir):
+    from regiograph.operators.tables import KeyedTable
+    typed = R.typed_reports(reports_df(spark, [("2024-03-05", "00001", 1, 5, "a.csv", 2), ("2024-04-05", "00001", 2, 5, "a.csv", 3)]))
+    month = {"month": F.month("date")}
+    table = KeyedTable(spark, scratch_dir + "/t", ["date", "fips"], ["batch_file", "line_no"], month)
+    table.upsert(typed.limit(0))
+    assert table.read().count() == 0 and "fips" in table.read().columns
+    table.upsert(typed)
+    number, state = table._state()
+    os.makedirs(f"{scratch_dir}/t/state/{number + 1:012d}")  # a write that stopped before its end
+    typed.limit(1).write.parquet(scratch_dir + "/t/data/unfinished")
+    assert table.read().count() == 2
+    table.upsert(typed.where("month(date) = 4").withColumn("cases", F.lit(9).cast("bigint")).withColumn("batch_file", F.lit("b.csv")))
+    assert sorted((r.date.month, r.cases) for r in table.read().collect()) == [(3, 1), (4, 9)]
+
+
+def test_two_merges_keep_both_changes(spark, scratch_dir):
+    from regiograph.plans.graph import merge_county_properties
+    counties = counties_df(spark, [("00001", 1.0, 2.0, 10, "S")])
+    merge_county_properties(spark, counties, spark.createDataFrame([("00001", 99)], "county_fips string, population int"), scratch_dir + "/c")
+    row = merge_county_properties(spark, counties, spark.createDataFrame([("00001", "New")], "county_fips string, county string"), scratch_dir + "/c").first()
+    assert (row.population, row.county) == (99, "New")
+
+
+def test_unknown_airports_near_one_county_keep_their_edges(spark, scratch_dir):
+    from regiograph.plans.network import merge_proximity_edges
+    pairs = spark.createDataFrame([("00001", None, "XXX", 1000.0), ("00001", None, "YYY", 2000.0)], "fips string, ident string, iata string, distance double")
+    counties, airports = counties_df(spark, [("00001", 1.0, 2.0, 10, "S")]), airports_df(spark, [("A", "AAA", 0.0, 0.0, "US")])
+    for _ in range(2):
+        edges = merge_proximity_edges(spark, pairs, counties, airports, scratch_dir + "/e")
+    assert sorted(r.iata for r in edges.collect()) == ["XXX", "YYY"]

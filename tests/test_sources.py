@@ -43,10 +43,10 @@ def test_delimited_dialect_round_trip(spark, scratch_dir):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
-def test_delimited_skips_comment_lines(spark, scratch_dir):
-    _write(scratch_dir + "/t", "feed.tsv", "# exported feed\n# second note\nx\tn\nA\t1\n\\N\t2\n")
-    df = X.read_delimited(spark, scratch_dir + "/t", "x STRING, n INT")
-    assert sorted((tuple(r) for r in df.collect()), key=lambda t: t[1]) == [("A", 1), (None, 2)]
+def test_delimited_skips_lines_at_the_top_only(spark, scratch_dir):
+    _write(scratch_dir + "/t", "feed.tsv", "# exported feed\n# second note\nx\tn\n#A\t1\n\\N\t2\n")
+    df = X.read_delimited(spark, scratch_dir + "/t", "x STRING, n INT", skip_lines=2)
+    assert sorted((tuple(r) for r in df.collect()), key=lambda t: t[1]) == [("#A", 1), (None, 2)]
 
 
 def test_json_records_quarantine_malformed_lines(spark, scratch_dir):
@@ -114,3 +114,26 @@ def test_file_listing_and_pick_order(spark, scratch_dir):
     assert by_time == [("b.csv", 1), ("a.csv", 2)]
     _write(scratch_dir + "/f", "x.csv", "a\n")
     assert [r.file for r in X.file_listing(spark, scratch_dir + "/f").collect()] == ["x.csv"]
+
+
+def test_json_lines_are_objects_or_in_the_quarantine(spark, scratch_dir):
+    _write(scratch_dir + "/j", "feed.json", '{"a": 1}\n[]\n[{"a": 2}]\n{"a": \n3\n\n {"b": 4}\n{"a": "x"}\n')
+    records, quarantine = X.read_json_records(spark, scratch_dir + "/j", "a INT")
+    assert sorted(str(r.a) for r in records.collect()) == ["1", "None"]
+    assert sorted(r.line for r in quarantine.collect()) == ["3", "[]", '[{"a": 2}]', '{"a": ', '{"a": "x"}']
+
+
+def test_shared_folder_must_be_named(monkeypatch):
+    import pytest
+
+    from regiograph.session import shared_root
+
+    class Unset:
+        """A session without any folder."""
+        def __getattr__(self, name):
+            return Unset() if name in ("sparkContext",) else lambda *a: None if name != "getConf" else Unset()
+        def get(self, *_):
+            return None
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(Unset())
