@@ -106,17 +106,20 @@ def near_lines(lines: DataFrame, edits: int, stage: Stager) -> DataFrame:
     Lines under the same entry are compared with the smallest of them first.
     Only those that stay are compared with the others, so a line with thousands
     of variants costs a number of comparisons in proportion."""
-    def entries(beside: bool) -> DataFrame:
-        found = F.explode(index_entries(F.col("line"), F.col("chars"), edits, beside))
-        rows = lines.select("hash", "chars", found.alias("entry"))
-        return rows.select("hash", "chars", "entry.*") if beside and edits == 1 else rows
+    entry = F.posexplode(index_entries(F.col("line"), F.col("chars"), edits)).alias("place", "entry")
+    entries = lines.select("hash", "chars", "line", entry)
 
     def meeting(entries: DataFrame) -> DataFrame:
         """Entries of different lines, each with the smallest."""
         return entries.groupBy("entry").agg(F.min("hash").alias("hub"), F.max("hash").alias("last")).filter("hub < last").drop("last")
 
-    shared = stage(meeting(entries(False)), "shared")
-    members = likely_in(entries(True), F.col("entry"), shared.select("entry")).distinct().join(shared, "entry")
+    shared = stage(meeting(entries), "shared")
+    # Written before the finer entries are made, so that only these few rows get any.
+    members = stage(likely_in(entries, F.col("entry"), shared.select("entry")), "likely").join(shared.select("entry"), "entry")
+    if edits == 1:
+        beside = F.get(index_entries(F.col("line"), F.col("chars"), edits, True), F.col("place"))
+        members = members.select("hash", "chars", "entry", beside["finer"].alias("finer"))
+    members = members.drop("line", "place").distinct().join(shared, "entry")
     if edits == 1:
         # Most lines that share a segment differ elsewhere; they part here.
         members = stage(members.select("hash", "chars", F.explode("finer").alias("entry")), "finer")
