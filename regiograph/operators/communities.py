@@ -228,3 +228,11 @@ def community_profiles(counties: DataFrame, scored: DataFrame, assignment: DataF
                     F.col("states").cast("bigint"),
                     F.coalesce("inner_links", F.lit(0)).cast("bigint").alias("inner_links"),
                     F.coalesce("scored_links", F.lit(0)).cast("bigint").alias("scored_links")))
+
+
+def community_flows(links: DataFrame, assignment: DataFrame) -> DataFrame:
+    """Links and link passengers between each pair of different communities."""
+    a, b = (assignment.select(F.col("fips").alias(f"fips_{s}"), F.col("community").alias(s)) for s in "ab")
+    return (links.join(a, "fips_a").join(b, "fips_b").where("a <> b")
+            .groupBy(F.least("a", "b").alias("community_a"), F.greatest("a", "b").alias("community_b"))
+            .agg(F.count(F.lit(1)).alias("links"), F.sum("passengers").cast("double").alias("passengers")))

@@ -28,18 +28,23 @@ def both_directions(routes: DataFrame, a: str = "ident_a", b: str = "ident_b",
     return fwd.unionByName(rev)
 
 
-def county_links(proximity: DataFrame, averaged: DataFrame) -> DataFrame:
-    """Per unordered county pair (fips_a < fips_b): passengers summed over all
-    paths and the number of paths; pairs without a path are absent."""
+def county_arrivals(proximity: DataFrame, averaged: DataFrame) -> DataFrame:
+    """Per origin county ``c1``, far airport ``ident`` and county ``c2`` near it: the
+    number of paths and their passengers."""
     near = proximity.select("fips", "ident")
     directed = both_directions(averaged.where(F.col("ident_a") != F.col("ident_b")))
-    # (c1, a2): all routes leaving any airport near c1 towards a2, pre-summed.
+    # All routes leaving any airport near c1 towards the far airport, summed first.
     from_county = (near.withColumnRenamed("ident", "src")
                    .join(directed, "src", "inner")
                    .groupBy(F.col("fips").alias("c1"), F.col("dst").alias("ident"))
                    .agg(F.sum("passengers").alias("passengers"), F.count(F.lit(1)).alias("paths")))
-    to_county = from_county.join(near.withColumnRenamed("fips", "c2"), "ident", "inner")
-    return (to_county.where(F.col("c1") < F.col("c2"))
+    return from_county.join(near.withColumnRenamed("fips", "c2"), "ident", "inner")
+
+
+def county_links(proximity: DataFrame, averaged: DataFrame) -> DataFrame:
+    """Per unordered county pair (fips_a < fips_b): passengers summed over all
+    paths and the number of paths; pairs without a path are absent."""
+    return (county_arrivals(proximity, averaged).where(F.col("c1") < F.col("c2"))
             .groupBy(F.col("c1").alias("fips_a"), F.col("c2").alias("fips_b"))
             .agg(F.sum("passengers").cast("double").alias("passengers"),
                  F.sum("paths").cast("bigint").alias("paths")))
@@ -136,3 +141,37 @@ def state_links(scored: DataFrame, counties: DataFrame) -> DataFrame:
             .groupBy("state_a", "state_b")
             .agg(F.count(F.lit(1)).alias("links"), F.count("sos").alias("scored_links"),
                  F.sum("passengers").alias("passengers")))
+
+
+def closure_impact(proximity: DataFrame, averaged: DataFrame, links: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per airport on a path: the county links over it, those that have no other
+    path, and the route passengers of all paths over it.
+
+    A path that starts at an airport is, seen from its other end, one that arrives
+    there, so arrivals from both ends cover every use."""
+    over = (county_arrivals(proximity, averaged).where(F.col("c1") != F.col("c2"))
+            .groupBy(F.least("c1", "c2").alias("fips_a"), F.greatest("c1", "c2").alias("fips_b"), "ident")
+            .agg(F.sum("paths").alias("used"), F.sum("passengers").alias("over")))
+    per_airport = (over.join(links.select("fips_a", "fips_b", "paths"), ["fips_a", "fips_b"])
+                   .groupBy("ident").agg(F.count(F.lit(1)).alias("links"), F.count_if(F.col("used") == F.col("paths")).alias("cut_links"),
+                                         F.sum("over").cast("double").alias("passengers")))
+    return (per_airport.join(airports.select("ident", F.col("iata_code").alias("iata")), "ident")
+            .select("ident", "iata", "links", "cut_links", "passengers"))
+
+
+def linked_curve_gap(links: DataFrame, national: DataFrame, counties: DataFrame) -> DataFrame:
+    """Per date: how far apart the per-capita cases of linked counties are, and
+    those of all pairs of counties.
+
+    The mean squared difference over all pairs is twice the sample variance, so
+    no pairs are formed for it."""
+    pops = counties.select(F.col("county_fips").alias("fips"), "population")
+    values = (national.join(pops, "fips").select("date", "fips", per_capita("cases", "population").alias("value"))
+              .where(F.col("value").isNotNull()))
+    of_all = (values.groupBy("date").agg(F.count(F.lit(1)).alias("counties"), F.sqrt(2 * F.var_samp("value")).alias("all_gap"))
+              .where("counties >= 2"))
+    a, b = (values.select("date", F.col("fips").alias(f"fips_{s}"), F.col("value").alias(s)) for s in "ab")
+    of_links = (links.select("fips_a", "fips_b").join(a, "fips_a").join(b, ["fips_b", "date"])
+                .groupBy("date").agg(F.count(F.lit(1)).alias("links"), F.sqrt(F.avg(F.pow(F.col("a") - F.col("b"), 2))).alias("linked_gap")))
+    return of_all.join(of_links, "date", "left").select(
+        "date", "counties", F.coalesce("links", F.lit(0)).cast("bigint").alias("links"), "linked_gap", "all_gap")

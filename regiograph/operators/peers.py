@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiograph.functions.values import per_capita
-from regiograph.operators.links import MAX_SOS
+from regiograph.operators.links import MAX_SOS, both_directions
 
 
 def neighbour_links(scored: DataFrame) -> DataFrame:
@@ -123,3 +123,26 @@ def air_paths_raw(proximity: DataFrame, edges: DataFrame, fips: str) -> DataFram
     same_hop = (F.col("a1") == F.col("a2")) & (F.col("target") == F.lit(fips))
     return (paths.where(~same_hop)
             .select("a1", "a2", "target", "batch_file", "line_no", "passengers"))
+
+
+def pair_air_paths(proximity: DataFrame, averaged: DataFrame, fips: str, target: str) -> DataFrame:
+    """Every path between two counties over an averaged route, in either direction,
+    with the way from each county to its airport."""
+    measures = ("passengers", "nsmiles", "fare")
+    legs = both_directions(averaged.where("ident_a <> ident_b"), keep=measures)
+    near, far = (proximity.where(F.col("fips") == F.lit(county))
+                 .select(F.col("ident").alias(end), F.col("distance").alias(distance))
+                 for county, end, distance in ((fips, "src", "distance_1"), (target, "dst", "distance_2")))
+    return legs.join(near, "src").join(far, "dst").select(
+        F.col("src").alias("a1"), F.col("dst").alias("a2"), "distance_1", "distance_2", *measures)
+
+
+def community_air_paths(proximity: DataFrame, averaged: DataFrame, communities: DataFrame) -> DataFrame:
+    """Paths whose two end counties belong to one community, from either end; the
+    target may be the origin."""
+    near = proximity.select("fips", "ident").join(communities, "fips")
+    legs = both_directions(averaged.where("ident_a <> ident_b"))
+    start = near.select("community", "fips", F.col("ident").alias("src"))
+    ends = near.select("community", F.col("fips").alias("target"), F.col("ident").alias("dst"))
+    return start.join(legs, "src").join(ends, ["community", "dst"]).select(
+        "community", "fips", F.col("src").alias("a1"), F.col("dst").alias("a2"), "target", "passengers")

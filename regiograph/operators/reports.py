@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiograph.functions.dates import iso_date_or_null, query_time
@@ -264,10 +264,54 @@ def weekly_growth(national: DataFrame) -> DataFrame:
 
     The window runs per county over its weeks, a group bounded by the span of
     the calendar, not by the data volume."""
-    from pyspark.sql import Window
     weeks = (national.select("fips", "date", "cases")
              .withColumn("week", F.date_trunc("week", F.col("date")).cast("date"))
              .groupBy("fips", "week")
              .agg(F.max_by("cases", "date").alias("cases"), F.max("date").alias("last_date")))
     prev = F.lag("cases").over(Window.partitionBy("fips").orderBy("week"))
     return weeks.select("fips", "week", "last_date", "cases", (F.col("cases") - prev).alias("growth"))
+
+
+# ---------------------------------------------------------------- revisions, reconciled codes, gaps
+
+def report_versions(raw: DataFrame) -> DataFrame:
+    """Every valid report as a numbered version of its (date, fips), with the time
+    span in which it was the current one.  Replayed lines count once."""
+    lines = typed_reports(raw).dropDuplicates(ARRIVAL_ORDER)
+    arrivals = Window.partitionBy(*REPORT_KEY).orderBy(*ARRIVAL_ORDER)
+    return lines.select(
+        "date", "fips", F.row_number().over(arrivals).alias("version"), "county", "state", "cases", "deaths",
+        F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(arrivals).alias("valid_to"))
+
+
+def place_reports(raw: DataFrame, counties: DataFrame) -> DataFrame:
+    """Valid reports with the county they belong to (NULL columns where there is none).
+
+    A county's reports carry its code, or the code without its leading zero.  The
+    state must agree, ignoring case.  If two counties of a state fit, the one with
+    the code as written wins."""
+    own = counties.select("county_fips", "county_full", F.lower("state_name").alias("_state"))
+    short = own.where(F.col("county_fips").startswith("0")).withColumn("fips", F.expr("substring(county_fips, 2)"))
+    spellings = own.withColumn("fips", F.col("county_fips")).unionByName(short)
+    best = latest_per_key(spellings.withColumn("_exact", F.col("fips") == F.col("county_fips")), ["fips", "_state"], ["_exact"])
+    return (typed_reports(raw).withColumn("_state", F.lower("state"))
+            .join(best.drop("_exact"), ["fips", "_state"], "left").drop("_state"))
+
+
+def reconciled_reports(placed: DataFrame) -> DataFrame:
+    """The last-arrived report per date and county over both spellings of its code."""
+    rows = placed.where(F.col("county_fips").isNotNull()).select(
+        "date", "county_fips", "county_full", "cases", "deaths", *ARRIVAL_ORDER)
+    return latest_per_key(rows, ["date", "county_fips"], ARRIVAL_ORDER)
+
+
+def reporting_gaps(reconciled: DataFrame) -> DataFrame:
+    """Runs of days without a report after a county's first one, up to the last
+    date that any county reported."""
+    end = reconciled.select(F.max("date")).scalar()
+    following = F.lead("date").over(Window.partitionBy("county_fips").orderBy("date"))
+    runs = reconciled.select("county_fips", "date", following.alias("_next")).withColumn("_end", end)
+    return (runs.select("county_fips", F.date_add("date", 1).alias("gap_start"),
+                        F.coalesce(F.date_sub("_next", 1), "_end").alias("gap_end"), F.col("_next").isNull().alias("open"))
+            .where("gap_start <= gap_end")
+            .select("county_fips", "gap_start", "gap_end", (F.datediff("gap_end", "gap_start") + 1).alias("days"), "open"))

@@ -24,7 +24,7 @@ from regiograph.operators import reports as R
 from regiograph.operators import routes as RT
 from regiograph.operators.tables import KeyedTable
 from regiograph.plans.inputs import load, write_table
-from regiograph.plans.reporting import DEFAULT_FIPS, NATIONAL_CTE
+from regiograph.plans.reporting import DEFAULT_FIPS, NATIONAL_CTE, OTHER_FIPS
 from regiograph.session import RunFolder
 from regiograph.sources.files import write_csv
 
@@ -457,3 +457,54 @@ COUNTY_TRAFFIC_BOTH_SQL = "WITH " + PROXIMITY_CTE + "," + ROUTES_CTE + "," + LIN
 SELECT c.county_fips AS fips,
        (SELECT sum(passengers) FROM links l WHERE l.fips_a = c.county_fips OR l.fips_b = c.county_fips) AS passengers
 FROM counties c"""
+
+
+def county_pair_air_paths(spark: SparkSession, data_dir: str, fips: str | None = None, target: str | None = None) -> DataFrame:
+    """Every air path between two counties (default: the link with the most paths)."""
+    net = Network(spark, data_dir, "pair-air-paths")
+    if fips is None or target is None:
+        most = net.links.orderBy(F.desc("paths"), "fips_a", "fips_b").select("fips_a", "fips_b").first()
+        fips, target = most or (DEFAULT_FIPS, OTHER_FIPS)
+    return P.pair_air_paths(net.proximity, net.averaged, fips, target)
+
+
+COUNTY_PAIR_AIR_PATHS_SQL = "WITH " + PROXIMITY_CTE + "," + ROUTES_CTE + "," + LINKS_CTE + """,
+most AS (SELECT fips_a, fips_b FROM links ORDER BY paths DESC, fips_a, fips_b LIMIT 1),
+legs AS (SELECT ident_a AS a1, ident_b AS a2, passengers, nsmiles, fare FROM averaged
+         UNION ALL SELECT ident_b, ident_a, passengers, nsmiles, fare FROM averaged)
+SELECT l.a1, l.a2, p.distance AS distance_1, q.distance AS distance_2, l.passengers, l.nsmiles, l.fare
+FROM most m JOIN proximity p ON p.fips = m.fips_a JOIN legs l ON l.a1 = p.ident
+JOIN proximity q ON q.ident = l.a2 AND q.fips = m.fips_b"""
+
+
+def airport_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County links and passengers over each airport, and the links its closure would cut."""
+    net = Network(spark, data_dir, "airport-closures")
+    return L.closure_impact(net.proximity, net.averaged, net.links, net.airports)
+
+
+AIRPORT_CLOSURE_IMPACT_SQL = "WITH " + PROXIMITY_CTE + "," + ROUTES_CTE + "," + LINKS_CTE + """,
+paths AS (SELECT p.fips AS fips_a, q.fips AS fips_b, d.src, d.dst, d.passengers
+          FROM proximity p JOIN directed d ON d.src = p.ident JOIN proximity q ON q.ident = d.dst WHERE p.fips < q.fips),
+used AS (SELECT fips_a, fips_b, ident, count(*) AS n, sum(passengers) AS passengers
+         FROM (SELECT *, src AS ident FROM paths UNION ALL SELECT *, dst FROM paths) GROUP BY ALL)
+SELECT u.ident, any_value(a.iata_code) AS iata, count(*) AS links, count(*) FILTER (WHERE u.n = l.paths) AS cut_links,
+       sum(u.passengers) AS passengers
+FROM used u JOIN links l USING (fips_a, fips_b) JOIN airports a ON a.ident = u.ident GROUP BY u.ident"""
+
+
+def linked_curve_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, whether linked counties have closer case curves than all counties."""
+    net = Network(spark, data_dir, "linked-curve-gap")
+    return L.linked_curve_gap(net.links, net.national, net.counties)
+
+
+LINKED_CURVE_GAP_SQL = "WITH " + NATIONAL_CTE + "," + PROXIMITY_CTE + "," + ROUTES_CTE + "," + LINKS_CTE + """,
+v AS (SELECT n.date, n.fips, 100.0::DOUBLE * n.cases / c.population AS x
+      FROM national n JOIN counties c ON c.county_fips = n.fips WHERE n.cases IS NOT NULL AND c.population <> 0),
+pairs AS (SELECT a.date, pow(a.x - b.x, 2) AS d, l.fips_a IS NOT NULL AS linked
+          FROM v a JOIN v b ON a.date = b.date AND a.fips < b.fips
+          LEFT JOIN links l ON l.fips_a = a.fips AND l.fips_b = b.fips)
+SELECT date, (SELECT count(*) FROM v WHERE v.date = pairs.date) AS counties, count(*) FILTER (WHERE linked) AS links,
+       sqrt(avg(d) FILTER (WHERE linked)) AS linked_gap, sqrt(avg(d)) AS all_gap
+FROM pairs GROUP BY date"""

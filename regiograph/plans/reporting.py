@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from regiograph.operators import reports as R
 from regiograph.operators.tables import KeyedTable
-from regiograph.plans.inputs import load
+from regiograph.plans.inputs import load, write_table
 from regiograph.schemas import ARRIVAL_ORDER, NATIONAL_COLUMNS, REPORT_KEY
 from regiograph.session import RunFolder
 
@@ -339,3 +339,56 @@ weeks AS (SELECT fips, CAST(date_trunc('week', date) AS DATE) AS week, max(date)
           FROM national GROUP BY fips, date_trunc('week', date))
 SELECT fips, week, last_date, cases, cases - lag(cases) OVER (PARTITION BY fips ORDER BY week) AS growth
 FROM weeks"""
+
+
+# ---------------------------------------------------------------- revisions, reconciled codes, gaps
+
+def report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return every revision of each daily report with its time span."""
+    return write_table(R.report_versions(_raw(spark, data_dir)), RunFolder(spark, "report-versions").path("versions"))
+
+
+REPORT_VERSIONS_SQL = "WITH " + NATIONAL_CTE + """,
+lines AS (SELECT DISTINCT ON (batch_file, line_no) * FROM valid)
+SELECT date, fips, CAST(row_number() OVER w AS INTEGER) AS version, county, state, cases, deaths,
+       CAST(loaded_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS valid_from,
+       CAST(lead(loaded_at) OVER w AT TIME ZONE 'UTC' AS TIMESTAMP) AS valid_to
+FROM lines WINDOW w AS (PARTITION BY date, fips ORDER BY batch_file, line_no)"""
+
+
+def reconciled_county_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One series per county, with reports whose code lost its leading zero.
+
+    Valid reports that belong to no county are written beside the result."""
+    folder = RunFolder(spark, "reconciled-reports")
+    placed = R.place_reports(_raw(spark, data_dir), load(spark, data_dir, "counties"))
+    write_table(placed.where("county_fips IS NULL").drop("county_fips", "county_full"), folder.path("unplaced"))
+    return write_table(R.reconciled_reports(placed), folder.path("reconciled"))
+
+
+RECONCILED_CTE = NATIONAL_CTE + """,
+placed AS (
+  SELECT v.*, c.county_fips, c.county_full,
+         row_number() OVER (PARTITION BY v.batch_file, v.line_no ORDER BY c.county_fips = v.fips DESC) AS choice
+  FROM valid v JOIN counties c ON lower(c.state_name) = lower(v.state) AND c.county_fips IN (v.fips, '0' || v.fips)),
+reconciled AS (
+  SELECT DISTINCT ON (date, county_fips) date, county_fips, county_full, cases, deaths, batch_file, line_no
+  FROM placed WHERE choice = 1 ORDER BY date, county_fips, batch_file DESC, line_no DESC)"""
+
+RECONCILED_COUNTY_REPORTS_SQL = "WITH " + RECONCILED_CTE + "\nSELECT * FROM reconciled"
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days on which a county that had begun to report sent nothing."""
+    return R.reporting_gaps(reconciled_county_reports(spark, data_dir))
+
+
+REPORTING_GAPS_SQL = "WITH " + RECONCILED_CTE + """,
+days AS (SELECT f.county_fips, CAST(d.day AS DATE) AS day, e.last
+         FROM (SELECT county_fips, min(date) AS first FROM reconciled GROUP BY 1) f,
+              (SELECT max(date) AS last FROM reconciled) e,
+              LATERAL (SELECT unnest(generate_series(f.first, e.last, INTERVAL 1 DAY)) AS day) d),
+missing AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY county_fips ORDER BY day) AS INTEGER) AS run
+            FROM days ANTI JOIN reconciled r ON r.county_fips = days.county_fips AND r.date = days.day)
+SELECT county_fips, min(day) AS gap_start, max(day) AS gap_end, count(*) AS days, max(day) = any_value(last) AS open
+FROM missing GROUP BY county_fips, run"""
