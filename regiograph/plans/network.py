@@ -88,6 +88,11 @@ class Network:
         self.spans  # the span table is part of the post-processing output
         return write_table(L.score_links(self.links, self.distances), self.folder.path("scored_links"))
 
+    def scored_of(self, fips: str) -> DataFrame:
+        """The scored links of one county; no other curves are compared."""
+        own = self.links.where((F.col("fips_a") == F.lit(fips)) | (F.col("fips_b") == F.lit(fips)))
+        return L.score_links(own, L.curve_distances(own, self.national, self.counties))
+
     @cached_property
     def communities(self) -> DataFrame:
         edges = self.links.select(F.col("fips_a").alias("src"), F.col("fips_b").alias("dst"))
@@ -341,7 +346,8 @@ _SCORED_WITH = ("WITH " + NATIONAL_CTE + "," + PROXIMITY_CTE + "," + ROUTES_CTE
 def county_neighbours(spark: SparkSession, data_dir: str, fips: str | None = None) -> DataFrame:
     """Counties linked to one county (default: the busiest), with link values."""
     net = Network(spark, data_dir, "neighbours")
-    return P.neighbours(net.scored, net.counties, net.origin(fips))
+    fips = net.origin(fips)
+    return P.neighbours(net.scored_of(fips), net.counties, fips)
 
 
 COUNTY_NEIGHBOURS_SQL = _SCORED_WITH + """
@@ -352,7 +358,8 @@ FROM nb LEFT JOIN counties c ON c.county_fips = nb.peer WHERE nb.fips = (SELECT
 def top_peers(spark: SparkSession, data_dir: str, fips: str | None = None, k: int = 4) -> DataFrame:
     """The k closest linked peers of one county (default: the busiest)."""
     net = Network(spark, data_dir, "top-peers")
-    return P.top_peers(net.scored, net.origin(fips), k)
+    fips = net.origin(fips)
+    return P.top_peers(net.scored_of(fips), fips, k)
 
 
 TOP_PEERS_SQL = _SCORED_WITH + """
@@ -375,7 +382,8 @@ def correlated_peers(spark: SparkSession, data_dir: str, fips: str | None = None
                      max_sos: float = L.MAX_SOS) -> DataFrame:
     """Scored neighbours of one county (default: the busiest) within max_sos."""
     net = Network(spark, data_dir, "correlated-peers")
-    return P.correlated_peers(net.scored, net.counties, net.origin(fips), max_sos)
+    fips = net.origin(fips)
+    return P.correlated_peers(net.scored_of(fips), net.counties, fips, max_sos)
 
 
 CORRELATED_PEERS_SQL = _SCORED_WITH + """
@@ -387,7 +395,8 @@ def peer_curves(spark: SparkSession, data_dir: str, fips: str | None = None,
                 start: str = "2021-01-01", n: int = 250) -> DataFrame:
     """Curves of one county (default: the busiest) and its four closest peers."""
     net = Network(spark, data_dir, "peer-curves")
-    return P.peer_curves(net.scored, net.national, net.counties, net.origin(fips), start, n)
+    fips = net.origin(fips)
+    return P.peer_curves(net.scored_of(fips), net.national, net.counties, fips, start, n)
 
 
 PEER_CURVES_SQL = _SCORED_WITH + """,
