@@ -44,27 +44,15 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position",
             .drop("_pid", "_idx", "_n", "_first", "_before"))
 
 
-# Largest group a single window task may sum; beyond it the scan is split.
-MAX_WINDOW_GROUP_ROWS = 1_000_000
-
-
 def prefix_sums(df: DataFrame, value: str, order: list[Column], group: list[str],
-                name: str = "before", stage: Stager | None = None,
-                max_group_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
+                name: str = "before", stage: Stager | None = None) -> DataFrame:
     """Add ``name`` = sum of ``value`` over the rows that come before each row
     in ``order`` within its group (0 for the first).
 
-    The largest group is measured first (one aggregate).  When every group
-    has at most ``max_group_rows`` rows, a running-sum window per group does
-    the work.  Otherwise a segmented scan runs: rows are range-partitioned and
-    sorted by (group, order), so a large group spans several tasks; each task
-    sums within its own slice of a group, and a summary with one row per
-    (Spark partition, group) adds the totals of the earlier slices.  Group
-    values must not be NULL."""
-    largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_group_rows:
-        w = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(name, F.coalesce(F.sum(value).over(w), F.lit(0)))
+    Rows are range-partitioned and sorted by (group, order), so a large group
+    spans several tasks; each task sums within its own slice of a group, and a
+    summary with one row per (Spark partition, group) adds the totals of the
+    earlier slices.  Group values must not be NULL."""
     stage = stage or Stager(df.sparkSession, "prefix")
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
     pid = F.spark_partition_id()
