@@ -13,14 +13,15 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regiograph.session import Stager
 
 #: What parts the strings of a text.
-BETWEEN = r"""[\s"'`,;:=(){}<>\[\]]+"""
-CANDIDATE = r"^(?=[^0-9]*[0-9])[A-Za-z0-9+/_.~-]{16,}$"
+MARKS = r"""\s"'`,;:=(){}<>\[\]"""
+BETWEEN = f"[{MARKS}]+"
+CANDIDATE = rf"(?<![^{MARKS}])(?=[^0-9{MARKS}]*+[0-9])[A-Za-z0-9+/_.~-]{{16,}}+(?![^{MARKS}])"
 #: Occurrences that make a string of letters a dictionary word.
 LEAST_COUNT = 20
 #: Labelled findings that the forest is fitted on, at most.
@@ -38,23 +39,35 @@ FEATURES = ["length", "digits", "upper", "hex", "different", "switches", "syllab
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str | None = None) -> DataFrame:
-    """All strings that may be secrets: ``key``, ``doc`` (hash of the text), ``at``
-    (number of the string in the text), ``value``, ``start`` (first place of the
-    value, from 0), the two strings before and the one after, and the path."""
+    """Every occurrence of a string that may be a secret: ``key``, ``doc`` (hash of
+    the text), ``at`` (number of the candidate in the text), ``value``, ``start``
+    (its place in characters, from 0), the two strings before and the one after,
+    and the path."""
     def found(x: Column) -> Column:
-        words = x["words"]
-        places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: (F.length(F.get(words, i)) >= 16) & F.get(words, i).rlike(CANDIDATE))
-        return F.transform(places, lambda i: F.struct(
-            i.alias("at"), F.get(words, i).alias("value"), (F.position(F.get(words, i), x["text"]) - 1).alias("start"),
-            F.get(words, i - 2).alias("second_before"), F.get(words, i - 1).alias("before"), F.get(words, i + 1).alias("after")))
+        gaps, hits = x["gaps"], x["hits"]
 
-    # The text is bound as the variable of a function, so it is split once.
+        def near(*parts: Column) -> Column:
+            return F.split(F.concat(*[F.coalesce(p, F.lit("")) for p in parts]), BETWEEN)
+
+        def one(hit: Column, i: Column) -> Column:
+            # Neighbours may be candidates themselves.
+            before = near(F.get(hits, i - 2), F.get(gaps, i - 1), F.get(hits, i - 1), F.get(gaps, i))
+            after = near(F.get(gaps, i + 1), F.get(hits, i + 1))
+            return F.struct(i.alias("at"), hit.alias("value"), F.length(F.get(gaps, i)).alias("gap"),
+                            F.slice(F.concat(F.array(F.lit(None), F.lit(None)), before), -3, 2).alias("before"), F.get(after, F.lit(1)).alias("after"))
+
+        return F.transform(hits, one)
+
+    # The text is bound as the variable of a function, so it is searched once.
     body = F.col(text)
-    once = F.array(F.struct(F.split(body, BETWEEN).alias("words"), body.alias("text")))
+    once = F.array(F.struct(F.split(body, CANDIDATE).alias("gaps"), F.regexp_extract_all(body, F.lit(CANDIDATE), 0).alias("hits")))
     rows = docs.filter(body.isNotNull()).select(
         F.col(key).alias("key"), F.xxhash64(body).alias("doc"), (F.col(path).cast("string") if path else F.lit("")).alias("path"),
-        F.explode(F.get(F.transform(once, found), F.lit(0))).alias("c"))
-    return rows.select("key", "doc", "path", "c.*").distinct()
+        F.explode(F.get(F.transform(once, found), F.lit(0))).alias("c")).select("key", "doc", "path", "c.*").distinct()
+    so_far = Window.partitionBy("key", "doc", "path").orderBy("at")
+    end = F.sum(F.col("gap") + F.length("value")).over(so_far)
+    return rows.select("key", "doc", "path", "at", "value", (end - F.length("value")).cast("int").alias("start"),
+                       F.get("before", F.lit(0)).alias("second_before"), F.get("before", F.lit(1)).alias("before"), "after")
 
 
 def corpus_words(docs: DataFrame, text: str = "text", least_count: int = LEAST_COUNT) -> DataFrame:
@@ -130,8 +143,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, key: str =
 
     ``labelled`` holds reviewed findings: the columns of ``candidates`` and
     ``label``.  Without it the forest learns from the candidates that tell their
-    nature themselves.  A value that a text repeats is returned once, at its first
-    place.  Missing and empty texts have no candidates.  Rows that repeat a key
+    nature themselves.  A value that a text repeats is returned at each of its
+    places.  Missing and empty texts have no candidates.  Rows that repeat a key
     and a text share their result."""
     stage = Stager(docs.sparkSession, "secrets")
     found = stage(candidates(docs, key, text, path), "candidates")

@@ -53,5 +53,20 @@ def test_odd_rows(spark):
     df = spark.createDataFrame([(*r, "v") for r in rows], "doc_id long, text string, value string")
     got = secrets.find_secrets(df).withColumn("n", F.size("secrets")).collect()
     assert sorted((str(r.doc_id), r.n_candidates, r.n) for r in got) == [
-        ("1", 0, 0), ("2", 0, 0), ("3", 0, 0), ("5", 1, 1), ("5", 1, 1), ("6", 1, 1), ("None", 1, 1)]
+        ("1", 0, 0), ("2", 0, 0), ("3", 0, 0), ("5", 1, 1), ("5", 1, 1), ("6", 2, 2), ("None", 1, 1)]
     assert secrets.find_secrets(df.limit(0)).count() == 0
+
+
+def test_every_occurrence_has_its_own_span(spark):
+    """A value that stands twice, first within a longer string, is found at both of its own places."""
+    value = "a1b2c3d4e5f6a7b8c9"  # made up for the test
+    text = f"é😀 /files/{value}/x,y password={value}\n\"and\" secret: '{value}'"
+    df = spark.createDataFrame([(1, text), (2, f"{value} {value}")], "doc_id long, text string")
+    got = {}
+    for r in secrets.candidates(df).orderBy("key", "at").collect():
+        assert (text if r.key == 1 else f"{value} {value}")[r.start:r.start + len(r.value)] == r.value
+        got.setdefault(r.key, []).append((r.value, r.second_before, r.before, r.after))
+    assert got == {1: [(f"/files/{value}/x", None, "é😀", "y"), (value, "y", "password", "and"), (value, "and", "secret", "")],
+                   2: [(value, None, None, value), (value, None, value, None)]}
+    spans = {r.doc_id: [text[s.start:s.end] for s in r.secrets] for r in secrets.find_secrets(df).collect()}
+    assert spans[1].count(value) == 2
