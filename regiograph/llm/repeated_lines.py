@@ -1,19 +1,18 @@
 """Lines that repeat across documents, exactly or within a few edits.
 
-Equal lines are found by their hash.  Near-equal ones are found by an edit join
-on segments: with at most k edits between two lines, one of k + 1 segments of the
-shorter line stands unchanged in the longer one, near its old place.  Each line
-is indexed under its segments and under the substrings that may be a segment of
-a line up to k characters shorter.  Lines that meet in the index are compared
-with a band of 2k + 1 diagonals, whose cells are the bits of one number.
+Equal lines are found by their hash.  Near-equal ones may differ by one edit for
+every ten characters, up to a limit: a changed word, date or number.  They are
+found by an edit join on segments.  With at most k edits between two lines, one of
+k + 1 segments stands unchanged in both, moved by no more edits than there are
+segments before it, or behind it for segments counted from the end.  Lines are
+indexed under these segments.  Lines that meet in the index and have similar
+numbers of some letters are compared.
 
 Everything is made of DataFrame functions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,76 +20,54 @@ from regiograph.llm.batches import free_name
 from regiograph.llm.likely import likely_in, mark_likely
 from regiograph.session import Stager
 
-#: Characters by which near-equal lines may differ (changed, added or left out).
-EDITS = 1
+#: Characters by which near-equal lines may differ at most (changed, added or left out).
+EDITS = 5
+#: Characters of the shorter line for each such edit.
+CHARS_PER_EDIT = 10
 #: Shorter lines repeat by chance and are left alone.
 LEAST_CHARS = 20
+#: Letters that are counted to tell lines apart; an edit changes two counts by one at most.
+LETTERS = "etaoinsr"
+
+
+def allowed_edits(chars: Column, edits: int = EDITS) -> Column:
+    """By how many characters a line of so many characters and a longer one may differ."""
+    return F.least(F.lit(edits), F.greatest(F.lit(1), F.floor(chars / CHARS_PER_EDIT))).cast("int")
+
+
+def index_entries(line: Column, length: Column, edits: int = EDITS) -> Column:
+    """Hashes of which two near-equal lines share at least one.
+
+    Segments are as long as the shorter line allows, with its length rounded down
+    to three binary digits.  A line has entries for its own length and for those
+    of shorter partners, where these differ.  Segment i can be moved by i
+    characters.  So its part that is shorter by i is taken at each of i + 1
+    places, and two of these agree."""
+    plans = F.array(*[F.array(*[
+        F.struct(F.lit(i).alias("part"), F.lit(2 * i > k).alias("from_end"), F.lit(min(i, k - i)).alias("slack"), F.lit(shift).alias("shift"))
+        for i in range(k + 1) for shift in range(min(i, k - i) + 1)]) for k in range(1, edits + 1)])
 
+    def level(less: Column) -> Column:
+        other = F.greatest(length - less, F.lit(1)).cast("int")
+        step = F.pow(F.lit(2), F.greatest(F.length(F.bin(other)) - 3, F.lit(0))).cast("int")
+        return F.struct(allowed_edits(other, edits).alias("edits"), (other - other % step).alias("chars"))
 
-def index_entries(line: Column, length: Column, edits: int = EDITS, beside: bool = False) -> Column:
-    """Hashes of the line's segments and of what may be segments of shorter lines.
-
-    Segments are numbered from 0 and cut evenly, the last ones longer by one.
-    A substring can only match segment i if at most i edits lie before it and at
-    most ``edits - i`` behind it, which bounds its shift on both sides.
-
-    With ``beside``, each hash also covers a part of what lies outside the
-    segment.  That works for one edit: of the rest of the line, its first or its
-    last half is unchanged too."""
-    parts, entries = edits + 1, []
-    for shorter in range(parts):
-        other = length - shorter
-        size, longer = F.floor(other / parts).cast("int"), (other % parts).cast("int")
-        for i in range(parts):
-            begin = size * i + F.greatest(F.lit(0), longer - (parts - i))
-            taken = size + F.when(longer >= parts - i, 1).otherwise(0)
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                entry = F.xxhash64(F.lit(i), other, line.substr(begin + 1 + shift, taken))
-                if not (beside and edits == 1):
-                    entries.append(entry)
-                    continue
-                half = ((other - taken) / 2).cast("int")
-                first, end = (taken, length) if i == 0 else (F.lit(0), begin + shift)
-                entries.append(F.struct(entry.alias("entry"), F.array(
-                    F.xxhash64(F.lit("first"), entry, line.substr(first + 1, half)),
-                    F.xxhash64(F.lit("last"), entry, line.substr(end - half + 1, half))).alias("finer")))
-    return F.array(*entries)
-
-
-def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
-    """Whether two texts differ by at most ``edits`` characters.
-
-    Bit i of a state stands for the beginning of ``a`` that is ``i - edits``
-    characters longer than the part of ``b`` read so far; it is set in state d
-    when the two can be matched with d edits or fewer."""
-    width = 2 * edits + 1
-    ones = (1 << width) - 1
-
-    def either(*bits: Column) -> Column:
-        return reduce(Column.bitwiseOR, bits)
-
-    def step(state: Column, match: Column) -> Column:
-        new = [state["s0"].bitwiseAND(match)]
-        for d in range(1, edits + 1):
-            before = state[f"s{d - 1}"]
-            new.append(either(state[f"s{d}"].bitwiseAND(match), before, F.shiftright(before, 1), F.shiftleft(new[-1], 1)).bitwiseAND(F.lit(ones)))
-        return F.struct(*[s.cast("long").alias(f"s{d}") for d, s in enumerate(new)])
-
-    def compare(pair: Column) -> Column:
-        def matches(c: Column, i: Column) -> Column:
-            hits = [F.when(F.get(pair["a"], i + F.lit(bit - edits)) == c, F.lit(1 << bit)).otherwise(F.lit(0)) for bit in range(width)]
-            return either(*hits).cast("long")
-
-        start = F.struct(*[F.lit((1 << edits) * ((2 << d) - 1)).cast("long").alias(f"s{d}") for d in range(edits + 1)])
-        last = F.aggregate(F.transform(pair["b"], matches), start, step, lambda s: s[f"s{edits}"])
-        # Another shift for each place that the end can have, since shifts take whole numbers only.
-        ends = F.size(pair["a"]) - F.size(pair["b"]) + edits
-        return reduce(lambda out, bit: F.when(ends == bit, F.shiftright(last, bit)).otherwise(out), range(width), F.lit(0).cast("long"))
-
-    # The pair is bound as the variable of a function, so each text is cut into characters once.
-    pair = F.array(F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b")))
-    apart = F.abs(F.length(a) - F.length(b)) > edits
-    return F.when(apart, False).when(a == b, True).otherwise(F.get(F.transform(pair, compare), F.lit(0)).bitwiseAND(F.lit(1)) == 1)
+    def entries(at: Column) -> Column:
+        size = F.floor(at["chars"] / (at["edits"] + 1)).cast("int")
+
+        def entry(p: Column) -> Column:
+            begin = F.when(p["from_end"], length - size * (p["slack"] + 1)).otherwise(size * p["slack"]) + p["shift"]
+            return F.xxhash64(at["edits"], at["chars"], p["part"], line.substr((begin + 1).cast("int"), size - p["slack"]))
+
+        return F.transform(F.get(plans, at["edits"] - 1), entry)
+
+    levels = F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(edits)), level))
+    return F.flatten(F.transform(levels, entries))
+
+
+def within_edits(a: Column, b: Column, edits: Column | int = EDITS) -> Column:
+    """Whether two texts differ by at most ``edits`` characters."""
+    return F.call_function("levenshtein", a, b, edits if isinstance(edits, Column) else F.lit(edits)) >= 0
 
 
 def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
@@ -101,29 +78,15 @@ def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
 
 
 def near_lines(lines: DataFrame, edits: int, stage: Stager) -> DataFrame:
-    """Hashes of lines for which another, with a smaller hash, is within ``edits`` edits.
+    """Hashes of lines for which another, with a smaller hash, is near-equal.
 
     Lines under the same entry are compared with the smallest of them first.
     Only those that stay are compared with the others, so a line with thousands
     of variants costs a number of comparisons in proportion."""
-    entry = F.posexplode(index_entries(F.col("line"), F.col("chars"), edits)).alias("place", "entry")
-    entries = lines.select("hash", "chars", "line", entry)
-
-    def meeting(entries: DataFrame) -> DataFrame:
-        """Entries of different lines, each with the smallest."""
-        return entries.groupBy("entry").agg(F.min("hash").alias("hub"), F.max("hash").alias("last")).filter("hub < last").drop("last")
-
-    shared = stage(meeting(entries), "shared")
-    # Written before the finer entries are made, so that only these few rows get any.
-    members = stage(likely_in(entries, F.col("entry"), shared.select("entry")), "likely").join(shared.select("entry"), "entry")
-    if edits == 1:
-        beside = F.get(index_entries(F.col("line"), F.col("chars"), edits, True), F.col("place"))
-        members = members.select("hash", "chars", "entry", beside["finer"].alias("finer"))
-    members = members.drop("line", "place").distinct().join(shared, "entry")
-    if edits == 1:
-        # Most lines that share a segment differ elsewhere; they part here.
-        members = stage(members.select("hash", "chars", F.explode("finer").alias("entry")), "finer")
-        members = members.join(meeting(members), "entry").distinct()
+    counts = F.array(*[(F.col("chars") - F.length(F.replace("line", F.lit(c)))).cast("short") for c in LETTERS])
+    entries = lines.select("hash", "chars", counts.alias("letters"), F.explode(index_entries(F.col("line"), F.col("chars"), edits)).alias("entry"))
+    shared = stage(entries.groupBy("entry").agg(F.min("hash").alias("hub"), F.max("hash").alias("last")).filter("hub < last").drop("last"), "shared")
+    members = likely_in(entries, F.col("entry"), shared.select("entry")).distinct().join(shared, "entry")
     members = stage(members, "members")
     wanted = members.select("hash").distinct()
     texts = stage(likely_in(lines.select("hash", "line"), F.col("hash"), wanted).join(wanted, "hash").dropDuplicates(["hash"]), "texts")
@@ -132,14 +95,22 @@ def near_lines(lines: DataFrame, edits: int, stage: Stager) -> DataFrame:
         """The larger hash of each pair of near lines; ``pairs`` has a < b."""
         a, b = (texts.select(F.col("hash").alias(c), F.col("line").alias(f"{c}_line")) for c in "ab")
         found = stage(pairs.distinct(), f"{name}-pairs").join(a, "a").join(b, "b")
-        return stage(found.filter(within_edits(F.col("a_line"), F.col("b_line"), edits)).select(F.col("b").alias("hash")).distinct(), name)
+        allowed = allowed_edits(F.least(F.length("a_line"), F.length("b_line")), edits)
+        return stage(found.filter(within_edits(F.col("a_line"), F.col("b_line"), allowed)).select(F.col("b").alias("hash")).distinct(), name)
+
+    def alike(chars: str, letters: str) -> Column:
+        """False for pairs whose lengths or letters alone tell them apart."""
+        allowed = allowed_edits(F.least("chars", chars), edits)
+        apart = sum((F.abs(F.get("letters", F.lit(i)) - F.get(letters, F.lit(i))) for i in range(len(LETTERS))), F.lit(0))
+        return (F.abs(F.col("chars") - F.col(chars)) <= allowed) & (apart <= 2 * allowed)
 
-    sizes = members.filter("hash = hub").select("hub", F.col("chars").alias("hub_chars")).distinct()
-    stars = members.filter("hash <> hub").join(sizes, "hub").filter(F.abs(F.col("chars") - F.col("hub_chars")) <= edits)
+    hubs = members.filter("hash = hub").select("entry", F.col("chars").alias("hub_chars"), F.col("letters").alias("hub_letters"))
+    stars = members.filter("hash <> hub").join(hubs, "entry").filter(alike("hub_chars", "hub_letters"))
     first = near(stars.select(F.col("hub").alias("a"), F.col("hash").alias("b")), "near-smallest")
-    left = members.join(first, "hash", "left_anti").filter("hash <> hub").select("entry", F.col("hash").alias("b"), F.col("chars").alias("b_chars"))
-    others = members.filter("hash <> hub").select("entry", F.col("hash").alias("a"), "chars")
-    rest = left.join(others, "entry").filter((F.col("a") < F.col("b")) & (F.abs(F.col("chars") - F.col("b_chars")) <= edits))
+    left = members.join(first, "hash", "left_anti").filter("hash <> hub").select(
+        "entry", F.col("hash").alias("b"), F.col("chars").alias("b_chars"), F.col("letters").alias("b_letters"))
+    others = members.filter("hash <> hub").select("entry", F.col("hash").alias("a"), "chars", "letters")
+    rest = left.join(others, "entry").filter((F.col("a") < F.col("b")) & alike("b_chars", "b_letters"))
     return first.unionByName(near(rest.select("a", "b"), "near-others"))
 
 
@@ -161,7 +132,8 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     Lines are compared without blanks at their ends; those under ``least_chars``
     characters never count.  Of equal lines the first stays, by key, then by
-    place.  Of near-equal lines that with the smallest hash stays, and all of the
+    place.  Near-equal lines differ by one edit for every ten characters of the
+    shorter one, and by ``edits`` at most.  Of near-equal lines that with the smallest hash stays, and all of the
     others go, each with its copies.  A missing text has no lines.  Rows that
     repeat a key and a text share their result."""
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("doc", F.xxhash64("text"))

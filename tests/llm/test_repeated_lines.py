@@ -25,7 +25,7 @@ def changed(r, text, edits):
     return text
 
 
-def test_bits_match_the_whole_table(spark):
+def test_within_edits_matches_the_whole_table(spark):
     r = random.Random(2)
     pairs = []
     for _ in range(600):
@@ -49,7 +49,7 @@ def expected(spark, docs, edits):
     lines = sorted({(k, no, x.strip(" ")) for k, t in docs if t is not None for no, x in enumerate(t.split("\n"))}, key=str)
     texts = sorted({x for _, _, x in lines if len(x) >= rl.LEAST_CHARS})
     hashes = {r.x: r.h for r in spark.createDataFrame([(x,) for x in texts] or [("",)], "x string").select("x", F.xxhash64("x").alias("h")).collect()}
-    near = {b for b in texts for a in texts if hashes[a] < hashes[b] and abs(len(a) - len(b)) <= edits and distance(a, b) <= edits}
+    near = {b for b in texts for a in texts if hashes[a] < hashes[b] and abs(len(a) - len(b)) <= (k := min(edits, min(len(a), len(b)) // 10)) and distance(a, b) <= k}
     first, out = {}, {}
     for k, no, x in sorted(lines):
         if x in hashes and (x in near or first.setdefault(x, (k, no)) != (k, no)):
@@ -60,7 +60,7 @@ def expected(spark, docs, edits):
 def test_removed_lines_match_all_pairs(spark):
     docs = made_up(1, 60) + [(900, None), (901, ""), (902, "\n\n"), (903, "long " * 20_000), (904, "longer " * 20_000 + "\nx")]
     df = spark.createDataFrame([(*d, 0, "h") for d in docs], "doc_id long, text string, no int, hash string")
-    for edits in (1, 2):
+    for edits in (1, 2, rl.EDITS):
         want = expected(spark, docs, edits)
         got = {r.doc_id: r.removed for r in rl.find_repeated_lines(df, edits=edits).collect()}
         assert got == {k: want.get(k, []) for k, _ in docs}
@@ -70,7 +70,7 @@ def test_texts_lose_those_lines_only(spark):
     docs = made_up(7, 40) + [(900, None), (901, ""), (902, "short\n\nlines")]
     docs += [docs[3], docs[3]]  # a row three times
     df = spark.createDataFrame([(k, "c", t) for k, t in docs], "doc_id long, gone_key string, text string")
-    want = expected(spark, docs, 1)
+    want = expected(spark, docs, rl.EDITS)
     left = []
     for k, t in docs:
         if k in want:
@@ -82,3 +82,14 @@ def test_texts_lose_those_lines_only(spark):
     assert got.columns == df.columns
     assert sorted(map(tuple, got.collect()), key=str) == sorted(left, key=str)
     assert rl.drop_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_a_changed_word_or_number_is_near(spark):
+    """Pairs of lines with one word, date or number changed lose one line each."""
+    pairs = [("Opening hours of the town library in winter: ten to four", "Opening hours of the town library in summer: ten to four"),
+             ("Last updated on 2024-03-17 by the editors of this page", "Last updated on 2024-11-28 by the editors of this page"),
+             ("Page 12 of the report", "Page 47 of the report")]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(x for p in pairs for x in p)], "doc_id long, text string")
+    gone = {r.doc_id // 2: r.removed for r in rl.find_repeated_lines(df).filter(F.size("removed") > 0).collect()}
+    assert gone == {0: [0], 1: [0], 2: [0]}
+    assert rl.drop_repeated_lines(df).count() == 3
