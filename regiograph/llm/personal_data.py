@@ -3,11 +3,11 @@
 Strict rules find e-mail addresses, IP addresses, card and phone numbers.  These
 are the seeds.  Every find and every other number or address-like string leads
 to lexical patterns: its shape alone, with the word before or after it, and with
-the kind of that word.  Patterns and strings make a graph.  Spark scores the
+the kind of that word, and these words alone, whatever the shape.  Patterns and strings make a graph.  Spark scores the
 patterns by the strings known so far, scores the unknown strings by their
 patterns, adds the sure ones to the known and starts again until nothing new is
 found.  So a phone number that the rules miss, because the next number runs into
-it, is found by the company it keeps.
+it, or because it has no country code, is found by the company it keeps.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 #: Strings between the seeds that may be personal data too.
 OTHER = re.compile(r"(?<![^\s@<>\"'])[^\s@<>\"']+@[^\s@<>\"']*[^\s@<>\"',.;:!?)]|\+?(?:[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}"
-                   r"|\+?[0-9]+(?:[.-][0-9]+)*")
+                   r"|\+?[0-9]+(?:[ .-][0-9]+)*")
+PART = re.compile(r"[^ ]+")
 CONTEXT = 40  # characters beside a string in which its neighbour is looked for
 
 SPANS = "array<struct<start:bigint,end:bigint,kind:string>>"
@@ -90,12 +91,14 @@ def _others(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int
     found, at = [], 0
     for start, end, _ in [*taken, (len(text), len(text), "")]:
         for m in OTHER.finditer(text, at, start) if start > at else ():
-            s = m.group()
-            digits = len(_digits(s))
-            if "@" in s:
+            if "@" in m.group():
                 found.append((*m.span(), ["email"]))
-            elif 7 <= digits <= 19:
-                found.append((*m.span(), [k for k, fits in (("card", _is_card(s)), ("phone", 9 <= digits <= 15)) if fits]))
+                continue
+            # Short groups of digits make one number, longer ones are numbers that stand side by side.
+            whole = "(" in m.group() or 9 <= len(_digits(m.group())) <= 15 and all(len(_digits(p)) <= 8 for p in m.group().split(" "))
+            for n in [m] if whole else PART.finditer(text, *m.span()):
+                digits = len(_digits(n.group()))
+                found.append((*n.span(), [k for k, fits in (("card", _is_card(n.group())), ("phone", 9 <= digits <= 15)) if fits]))
         at = max(at, end)
     return found
 
@@ -121,8 +124,9 @@ def mentions_of(text: str | None) -> list[dict]:
         shape = re.sub(r"[^\W\d_]+", "a", value) if "@" in value else value
         shape = re.sub(r"[0-9]+", "9", shape) if "@" in value else re.sub(r"[0-9]", "9", shape)
         (left, left_kind), (right, right_kind) = _neighbour(text[max(0, start - CONTEXT):start], True), _neighbour(text[end:end + CONTEXT], False)
+        beside = [f"{left} *"] * (left_kind == "word") + [f"* {right}"] * (right_kind == "word")
         out.append({"start": start, "end": end, "kind": kind, "may_be": may_be, "value": value.lower() if "@" in value else _digits(value),
-                    "patterns": [f"{left} {shape}", f"{shape} {right}", f"<{left_kind}> {shape}", f"{shape} <{right_kind}>", shape]})
+                    "patterns": [f"{left} {shape}", f"{shape} {right}", f"<{left_kind}> {shape}", f"{shape} <{right_kind}>", shape, *beside]})
     return out
 
 
@@ -134,17 +138,17 @@ def _in_order(a: Column, b: Column) -> Column:
 
 
 def learn(mentions: DataFrame, stage: Stager, least_seeds: int = LEAST_SEEDS, sure: float = SURE) -> DataFrame:
-    """Unknown strings that their patterns give away: ``value`` and ``kind``.
+    """Values known from the rules or given away by their patterns: ``value`` and ``kind``.
 
     A pattern's confidence in a kind is the share of different strings it met
     that are known to be of that kind, among those known or unable to be of it.
     A string's score is the chance that not all of its patterns err."""
     edges = stage(mentions.select("value", "kind", "may_be", F.explode("patterns").alias("pattern")).distinct(), "edges")
     unknown = edges.filter("kind is null").select("pattern", "value", F.explode("may_be").alias("may")).distinct()
-    known = edges.sparkSession.createDataFrame([], "value string, known string")
-    count = 0
+    seeds = stage(edges.filter("kind is not null").groupBy("value").agg(F.min("kind").alias("known")), "seeds")
+    known, count = seeds, seeds.count()
     while True:
-        seen = edges.join(known, "value", "left").withColumn("known", F.coalesce("kind", "known"))
+        seen = edges.join(known, "value", "left").withColumn("known", F.coalesce("kind", F.when(F.array_contains("may_be", F.col("known")), F.col("known"))))
         each = F.explode(F.array(*[
             F.struct(F.lit(k).alias("may"), (F.col("known") == k).alias("yes"),
                      ((F.col("known") != k) | (F.col("known").isNull() & ~F.array_contains("may_be", k))).alias("no")) for k in KINDS]))
@@ -152,7 +156,8 @@ def learn(mentions: DataFrame, stage: Stager, least_seeds: int = LEAST_SEEDS, su
         trusted = stage(votes.filter(F.col("yes") >= least_seeds).select("pattern", "may", (F.col("yes") / (F.col("yes") + F.col("no") + 1)).alias("trust")), "patterns")
         doubt = F.sum(F.log(1 - F.col("trust")))
         scores = unknown.join(trusted, ["pattern", "may"]).groupBy("value", "may").agg((1 - F.exp(doubt)).alias("score")).filter(F.col("score") >= sure)
-        known = stage(scores.groupBy("value").agg(F.max_by("may", F.struct("score", "may")).alias("known")), "known")
+        learned = scores.groupBy("value").agg(F.max_by("may", F.struct("score", "may")).alias("known"))
+        known = stage(learned.join(seeds, "value", "left_anti").unionByName(seeds), "known")
         if (now := known.count()) <= count:
             return known.select("value", F.col("known").alias("kind"))
         count = now
@@ -169,7 +174,8 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
                             lambda: lambda texts: [mentions_of(t) for t in texts])
     rows = stage(rows.select("key", "mentions").withColumn(row, F.monotonically_increasing_id()), "mentions")
     mentions = rows.select(row, F.explode("mentions").alias("m")).select(row, "m.*")
-    found = (mentions.filter("kind is null").select(row, "start", "end", "value").join(learn(mentions, stage), "value")
+    others = mentions.filter("kind is null and size(may_be) > 0").select(row, "start", "end", "value", "may_be")
+    found = (others.join(learn(mentions, stage), "value").filter(F.array_contains("may_be", F.col("kind")))
              .groupBy(row).agg(F.collect_list(F.struct("start", "end", "kind")).alias("learned")))
     base = F.transform(F.filter("mentions", lambda m: m["kind"].isNotNull()),
                        lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), m["kind"].alias("kind")))

@@ -56,3 +56,14 @@ def test_context_finds_numbers_that_run_together(spark):
     assert got[900] == [("+1 (555) 010-9999", "phone"), ("4111111111111111", "card")]
     assert not got[901] and not got[902] and not got[903]
     assert find_personal_data(df.limit(0)).count() == 0
+
+
+def test_context_finds_numbers_in_a_new_form(spark):
+    """National numbers are known by the words beside them, and a known number in any form."""
+    texts = [f"call +1 (555) 010-{1000 + i} now" for i in range(60)]  # numbers made up for the test
+    cases = {"please call (017) 555-7713 today": ["(017) 555-7713"], "please call 030 1234 5678 today": ["030 1234 5678"],
+             "or 1-555-010-1004 instead": ["1-555-010-1004"], "part 030 1234 5679 is sold out": [], "call 12 people": []}
+    df = spark.createDataFrame(list(enumerate([*cases, *texts])), "doc_id long, text string")
+    got = {r.doc_id: [(s.start, s.end, s.kind) for s in r.spans] for r in find_personal_data(df).collect()}
+    for i, (text, want) in enumerate(cases.items()):
+        assert [(text[a:b], kind) for a, b, kind in got[i]] == [(w, "phone") for w in want]
