@@ -1,6 +1,7 @@
 """Secrets in texts: strings that look like credentials, sorted out by a random forest.
 
-Every long string with a digit is a candidate.  Most are numbers, checksums or
+Every long string with a digit is a candidate, and so is every value that a name
+like "password" announces, whatever its length and characters.  Most are numbers, checksums or
 identifiers.  A forest learns from labelled findings to tell them apart, by length,
 by the way kinds of characters follow each other, by the share made of dictionary
 words, by the path of the file and by the words next to the string.
@@ -22,13 +23,21 @@ from regiograph.session import Stager
 MARKS = r"""\s"'`,;:=(){}<>\[\]"""
 BETWEEN = f"[{MARKS}]+"
 CANDIDATE = rf"(?<![^{MARKS}])(?=[^0-9{MARKS}]*+[0-9])[A-Za-z0-9+/_.~-]{{16,}}+(?![^{MARKS}])"
+# Not "author" or "authority".
+NAMES = r"(?i:token|secret|passw|passphrase|pwd|api.?key|access.?key|private.?key|auth(?!or(?!i[sz]))|credential)"
+#: A name up to its value: name = value, "name": "value" or --name value.
+LEAD = (rf"""(?<![\w.-])(?:[\w.-]*?{NAMES}[\w.-]*+["'`]?[ \t]*(?:=>|:=|==?|:)[ \t]*|--?[\w-]*?{NAMES}[\w-]*+[ \t]+)"""
+        r"""(?:(?i:bearer|basic)[ \t]+)?["'`]?""")
+#: All between quotes, or else up to a blank, a quote or the next name, without closing marks.
+VALUE = (r"""(?:(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|(?<=`)[^`\n]+(?=`)"""
+         r"""|(?:(?![&,;][\w.-]+=|[,;.:)\]}]++(?![^\s"'`<>]))[^\s"'`<>])++)""")
+FOUND = f"{LEAD}{VALUE}|{CANDIDATE}"
 #: Occurrences that make a string of letters a dictionary word.
 LEAST_COUNT = 20
 #: Labelled findings that the forest is fitted on, at most.
 TRAIN_ROWS = 20_000
 TREES, DEPTH = 20, 6
 
-NAMES = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|credential)"
 #: Formats that only keys of well-known services have.
 KEYS = r"^(AKIA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36}|xox[abp]-[0-9A-Za-z-]{20,}|sk_live_[0-9A-Za-z]{24,}|AIza[0-9A-Za-z_-]{35})$"
 HARMLESS = r"^([0-9.+/_~-]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(.)\3+)$"
@@ -50,17 +59,18 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: s
             return F.split(F.concat(*[F.coalesce(p, F.lit("")) for p in parts]), BETWEEN)
 
         def one(hit: Column, i: Column) -> Column:
+            lead = F.regexp_extract(hit, f"^{LEAD}", 0)
             # Neighbours may be candidates themselves.
-            before = near(F.get(hits, i - 2), F.get(gaps, i - 1), F.get(hits, i - 1), F.get(gaps, i))
+            before = near(F.get(hits, i - 2), F.get(gaps, i - 1), F.get(hits, i - 1), F.get(gaps, i), lead)
             after = near(F.get(gaps, i + 1), F.get(hits, i + 1))
-            return F.struct(i.alias("at"), hit.alias("value"), F.length(F.get(gaps, i)).alias("gap"),
+            return F.struct(i.alias("at"), hit.substr(F.length(lead) + 1, F.length(hit)).alias("value"), (F.length(F.get(gaps, i)) + F.length(lead)).alias("gap"),
                             F.slice(F.concat(F.array(F.lit(None), F.lit(None)), before), -3, 2).alias("before"), F.get(after, F.lit(1)).alias("after"))
 
         return F.transform(hits, one)
 
     # The text is bound as the variable of a function, so it is searched once.
     body = F.col(text)
-    once = F.array(F.struct(F.split(body, CANDIDATE).alias("gaps"), F.regexp_extract_all(body, F.lit(CANDIDATE), 0).alias("hits")))
+    once = F.array(F.struct(F.split(body, FOUND).alias("gaps"), F.regexp_extract_all(body, F.lit(FOUND), 0).alias("hits")))
     rows = docs.filter(body.isNotNull()).select(
         F.col(key).alias("key"), F.xxhash64(body).alias("doc"), (F.col(path).cast("string") if path else F.lit("")).alias("path"),
         F.explode(F.get(F.transform(once, found), F.lit(0))).alias("c")).select("key", "doc", "path", "c.*").distinct()

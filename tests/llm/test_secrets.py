@@ -70,3 +70,15 @@ def test_every_occurrence_has_its_own_span(spark):
                    2: [(value, None, None, value), (value, None, value, None)]}
     spans = {r.doc_id: [text[s.start:s.end] for s in r.secrets] for r in secrets.find_secrets(df).collect()}
     assert spans[1].count(value) == 2
+
+
+def test_named_values_of_any_form(spark):
+    """A name makes a value a candidate, however short it is and whatever it holds."""
+    # All credentials are made up for the test.
+    cases = {"password=Tr0ub4dor&3": "Tr0ub4dor&3", "my pwd: hunter2024, then": "hunter2024", '{"passphrase": "correct horse, battery (staple)"}': "correct horse, battery (staple)",
+             "run --password s3cr!t now": "s3cr!t", "https://a.b/?token=ab12&user=joe": "ab12", "the_second_long_api_key_2=xyz": "xyz", "secret=" + "a1&" * 20_000 + "z).": "a1&" * 20_000 + "z",
+             "Author: Jo Smith": None, "the token was lost": None}
+    df = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {r.doc_id: [(s.start, s.end) for s in r.secrets] for r in secrets.find_secrets(df).collect()}
+    for i, (text, value) in enumerate(cases.items()):
+        assert [text[a:b] for a, b in got[i]] == ([value] if value else []), text
