@@ -99,7 +99,7 @@ def whiten(rows: DataFrame, key: str, vector: str, components: int = COMPONENTS)
     def centred(c: Column) -> Column:
         return F.transform(_centred(c, count, sums), lambda d: d.cast("double") / count)
 
-    fitted = _blocks(distinct.select("at", centred(F.col("x"))), total, width)
+    fitted = _blocks(distinct.select("at", centred(F.col("x"))), total, width).cache()  # read by both products
     covariance = _scatter(fitted) / count
     variances, axes = np.linalg.eigh((covariance + covariance.T) / 2)
     variances, axes = variances[::-1], axes[:, ::-1]
