@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from regiograph.functions.dates import earlier, later
 from regiograph.functions.values import per_capita
+from regiograph.operators.curves import best_lag, compare_curves, county_curves, gap
 
 MAX_SOS = 0.2
 
@@ -79,32 +80,27 @@ def aligned_reports(links: DataFrame, national: DataFrame) -> DataFrame:
 def curve_distances(links: DataFrame, national: DataFrame, counties: DataFrame) -> DataFrame:
     """Root-mean-square gap of the per-capita case curves of each linked pair.
 
-    Per-capita values are computed once per (county, date) before pairing.
     dates counts shared dates with both cases present; sos is NULL when there
     are none or a population is NULL or zero.  Links whose counties never
     report on the same date are absent."""
-    pops = counties.select(F.col("county_fips").alias("fips"), "population")
-    series = (national.select("fips", "date", "cases")
-              .join(pops, "fips", "left")
-              .select("fips", "date", "cases",
-                      (F.col("population").isNull() | (F.col("population") == 0)).alias("no_pop"),
-                      per_capita("cases", "population").alias("pct")))
-    a = series.select(F.col("fips").alias("fips_a"), "date", F.col("cases").alias("ca"),
-                      F.col("no_pop").alias("na"), F.col("pct").alias("pa"))
-    b = series.select(F.col("fips").alias("fips_b"), "date", F.col("cases").alias("cb"),
-                      F.col("no_pop").alias("nb"), F.col("pct").alias("pb"))
-    both = F.col("ca").isNotNull() & F.col("cb").isNotNull()
-    diff = F.when(both, F.col("pa") - F.col("pb"))
-    aligned = (links.select("fips_a", "fips_b")
-               .join(a, "fips_a", "inner")
-               .join(b, ["fips_b", "date"], "inner"))
-    per_link = (aligned.groupBy("fips_a", "fips_b")
-                .agg(F.count(F.when(both, F.lit(1))).alias("dates"),
-                     F.avg(diff * diff).alias("_ms"),
-                     F.max(F.col("na") | F.col("nb")).alias("_nopop")))
-    return per_link.select(
-        "fips_a", "fips_b", "dates",
-        F.when((F.col("dates") > 0) & ~F.col("_nopop"), F.sqrt("_ms")).alias("sos"))
+    pops = counties.select(F.col("county_fips").alias("fips"), F.when(F.col("population") != 0, F.col("population")).alias("population"))
+    # Without a population the dates still count, but their gap does not.
+    curves = (county_curves(national).join(pops, "fips", "left")
+              .select("fips", "days", F.transform("cases", lambda c: F.lit(100.0) * c / F.coalesce("population", F.lit(1))).alias("cases")))
+    known = pops.where(F.col("population").isNotNull()).select("fips")
+    known_a, known_b = (known.select(F.col("fips").alias(f"fips_{s}"), F.lit(True).alias(f"known_{s}")) for s in "ab")
+    return (compare_curves(links, curves, gap, "dates BIGINT, sos DOUBLE")
+            .join(known_a, "fips_a", "left").join(known_b, "fips_b", "left")
+            .select("fips_a", "fips_b", "dates", F.when(F.col("known_a") & F.col("known_b"), F.col("sos")).alias("sos")))
+
+
+def surge_lags(links: DataFrame, national: DataFrame, max_lag: int = 14, min_days: int = 30) -> DataFrame:
+    """Per link, by how many days the new cases of one county follow the other's.
+
+    ``lag`` has the highest correlation of fips_a's new cases with those of fips_b so
+    many days later, among whole lags up to ``max_lag`` either way; a positive one
+    means that fips_b follows.  Links without a defined correlation are absent."""
+    return compare_curves(links, county_curves(national), lambda a, b: best_lag(a, b, max_lag, min_days), "lag INT, days BIGINT, correlation DOUBLE")
 
 
 def score_links(links: DataFrame, distances: DataFrame, max_sos: float = MAX_SOS) -> DataFrame:

@@ -313,6 +313,25 @@ CURVE_DISTANCES_SQL = ("WITH " + NATIONAL_CTE + "," + PROXIMITY_CTE + "," + ROUT
                        + LINKS_CTE + "," + SCORES_CTE + "\nSELECT fips_a, fips_b, dates, sos FROM dist")
 
 
+def surge_lags(spark: SparkSession, data_dir: str, max_lag: int = 14, min_days: int = 30) -> DataFrame:
+    """How well the case surges of linked counties correlate, and which follows by how many days."""
+    net = Network(spark, data_dir, "surge-lags")
+    return L.surge_lags(net.links, net.national, max_lag, min_days)
+
+
+SURGE_LAGS_SQL = ("WITH " + NATIONAL_CTE + "," + PROXIMITY_CTE + "," + ROUTES_CTE + "," + LINKS_CTE + """,
+fresh AS (SELECT d.fips, d.date, d.cases - e.cases AS fresh FROM national d JOIN national e ON e.fips = d.fips AND e.date = d.date - 1
+          WHERE d.cases IS NOT NULL AND e.cases IS NOT NULL),
+lags AS (SELECT l.fips_a, l.fips_b, CAST(b.date - a.date AS INTEGER) AS lag, count(*) AS days, corr(a.fresh, b.fresh) AS correlation
+         FROM links l JOIN fresh a ON a.fips = l.fips_a
+         JOIN fresh b ON b.fips = l.fips_b AND b.date BETWEEN a.date - 14 AND a.date + 14
+         GROUP BY 1, 2, 3
+         HAVING count(*) >= 30 AND min(a.fresh) < max(a.fresh) AND min(b.fresh) < max(b.fresh)),
+near AS (SELECT *, max(correlation) OVER (PARTITION BY fips_a, fips_b) AS best FROM lags)
+SELECT DISTINCT ON (fips_a, fips_b) fips_a, fips_b, lag, days, correlation FROM near
+WHERE correlation >= best - 1e-9 ORDER BY fips_a, fips_b, abs(lag), lag""")
+
+
 def link_span_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intersection of the two counties' reporting periods per link."""
     net = Network(spark, data_dir, "span-overlaps")
