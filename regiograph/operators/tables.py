@@ -39,6 +39,13 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path + "/_SUCCESS")
 
 
+def finished_numbers(spark: SparkSession, path: str) -> list[int]:
+    """Rising numbers of the sub-folders of ``path`` to which Spark completed a write."""
+    fs, marks = _folder(spark, path + "/*/_SUCCESS")
+    names = [f.getPath().getParent().getName() for f in fs.globStatus(marks) or []]
+    return sorted(int(n) for n in names if n.isdigit())
+
+
 class KeyedTable:
     """Upsert-by-key table stored as Parquet under ``path``.
 
