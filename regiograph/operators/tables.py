@@ -40,9 +40,10 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 
 
 def finished_numbers(spark: SparkSession, path: str) -> list[int]:
-    """Rising numbers of the sub-folders of ``path`` to which Spark completed a write."""
+    """Rising numbers of the sub-folders of ``path``, ``7`` or ``name=7``, to which Spark
+    completed a write."""
     fs, marks = _folder(spark, path + "/*/_SUCCESS")
-    names = [f.getPath().getParent().getName() for f in fs.globStatus(marks) or []]
+    names = [f.getPath().getParent().getName().rpartition("=")[2] for f in fs.globStatus(marks) or []]
     return sorted(int(n) for n in names if n.isdigit())
 
 

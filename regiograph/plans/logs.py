@@ -19,12 +19,12 @@ DEFAULT_CONSUMED_UNTIL = "2025-06-30 00:00:00Z"
 DEFAULT_MANIFEST_AS_OF = "2025-07-01 00:00:00Z"
 
 
-def publish_reports(spark: SparkSession, data_dir: str, job: str = "report-log") -> T.RecordLog:
-    """Publish the valid rows of daily_reports to a fresh single-partition log."""
+def publish_reports(spark: SparkSession, data_dir: str, job: str = "report-log", log_path: str | None = None) -> T.RecordLog:
+    """Publish the valid rows of daily_reports to the single-partition log at
+    ``log_path``, or to a fresh one.  Files that are in the log already add nothing."""
     raw = load(spark, data_dir, "daily_reports")
-    log = T.RecordLog(spark, RunFolder(spark, job).path("report_log"), REPORT_KEY, partitions=1)
-    valid = raw.where(R.reject_reason().isNull())
-    log.publish(valid, ARRIVAL_ORDER, F.col("loaded_at"), publish_id=0)
+    log = T.RecordLog(spark, log_path or RunFolder(spark, job).path("report_log"), REPORT_KEY, partitions=1)
+    log.publish_files(raw.where(R.reject_reason().isNull()), ARRIVAL_ORDER, F.col("loaded_at"))
     return log
 
 
@@ -46,6 +46,14 @@ SELECT CAST(0 AS INTEGER) AS _partition,
 FROM valid"""
 
 
+def report_log_consumer(spark: SparkSession, data_dir: str, from_offset: int = 0) -> DataFrame:
+    """Every record of the report log from an offset on, read once by an independent consumer."""
+    log = publish_reports(spark, data_dir, "log-consumer")
+    consumer = T.LogConsumer(log, RunFolder(spark, "log-consumer").path("consumer"), {"cases": "bigint", "deaths": "bigint"}, from_offset)
+    consumer.run()
+    return consumer.read().select("_offset", "_timestamp", "date", "county", "state", "fips", "cases", "deaths", "read_at")
+
+
 def topic_progress(spark: SparkSession, data_dir: str,
                    consumed_until: str = DEFAULT_CONSUMED_UNTIL) -> DataFrame:
     """End offset and lag of a consumer that has read up to a time."""

@@ -26,6 +26,8 @@ from regiograph.streaming.topics import RecordLog
 
 #: Column with the whole line where a value does not fit its type.
 UNREADABLE = "_unreadable"
+#: Column with the name of the dropped file.
+SOURCE_FILE = "_source_file"
 
 # CSV dialect of dropped report files: white space and microseconds are kept.
 REPORT_CSV_OPTIONS = {
@@ -54,10 +56,8 @@ def report_file_stream(spark: SparkSession, source_dir: str, max_files_per_trigg
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    stream = reader.csv(source_dir)
-    if name_pattern:
-        stream = stream.where(F.col("_metadata.file_name").rlike("^(?:" + name_pattern + ")$"))
-    return stream
+    stream = reader.csv(source_dir).withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
+    return stream.where(F.col(SOURCE_FILE).rlike("^(?:" + name_pattern + ")$")) if name_pattern else stream
 
 
 def write_report_files(df: DataFrame, path: str, files: int | None = None) -> None:
@@ -66,14 +66,14 @@ def write_report_files(df: DataFrame, path: str, files: int | None = None) -> No
     out.write.mode("append").options(**REPORT_CSV_OPTIONS).csv(path)
 
 
-def _readable(batch: DataFrame, quarantine_path: str | None, batch_id: int) -> DataFrame:
+def _readable(batch: DataFrame, quarantine_path: str, batch_id: int) -> DataFrame:
     """The rows that fit their types.  Into the quarantine go the others, as whole
-    lines under ``lines``, and those that break a rule, under ``rows``."""
-    good = batch.where(F.col(UNREADABLE).isNull()).drop(UNREADABLE)
-    if quarantine_path is not None:
-        (batch.where(F.col(UNREADABLE).isNotNull()).select(F.col(UNREADABLE).alias("line"))
-         .write.mode("overwrite").parquet(f"{quarantine_path}/lines/_batch={batch_id}"))
-        R.report_rejects(good).write.mode("overwrite").parquet(f"{quarantine_path}/rows/_batch={batch_id}")
+    lines with their file under ``lines``, and those that break a rule, under ``rows``."""
+    (batch.where(F.col(UNREADABLE).isNotNull())
+     .select(F.col(SOURCE_FILE).alias("file"), F.col(UNREADABLE).alias("line"), F.lit("a value does not fit its type").alias("reason"))
+     .write.mode("overwrite").parquet(f"{quarantine_path}/lines/_batch={batch_id}"))
+    good = batch.where(F.col(UNREADABLE).isNull()).drop(UNREADABLE, SOURCE_FILE)
+    R.report_rejects(good).write.mode("overwrite").parquet(f"{quarantine_path}/rows/_batch={batch_id}")
     return good
 
 
@@ -124,19 +124,23 @@ def national_stream(spark: SparkSession, source_dir: str, table_path: str, quara
     return table
 
 
-def regional_stream(spark: SparkSession, source_dir: str, log_path: str, checkpoint: str,
+def regional_stream(spark: SparkSession, source_dir: str, log_path: str, quarantine_path: str, checkpoint: str,
                     state: str = R.DEFAULT_STATE, max_files_per_trigger: int | None = None, **files) -> RecordLog:
     """Append the valid rows of one state (exact match) to a regional log:
     date as text, counts widened to BIGINT, no state column."""
     log = RecordLog(spark, log_path, REPORT_KEY)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = (_readable(batch, None, batch_id).where(R.reject_reason().isNull() & (F.col("state") == F.lit(state)))
-                .select("date", "fips", "county",
-                        F.col("cases").cast("bigint").alias("cases"),
-                        F.col("deaths").cast("bigint").alias("deaths"),
-                        "batch_file", "line_no", "loaded_at"))
-        log.publish(rows, ARRIVAL_ORDER, F.col("loaded_at"), batch_id)
+        batch.persist()
+        try:
+            rows = (_readable(batch, quarantine_path, batch_id).where(R.reject_reason().isNull() & (F.col("state") == F.lit(state)))
+                    .select("date", "fips", "county",
+                            F.col("cases").cast("bigint").alias("cases"),
+                            F.col("deaths").cast("bigint").alias("deaths"),
+                            "batch_file", "line_no", "loaded_at"))
+            log.publish(rows, ARRIVAL_ORDER, F.col("loaded_at"), batch_id)
+        finally:
+            batch.unpersist()
 
     _run(report_file_stream(spark, source_dir, max_files_per_trigger, **files), checkpoint, each)
     return log

@@ -2,10 +2,13 @@
 
 Each record keeps its payload columns plus ``_partition`` (hash of the record
 key modulo the partition count), ``_offset`` (contiguous from 0 within its
-partition, in arrival order) and ``_timestamp``.  Records are published a
-file at a time: files already in the log are skipped, so publishing the same
-files again after a restart adds nothing.  Each publish writes its own
-folder, so a repeated micro-batch overwrites its own output.
+partition, in arrival order) and ``_timestamp``.  Each publish has a number and writes its own
+folder: one that broke off is done again under its number, and a finished one is not
+repeated.  ``publish_files`` also remembers from which files records came, so the same
+files add nothing when they are published again.
+
+``LogConsumer`` reads a log into a table of its own, each record once, however often
+it stops.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiograph.operators.ordering import number_rows
-from regiograph.operators.tables import _exists, is_finished
+from regiograph.operators.tables import _exists, finished_numbers, is_finished
 
 
 class RecordLog:
@@ -41,12 +44,6 @@ class RecordLog:
         """Records at or after an offset (every partition), as a batch read."""
         return self.read().where(F.col("_offset") >= F.lit(from_offset))
 
-    def stream(self, from_offset: int = 0) -> DataFrame:
-        """The log as a stream: each new publish folder arrives as new files."""
-        schema = self.read().schema
-        return (self.spark.readStream.schema(schema).parquet(self.data_path)
-                .where(F.col("_offset") >= F.lit(from_offset)))
-
     def partition_of(self) -> Column:
         if self.partitions == 1:
             return F.lit(0)
@@ -56,12 +53,16 @@ class RecordLog:
     def manifest_path(self) -> str:
         return self.path + "/manifest"
 
+    @property
+    def ends_path(self) -> str:
+        return self.manifest_path + "/ends"
+
     def end_offsets(self, before_publish: int | None = None) -> DataFrame:
         """(_partition, _end): one past the highest offset per partition, from
         the publish manifest (one small row per publish and partition)."""
-        if not _exists(self.spark, self.manifest_path + "/ends"):
+        if not _exists(self.spark, self.ends_path):
             return self.spark.createDataFrame([], "_partition INT, _end BIGINT")
-        ends = self.spark.read.schema("_partition int, _end bigint, _publish int").parquet(self.manifest_path + "/ends")
+        ends = self.spark.read.schema("_partition int, _end bigint, _publish int").parquet(self.ends_path)
         if before_publish is not None:
             ends = ends.where(F.col("_publish") < F.lit(before_publish))
         return ends.groupBy("_partition").agg(F.max("_end").alias("_end"))
@@ -72,7 +73,7 @@ class RecordLog:
 
         Offsets continue from the publishes with smaller ids.  A small manifest
         per publish records its end offsets, so a publish never scans the log."""
-        folder, ends_path = f"{self.data_path}/_publish={publish_id}", f"{self.manifest_path}/ends/_publish={publish_id}"
+        folder = f"{self.data_path}/_publish={publish_id}"
         if not is_finished(self.spark, folder):
             ends = self.end_offsets(before_publish=publish_id)
             numbered = number_rows(
@@ -81,10 +82,35 @@ class RecordLog:
             out = (numbered.join(F.broadcast(ends), "_partition", "left")  # one row per log partition
                    .withColumn("_offset", (F.coalesce("_end", F.lit(0)) + F.col("_pos")).cast("bigint")))
             out.select("_partition", "_offset", "_timestamp", *records.columns).write.mode("overwrite").parquet(folder)
+        self._enter(publish_id)
+
+    def _enter(self, publish_id: int) -> None:
+        """Name a publish whose records are written in the manifest."""
+        ends_path = f"{self.ends_path}/_publish={publish_id}"
         if not is_finished(self.spark, ends_path):
-            written = self.spark.read.schema("_partition int, _offset bigint").parquet(folder)
+            written = self.spark.read.schema("_partition int, _offset bigint").parquet(f"{self.data_path}/_publish={publish_id}")
             written.groupBy("_partition").agg((F.max("_offset") + 1).alias("_end")).write.mode("overwrite").parquet(ends_path)
 
+    def publish_files(self, records: DataFrame, order: list[str], timestamp: Column) -> None:
+        """Append the records of files that were not published yet, told apart by path
+        and time of change.  ``records`` comes straight from a file reader."""
+        for number in set(finished_numbers(self.spark, self.data_path)) - set(finished_numbers(self.spark, self.ends_path)):
+            self._enter(number)  # it stopped just before that
+        finished = finished_numbers(self.spark, self.ends_path)
+        sources = f"{self.manifest_path}/sources"
+        files = records.select(F.col("_metadata.file_path").alias("_source"), F.col("_metadata.file_modification_time").alias("_changed"))
+        new = files.distinct()
+        if finished:
+            known = self.spark.read.parquet(*[f"{sources}/{n}" for n in finished])
+            new = new.join(known, ["_source", "_changed"], "left_anti")
+        if new.isEmpty():
+            return
+        number = max(finished, default=-1) + 1
+        new.write.mode("overwrite").parquet(f"{sources}/{number}")  # counts once the publish is finished
+        taken = self.spark.read.parquet(f"{sources}/{number}").select("_source")
+        rows = records.withColumn("_source", F.col("_metadata.file_path")).join(taken, "_source", "left_semi").drop("_source")
+        self.publish(rows, order, timestamp, number)
+
 
 def topic_progress(log: DataFrame, consumed_until) -> DataFrame:
     """Per partition: end offset, the consumer's position and its lag, for a
@@ -108,12 +134,38 @@ def topic_tail(log: DataFrame, key: list[str], value: list[str]) -> DataFrame:
                     F.to_json(F.struct(*value)).alias("value_json")))
 
 
-def typed_stream(log: RecordLog, casts: dict[str, str], view: str | None = None,
-                 from_offset: int = 0) -> DataFrame:
-    """A typed stream over a log: listed columns cast (counts widened to
-    BIGINT, for instance), optionally registered as a temporary view for SQL."""
-    stream = log.stream(from_offset).withColumns(
-        {name: F.col(name).cast(kind) for name, kind in casts.items()})
-    if view:
-        stream.createOrReplaceTempView(view)
-    return stream
+class LogConsumer:
+    """A reader of a log with progress and a table of its own under ``path``.
+
+    It follows the manifest, which names a publish once all of its records are there.
+    The stream's checkpoint holds the progress; the records of a publish go to a folder
+    named by it, which is written once.  ``casts`` gives columns another type."""
+
+    def __init__(self, log: RecordLog, path: str, casts: dict[str, str] | None = None, from_offset: int = 0):
+        self.log, self.path, self.casts, self.from_offset = log, path, casts or {}, from_offset
+
+    def _take(self, publish: int) -> None:
+        folder = f"{self.path}/records/{publish}"
+        if not is_finished(self.log.spark, folder):  # else a manifest entry came twice
+            typed = {name: F.col(name).cast(kind) for name, kind in self.casts.items()}
+            records = self.log.subscribe(self.from_offset).where(F.col("_publish") == publish).drop("_publish")
+            records.withColumns({**typed, "read_at": F.current_timestamp()}).write.mode("overwrite").parquet(folder)
+
+    def run(self) -> None:
+        """Read all that was published since the last run, then stop."""
+        if not _exists(self.log.spark, self.log.ends_path):
+            return
+
+        def each(batch: DataFrame, _: int) -> None:
+            for r in batch.select("_publish").distinct().orderBy("_publish").toLocalIterator():
+                self._take(r["_publish"])
+
+        (self.log.spark.readStream.schema("_partition INT, _end BIGINT, _publish INT").parquet(self.log.ends_path)
+         .writeStream.option("checkpointLocation", f"{self.path}/progress").foreachBatch(each).trigger(availableNow=True).start().awaitTermination())
+
+    def read(self) -> DataFrame:
+        """The consumed records; ``read_at`` is when this consumer read each of them."""
+        folders = [f"{self.path}/records/{n}" for n in finished_numbers(self.log.spark, f"{self.path}/records")]
+        if not folders:
+            raise FileNotFoundError(f"nothing was consumed to {self.path} yet")
+        return self.log.spark.read.parquet(*folders)
