@@ -5,21 +5,18 @@ stored row keeps its arrival-order columns, so merging a batch is "latest
 across old and new rows", which makes replays, repeated micro-batches and
 batches in any order harmless.
 
-An upsert reads only the partitions that the batch touches and writes them to a
-new folder.  A small state file then names the folder of every partition.  Readers
-follow the newest finished state, so a job that stops half-way leaves the table as
-it was.
+An upsert reads only the partitions that the batch touches and writes them as a new
+numbered version.  Readers take the newest finished version of every partition, so a
+job that stops half-way leaves the table as it was.  Older versions stay until the
+table's owner removes them.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from regiograph.operators.reports import latest_per_key
 
@@ -52,7 +49,8 @@ class KeyedTable:
 
     ``order`` lists the arrival-order columns (the greatest wins); with no
     order, a batch row replaces the stored row of its key.  ``partitions``
-    maps partition column names to expressions over key columns.
+    maps partition column names to expressions over key columns.  One job writes
+    at a time; any number may read.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str],
@@ -63,85 +61,66 @@ class KeyedTable:
         self.order = list(order or [])
         self.partitions = dict(partitions or {})
 
-    def _state(self) -> tuple[int, dict | None]:
-        """Number and content of the newest finished state."""
-        fs, hpath = _folder(self.spark, self.path + "/state")
-        names = sorted((f.getPath().getName() for f in fs.listStatus(hpath)), reverse=True) if fs.exists(hpath) else []
-        for name in names:
-            if is_finished(self.spark, f"{self.path}/state/{name}"):
-                return int(name), json.loads(self.spark.read.text(f"{self.path}/state/{name}").first()[0])
-        return -1, None
+    def _newest(self) -> list[str]:
+        """The newest finished folder of every partition; of a table without
+        partitions, or without rows, that of the newest version."""
+        finished = finished_numbers(self.spark, self.path)
+        fs, pattern = _folder(self.spark, self.path + "/version=*" + "".join(f"/{name}=*" for name in self.partitions))
+        newest = {}
+        for found in fs.globStatus(pattern) or []:
+            version, _, partition = found.getPath().toString().rpartition("/version=")[2].partition("/")
+            if int(version) in finished and int(version) >= newest.get(partition, (0, ""))[0]:
+                newest[partition] = int(version), found.getPath().toString()
+        return [folder for _, folder in newest.values()] or [f"{self.path}/version={n}" for n in finished[-1:]]
 
     def exists(self) -> bool:
-        return self._state()[1] is not None
+        return bool(finished_numbers(self.spark, self.path))
 
     def stored(self) -> DataFrame:
         """All rows with their partition columns."""
-        state = self._state()[1]
-        if state is None:
+        if not (folders := self._newest()):
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._read(state)
-
-    def _read(self, state: dict, only: list[dict] | None = None) -> DataFrame:
-        schema = T.StructType.fromJson(state["schema"])
-        parts = []
-        for folder, values in state["folders"].items():
-            wanted = values if only is None else [v for v in values if v in only]
-            if wanted:
-                rows = self.spark.read.schema(schema).parquet(folder)
-                whole = len(wanted) == state["written"][folder]
-                parts.append(rows if whole else rows.where(self._among(wanted)))
-        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
-
-    @staticmethod
-    def _among(values: list[dict]) -> Column:
-        """Rows of any of these partitions."""
-        each = [reduce(Column.__and__, [F.col(k).eqNullSafe(F.lit(x)) for k, x in v.items()], F.lit(True)) for v in values]
-        return reduce(Column.__or__, each)
+        # Columns that later batches brought are in their own partitions only.
+        return self.spark.read.options(basePath=self.path, mergeSchema=True).parquet(*folders).drop("version")
 
     def read(self) -> DataFrame:
-        return self.stored().drop(*self.partitions.keys())
+        return self.stored().drop(*self.partitions)
 
-    def _write(self, rows: DataFrame, touched: list[dict], number: int, state: dict | None) -> None:
-        """Write the rows of the touched partitions, then the state that shows them."""
+    def _write(self, rows: DataFrame) -> None:
+        fs, pattern = _folder(self.spark, self.path + "/version=*")
+        taken = [int(f.getPath().getName().partition("=")[2]) for f in fs.globStatus(pattern) or []]  # finished or not
         names = list(self.partitions)
-        rows = rows.withColumns(self.partitions) if names else rows
-        fields = [f for f in rows.schema.fields if f.name not in names] + [f for f in rows.schema.fields if f.name in names]
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        folders = {f: [v for v in values if v not in touched] for f, values in (state or {"folders": {}})["folders"].items()}
-        written = dict((state or {"written": {}})["written"])
-        if touched:
-            # One shuffle by partition column; large partitions are split by their size.
-            (rows.hint("rebalance", *names).write.partitionBy(*names) if names else rows.write).parquet(folder)
-            folders[folder], written[folder] = touched, len(touched)
-        new = {"schema": T.StructType(fields).jsonValue(), "folders": {f: v for f, v in folders.items() if v}, "written": written}
-        line = self.spark.createDataFrame([(json.dumps(new),)], "state string").coalesce(1)
-        line.write.mode("overwrite").text(f"{self.path}/state/{number + 1:012d}")
-
-    def _touched(self, rows: DataFrame) -> list[dict]:
-        # Bounded by the partition scheme (months, for instance), not by the rows.
-        return [r.asDict() for r in rows.select(*[c.alias(k) for k, c in self.partitions.items()]).distinct().collect()] if self.partitions else [{}]
+        # One shuffle by partition column; large partitions are split by their size.
+        out = rows.withColumns(self.partitions).hint("rebalance", *names).write.partitionBy(*names) if names else rows.write
+        out.parquet(f"{self.path}/version={max(taken, default=-1) + 1}")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table; they may be read from it."""
-        number, _ = self._state()
-        self._write(rows, self._touched(rows), number, None)
+        """Make these rows the whole of a table without partitions; they may be read from it."""
+        if self.partitions:
+            raise ValueError("a table with partitions is changed by upserts only")
+        self._write(rows)
 
     def upsert(self, batch: DataFrame) -> None:
         """Merge a batch: per key keep the latest row across stored and new rows.
 
         An empty batch creates an empty table, or changes nothing."""
-        number, state = self._state()
+        exists, names = self.exists(), list(self.partitions)
+        if batch.isEmpty():
+            if not exists:
+                batch.limit(0).write.parquet(f"{self.path}/version=0")
+            return
         order = self.order or ["_rank"]
         new = batch if self.order else batch.withColumn("_rank", F.lit(1))
-        touched = self._touched(batch)
-        if state is not None:
-            if not touched:
-                return
-            old = self._read(state, touched).drop(*self.partitions)
+        if exists:
+            old = self.stored()
+            if names and set(names) <= set(old.columns):
+                # Bounded by the partition scheme (months, for instance), not by the rows.
+                touched = batch.select(*[c.alias(k) for k, c in self.partitions.items()]).distinct().collect()
+                old = old.where(reduce(Column.__or__, [reduce(Column.__and__, [F.col(k).eqNullSafe(F.lit(r[k])) for k in names]) for r in touched]))
+            old = old.drop(*names)
             new = (old if self.order else old.withColumn("_rank", F.lit(0))).unionByName(new, allowMissingColumns=True)
         merged = latest_per_key(new, self.keys, order)
-        self._write(merged if self.order else merged.drop("_rank"), touched, number, state)
+        self._write(merged if self.order else merged.drop("_rank"))
 
 
 class SchemaChangeError(ValueError):

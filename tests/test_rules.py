@@ -451,12 +451,13 @@ def test_keyed_table_survives_empty_batches_and_stops(spark, scratch_dir):
     table.upsert(typed.limit(0))
     assert table.read().count() == 0 and "fips" in table.read().columns
     table.upsert(typed)
-    number, state = table._state()
-    os.makedirs(f"{scratch_dir}/t/state/{number + 1:012d}")  # a write that stopped before its end
-    typed.limit(1).write.parquet(scratch_dir + "/t/data/unfinished")
+    typed.limit(1).withColumn("month", F.lit(3)).write.partitionBy("month").parquet(scratch_dir + "/t/version=2")
+    os.remove(scratch_dir + "/t/version=2/_SUCCESS")  # a write that stopped before its end
     assert table.read().count() == 2
     table.upsert(typed.where("month(date) = 4").withColumn("cases", F.lit(9).cast("bigint")).withColumn("batch_file", F.lit("b.csv")))
     assert sorted((r.date.month, r.cases) for r in table.read().collect()) == [(3, 1), (4, 9)]
+    table.upsert(typed.limit(0))
+    assert table.read().count() == 2 and sorted(os.listdir(scratch_dir + "/t")) == [f"version={n}" for n in range(4)]
 
 
 def test_two_merges_keep_both_changes(spark, scratch_dir):
