@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiograph.functions.geo import EARTH_DIAMETER_M, haversine_m, unit_vector, whole_km
@@ -28,17 +28,19 @@ def coded_airports(airports: DataFrame, country: str = "US") -> DataFrame:
                           & (F.trim(F.col("iata_code")) != ""))
 
 
-def _placed_counties(counties: DataFrame) -> DataFrame:
-    return (counties.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-            .select(F.col("county_fips").alias("fips"), F.col("lat").alias("c_lat"),
-                    F.col("lng").alias("c_lng")))
+def _located(rows: DataFrame, at: str, keys: dict[str, str]) -> DataFrame:
+    """The rows that have a location: their keys, renamed, and the location as struct ``at``."""
+    place = F.struct("lat", "lng")
+    return (rows.dropna(subset=["lat", "lng"]).select(*[F.col(old).alias(new) for new, old in keys.items()], place.alias(at)))
 
 
-def _placed_airports(airports: DataFrame) -> DataFrame:
-    return (coded_airports(airports)
-            .where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-            .select("ident", F.col("iata_code").alias("iata"), F.col("lat").alias("a_lat"),
-                    F.col("lng").alias("a_lng")))
+def _sides(counties: DataFrame, airports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (_located(counties, "here", {"fips": "county_fips"}),
+            _located(coded_airports(airports), "there", {"ident": "ident", "iata": "iata_code"}))
+
+
+def _distance() -> Column:
+    return haversine_m("here.lat", "here.lng", "there.lat", "there.lng")
 
 
 def distance_matrix(counties: DataFrame, airports: DataFrame) -> DataFrame:
@@ -46,9 +48,8 @@ def distance_matrix(counties: DataFrame, airports: DataFrame) -> DataFrame:
 
     This is the all-pairs result by definition (its size is the product of the
     sides); it is also the brute-force check of the radius join."""
-    pairs = _placed_counties(counties).crossJoin(_placed_airports(airports))
-    return pairs.select("fips", "ident", "iata",
-                        haversine_m("c_lat", "c_lng", "a_lat", "a_lng").alias("distance"))
+    origins, targets = _sides(counties, airports)
+    return origins.crossJoin(targets).select("fips", "ident", "iata", _distance().alias("distance"))
 
 
 def _cube_side(radius_m: float) -> float:
@@ -57,30 +58,20 @@ def _cube_side(radius_m: float) -> float:
     return 2.0 * math.sin(min(theta, math.pi) / 2.0) * 1.001
 
 
-def _with_cube(df: DataFrame, lat: str, lng: str, side: float) -> DataFrame:
-    x, y, z = unit_vector(lat, lng)
-    return df.withColumns({
-        "_cx": F.floor(x / side), "_cy": F.floor(y / side), "_cz": F.floor(z / side)})
+def _cubes(at: str, side: float, reach: int) -> Column:
+    """The cube of a location and all within ``reach`` cubes of it, as an array."""
+    x, y, z = (F.floor(c / side) for c in unit_vector(f"{at}.lat", f"{at}.lng"))
+    steps = range(-reach, reach + 1)
+    return F.array(*[F.struct((x + i).alias("x"), (y + j).alias("y"), (z + k).alias("z")) for i in steps for j in steps for k in steps])
 
 
 def radius_join(counties: DataFrame, airports: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
     """Pairs of placed counties and coded airports strictly closer than the radius."""
     side = _cube_side(radius_m)
-    c = _with_cube(_placed_counties(counties), "c_lat", "c_lng", side)
-    a = _with_cube(_placed_airports(airports), "a_lat", "a_lng", side)
-    steps = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    a27 = (a.withColumn("_dx", F.explode(steps))
-           .withColumn("_dy", F.explode(steps))
-           .withColumn("_dz", F.explode(steps))
-           .select("ident", "iata", "a_lat", "a_lng",
-                   (F.col("_cx") + F.col("_dx")).alias("_cx"),
-                   (F.col("_cy") + F.col("_dy")).alias("_cy"),
-                   (F.col("_cz") + F.col("_dz")).alias("_cz")))
-    joined = c.join(a27, ["_cx", "_cy", "_cz"], "inner")
-    return (joined
-            .withColumn("distance", haversine_m("c_lat", "c_lng", "a_lat", "a_lng"))
-            .where(F.col("distance") < F.lit(radius_m))
-            .select("fips", "ident", "iata", "distance"))
+    origins, targets = _sides(counties, airports)
+    near = (origins.withColumn("cube", F.explode(_cubes("here", side, 0)))
+            .join(targets.withColumn("cube", F.explode(_cubes("there", side, 1))), "cube"))
+    return near.select("fips", "ident", "iata", _distance().alias("distance")).where(F.col("distance") < radius_m)
 
 
 def airport_catchments(counties: DataFrame, airports: DataFrame,
@@ -91,7 +82,7 @@ def airport_catchments(counties: DataFrame, airports: DataFrame,
                    .groupBy("ident")
                    .agg(F.count("*").alias("counties"),
                         F.coalesce(F.sum("population"), F.lit(0)).cast("bigint").alias("population")))
-    return (_placed_airports(airports).select("ident", "iata")
+    return (_located(coded_airports(airports), "there", {"ident": "ident", "iata": "iata_code"}).select("ident", "iata")
             .join(per_airport, "ident", "left")
             .select("ident", "iata",
                     F.coalesce("counties", F.lit(0)).cast("bigint").alias("counties"),

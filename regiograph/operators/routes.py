@@ -62,8 +62,7 @@ def unmatched_codes(routes: DataFrame, airports: DataFrame) -> DataFrame:
     ends = (records.select("batch_file", "line_no", "passengers",
                            F.explode(F.array_distinct(F.array("airport_1", "airport_2"))).alias("code"))
             .where(F.col("code").isNotNull()))
-    # Exact text equality with any airport's code, blank codes included.
-    known = airports.select(F.col("iata_code").alias("code")).where(F.col("code").isNotNull()).distinct()
+    known = _codes(airports).select(F.col("iata_code").alias("code")).distinct()
     return (ends.join(known, "code", "left_anti")
             .groupBy("code")
             .agg(F.count(F.lit(1)).alias("records"),

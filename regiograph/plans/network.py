@@ -267,7 +267,7 @@ ends AS (SELECT DISTINCT batch_file, line_no, passengers, code FROM (
            SELECT batch_file, line_no, passengers, airport_1 AS code FROM rec
            UNION ALL SELECT batch_file, line_no, passengers, airport_2 FROM rec) t WHERE code IS NOT NULL)
 SELECT code, count(*) AS records, coalesce(sum(CAST(passengers AS DOUBLE)), 0) AS passengers
-FROM ends WHERE code NOT IN (SELECT iata_code FROM airports WHERE iata_code IS NOT NULL)
+FROM ends WHERE code NOT IN (SELECT iata_code FROM airports WHERE trim(iata_code) <> '')
 GROUP BY code"""
 
 

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiograph.operators import reports as R
+from regiograph.operators.changes import ChangeFeed
 from regiograph.operators.tables import KeyedTable
 from regiograph.plans.inputs import load, write_table
 from regiograph.schemas import ARRIVAL_ORDER, NATIONAL_COLUMNS, REPORT_KEY
@@ -341,6 +344,28 @@ SELECT fips, week, last_date, cases, cases - lag(cases) OVER (PARTITION BY fips
 FROM weeks"""
 
 
+def national_change_feed(spark: SparkSession, data_dir: str, feed_path: str | None = None, until: dt.datetime | None = None) -> DataFrame:
+    """What changed in the national table from one month's first midnight (UTC) to the next.
+
+    The feed at ``feed_path`` goes on from its cursor up to the poll at ``until``, by
+    default the first after the last arrival."""
+    reports = R.typed_reports(_raw(spark, data_dir))
+    poll_at = F.add_months(F.trunc("loaded_at", "month"), 1).cast("timestamp")
+    last = until or reports.agg(F.max(poll_at)).first()[0]
+    feed = ChangeFeed(spark, feed_path or RunFolder(spark, "change-feed").path("feed"), REPORT_KEY, ARRIVAL_ORDER)
+    feed.publish(reports, "loaded_at", poll_at, last or dt.datetime(1970, 1, 1))
+    return feed.read().select("poll_at", "date", "fips", "county", "state", "cases", "deaths", "change")
+
+
+NATIONAL_CHANGE_FEED_SQL = "WITH " + NATIONAL_CTE + """,
+ranked AS (SELECT *, date_trunc('month', loaded_at AT TIME ZONE 'UTC') + INTERVAL 1 MONTH AS poll_at,
+                  dense_rank() OVER (PARTITION BY date, fips ORDER BY batch_file, line_no) AS place FROM valid),
+winners AS (SELECT DISTINCT ON (date, fips, poll_at) * FROM ranked ORDER BY date, fips, poll_at, place DESC),
+compared AS (SELECT *, max(place) OVER (PARTITION BY date, fips ORDER BY poll_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last FROM winners)
+SELECT poll_at, date, fips, county, state, cases, deaths, CASE WHEN last IS NULL THEN 'insert' ELSE 'update' END AS change
+FROM compared WHERE last IS NULL OR place > last"""
+
+
 # ---------------------------------------------------------------- revisions, reconciled codes, gaps
 
 def report_versions(spark: SparkSession, data_dir: str) -> DataFrame:

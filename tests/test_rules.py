@@ -475,3 +475,11 @@ def test_unknown_airports_near_one_county_keep_their_edges(spark, scratch_dir):
     for _ in range(2):
         edges = merge_proximity_edges(spark, pairs, counties, airports, scratch_dir + "/e")
     assert sorted(r.iata for r in edges.collect()) == ["XXX", "YYY"]
+
+
+def test_blank_route_codes_match_no_airport(spark):
+    from regiograph.operators.routes import unmatched_codes
+    routes = spark.createDataFrame([("a", 1, "", "AAA", 2.0), ("a", 2, " ", "AAA", 3.0), ("a", 3, None, "XXX", None)],
+                                   "batch_file STRING, line_no INT, airport_1 STRING, airport_2 STRING, passengers FLOAT")
+    airports = spark.createDataFrame([("1", ""), ("2", " "), ("3", "AAA"), ("4", None)], "ident STRING, iata_code STRING")
+    assert sorted(map(tuple, unmatched_codes(routes, airports).collect())) == [("", 1, 2.0), (" ", 1, 3.0), ("XXX", 1, 0.0)]
