@@ -80,9 +80,19 @@ class Stager:
         self.folder = RunFolder(spark, job)
         self.spark = spark
         self._n = 0
+        self._written: dict[str, list[str]] = {}
 
     def __call__(self, df, name: str = "stage"):
         self._n += 1
         path = self.folder.path(f"{self._n:05d}-{name}")
         df.write.mode("overwrite").parquet(path)
+        self._written.setdefault(name, []).append(path)
         return self.spark.read.parquet(path)
+
+    def forget(self, *names: str) -> None:
+        """Remove the tables that this object wrote under these names, to free their space.
+
+        Only for tables that no DataFrame still to be computed reads."""
+        for path in [p for name in names for p in self._written.pop(name, [])]:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
