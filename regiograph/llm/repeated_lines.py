@@ -77,12 +77,28 @@ def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
     return lines.withColumn("hash", F.xxhash64("line"))
 
 
+def settle(links: DataFrame, stage: Stager) -> DataFrame:
+    """``hash`` and ``by``: the nodes that give way, each to a linked one that stays.
+
+    In every link (a, b), b gives way if a stays; links must not form a circle.  Each
+    round settles the nodes that have no open link to an earlier one."""
+    links, gone = stage(links.distinct(), "open-links"), None
+    while not links.isEmpty():
+        first = links.select("a").distinct().join(links.select(F.col("b").alias("a")), "a", "left_anti")
+        now = stage(links.join(first, "a").groupBy(F.col("b").alias("hash")).agg(F.min("a").alias("by")), "settled")
+        gone = now if gone is None else gone.unionByName(now)
+        for end in "ab":
+            links = links.join(now.select(F.col("hash").alias(end)), end, "left_anti")
+        links = stage(links.select("a", "b"), "open-links")
+    return links.select(F.col("a").alias("hash"), F.col("b").alias("by")) if gone is None else gone
+
+
 def near_lines(lines: DataFrame, edits: int, stage: Stager) -> DataFrame:
-    """Hashes of lines for which another, with a smaller hash, is near-equal.
+    """Hashes of lines that give way to a near-equal one that stays.
 
-    Lines under the same entry are compared with the smallest of them first.
-    Only those that stay are compared with the others, so a line with thousands
-    of variants costs a number of comparisons in proportion."""
+    Lines under the same entry are compared with the smallest of them first.  Those
+    that give way to it are done with; only the others are compared among themselves.
+    So a line with thousands of variants costs a number of comparisons in proportion."""
     counts = F.array(*[(F.col("chars") - F.length(F.replace("line", F.lit(c)))).cast("short") for c in LETTERS])
     entries = lines.select("hash", "chars", counts.alias("letters"), F.explode(index_entries(F.col("line"), F.col("chars"), edits)).alias("entry"))
     shared = stage(entries.groupBy("entry").agg(F.min("hash").alias("hub"), F.max("hash").alias("last")).filter("hub < last").drop("last"), "shared")
@@ -92,11 +108,11 @@ def near_lines(lines: DataFrame, edits: int, stage: Stager) -> DataFrame:
     texts = stage(likely_in(lines.select("hash", "line"), F.col("hash"), wanted).join(wanted, "hash").dropDuplicates(["hash"]), "texts")
 
     def near(pairs: DataFrame, name: str) -> DataFrame:
-        """The larger hash of each pair of near lines; ``pairs`` has a < b."""
+        """Those of the pairs (a, b) whose lines are near-equal."""
         a, b = (texts.select(F.col("hash").alias(c), F.col("line").alias(f"{c}_line")) for c in "ab")
         found = stage(pairs.distinct(), f"{name}-pairs").join(a, "a").join(b, "b")
         allowed = allowed_edits(F.least(F.length("a_line"), F.length("b_line")), edits)
-        return stage(found.filter(within_edits(F.col("a_line"), F.col("b_line"), allowed)).select(F.col("b").alias("hash")).distinct(), name)
+        return stage(found.filter(within_edits(F.col("a_line"), F.col("b_line"), allowed)).select("a", "b"), name)
 
     def alike(chars: str, letters: str) -> Column:
         """False for pairs whose lengths or letters alone tell them apart."""
@@ -106,12 +122,15 @@ def near_lines(lines: DataFrame, edits: int, stage: Stager) -> DataFrame:
 
     hubs = members.filter("hash = hub").select("entry", F.col("chars").alias("hub_chars"), F.col("letters").alias("hub_letters"))
     stars = members.filter("hash <> hub").join(hubs, "entry").filter(alike("hub_chars", "hub_letters"))
-    first = near(stars.select(F.col("hub").alias("a"), F.col("hash").alias("b")), "near-smallest")
-    left = members.join(first, "hash", "left_anti").filter("hash <> hub").select(
-        "entry", F.col("hash").alias("b"), F.col("chars").alias("b_chars"), F.col("letters").alias("b_letters"))
-    others = members.filter("hash <> hub").select("entry", F.col("hash").alias("a"), "chars", "letters")
-    rest = left.join(others, "entry").filter((F.col("a") < F.col("b")) & alike("b_chars", "b_letters"))
-    return first.unionByName(near(rest.select("a", "b"), "near-others"))
+    first = settle(near(stars.select(F.col("hub").alias("a"), F.col("hash").alias("b")), "near-smallest"), stage)
+    # Lines to which others gave way stay for good.
+    pinned = first.select(F.col("by").alias("hash"), F.lit(True).alias("pinned")).distinct()
+    left = stage(members.join(first, "hash", "left_anti").join(pinned, "hash", "left")
+                 .select("entry", "hash", "chars", "letters", F.coalesce("pinned", F.lit(False)).alias("pinned")), "left")
+    others = left.filter("not pinned").select("entry", F.col("hash").alias("b"), F.col("chars").alias("b_chars"), F.col("letters").alias("b_letters"))
+    rest = left.join(others, "entry").filter((F.col("pinned") | (F.col("hash") < F.col("b"))) & alike("b_chars", "b_letters"))
+    second = settle(near(rest.select(F.col("hash").alias("a"), "b"), "near-others"), stage)
+    return first.unionByName(second).select("hash")
 
 
 def _removed(docs: DataFrame, edits: int, least_chars: int) -> DataFrame:
@@ -133,9 +152,10 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     Lines are compared without blanks at their ends; those under ``least_chars``
     characters never count.  Of equal lines the first stays, by key, then by
     place.  Near-equal lines differ by one edit for every ten characters of the
-    shorter one, and by ``edits`` at most.  Of near-equal lines that with the smallest hash stays, and all of the
-    others go, each with its copies.  A missing text has no lines.  Rows that
-    repeat a key and a text share their result."""
+    shorter one, and by ``edits`` at most.  A line goes, with its copies, only if a
+    near-equal one stays.  Of two near-equal lines both stay only if others went for
+    each of them.  A missing text has no lines.  Rows that repeat a key and a text
+    share their result."""
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("doc", F.xxhash64("text"))
     removed = _removed(rows, edits, least_chars)
     lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n")))

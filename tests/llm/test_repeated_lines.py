@@ -44,33 +44,50 @@ def made_up(seed, size):
     return [(i, "\n".join(changed(r, r.choice(bases), r.choice((0, 0, 1, 2))) for _ in range(r.randrange(1, 6)))) for i in range(size)]
 
 
-def expected(spark, docs, edits):
-    """Places of removed lines by the stated rules, from all pairs."""
-    lines = sorted({(k, no, x.strip(" ")) for k, t in docs if t is not None for no, x in enumerate(t.split("\n"))}, key=str)
-    texts = sorted({x for _, _, x in lines if len(x) >= rl.LEAST_CHARS})
-    hashes = {r.x: r.h for r in spark.createDataFrame([(x,) for x in texts] or [("",)], "x string").select("x", F.xxhash64("x").alias("h")).collect()}
-    near = {b for b in texts for a in texts if hashes[a] < hashes[b] and abs(len(a) - len(b)) <= (k := min(edits, min(len(a), len(b)) // 10)) and distance(a, b) <= k}
-    first, out = {}, {}
-    for k, no, x in sorted(lines):
-        if x in hashes and (x in near or first.setdefault(x, (k, no)) != (k, no)):
-            out.setdefault(k, []).append(no)
-    return {k: sorted(v) for k, v in out.items()}
+def check(docs, removed, edits):
+    """The stated rules, by a comparison of all pairs of lines."""
+    places = {}
+    for k, t in sorted((d for d in set(docs) if d[1] is not None), key=str):
+        for no, x in enumerate(t.split("\n")):
+            places.setdefault(x.strip(" "), set()).add((k, no))
+    gone = {(k, no) for k, own in removed.items() for no in own}
+    long = [x for x in places if len(x) >= rl.LEAST_CHARS]
+    stay = {x for x in long if places[x] - gone}
+    near = {x: {y for y in long if y != x and abs(len(x) - len(y)) <= (k := min(edits, min(len(x), len(y)) // 10)) and distance(x, y) <= k} for x in long}
+    assert gone <= {p for x in long for p in places[x]}
+    for x in long:
+        # Only the first of equal lines stays, or none, if a near one does.
+        assert places[x] - gone == ({min(places[x])} if x in stay else set())
+        assert x in stay or near[x] & stay
+        for y in near[x] & stay if x in stay else ():
+            assert all(near[z] - stay for z in (x, y))
+    return len(long) - len(stay)
 
 
 def test_removed_lines_match_all_pairs(spark):
     docs = made_up(1, 60) + [(900, None), (901, ""), (902, "\n\n"), (903, "long " * 20_000), (904, "longer " * 20_000 + "\nx")]
     df = spark.createDataFrame([(*d, 0, "h") for d in docs], "doc_id long, text string, no int, hash string")
     for edits in (1, 2, rl.EDITS):
-        want = expected(spark, docs, edits)
         got = {r.doc_id: r.removed for r in rl.find_repeated_lines(df, edits=edits).collect()}
-        assert got == {k: want.get(k, []) for k, _ in docs}
+        assert got.keys() == {k for k, _ in docs} and check(docs, got, edits) >= 10
+
+
+def test_a_line_stays_unless_a_near_one_does(spark):
+    """Each line of a chain is near the next one only."""
+    line = "abcdefghij klmnopqrst uvw"
+    chain = ["".join("#" if j < 2 * n else c for j, c in enumerate(line)) for n in range(9)]
+    docs = list(enumerate(chain))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    removed = {r.doc_id: r.removed for r in rl.find_repeated_lines(df).collect()}
+    assert check(docs, removed, rl.EDITS) >= 3
 
 
 def test_texts_lose_those_lines_only(spark):
     docs = made_up(7, 40) + [(900, None), (901, ""), (902, "short\n\nlines")]
     docs += [docs[3], docs[3]]  # a row three times
     df = spark.createDataFrame([(k, "c", t) for k, t in docs], "doc_id long, gone_key string, text string")
-    want = expected(spark, docs, rl.EDITS)
+    want = {r.doc_id: r.removed for r in rl.find_repeated_lines(df).collect() if r.removed}
+    assert check(docs, want, rl.EDITS) >= 10
     left = []
     for k, t in docs:
         if k in want:
