@@ -54,7 +54,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text:
     Texts are equal when they agree after lower-casing A to Z; a missing text
     counts as empty.  The row with the largest key stays, unless the index
     already knew the text.  The documents reach the index in ``arrivals``
-    portions, newest keys first.  Keys must be numbers without NULLs; rows that
+    portions, newest keys first.  Keys must be numbers.  Rows without a key come last:
+    they stay only if no other row has their text, with a NULL ``keep_id``.  Rows that
     repeat a key and text are all returned, and the group counts each."""
     stage = Stager(docs.sparkSession, "exact-dedup")
     digests = stage(docs.select(F.col(key).alias("id"), text_digest(F.col(text)).alias("digest")), "digests")
@@ -62,13 +63,13 @@ def deduplicate(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text:
     edges = [None, *sorted(set(cuts or []), reverse=True), None]
     for high, low in zip(edges, edges[1:]):
         within = F.lit(True) if high is None else F.col("id") <= high
-        index.append_new(digests.filter(within if low is None else within & (F.col("id") > low)))
+        index.append_new(digests.filter(within | F.col("id").isNull() if low is None else within & (F.col("id") > low)))
     sizes = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
     # Written first, so that the join below shuffles both sides as they are and
     # Spark can split the partition of a text with very many copies.
     groups = stage(sizes.join(index.rows(), "digest"), "groups")
     return digests.join(groups, "digest").select(
-        F.col("id").alias(key), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"),
+        F.col("id").alias(key), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"))
 
 

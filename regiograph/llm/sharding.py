@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regiograph.llm.batches import free_name
 from regiograph.session import Stager
 
 SHARDS = 16
@@ -49,28 +50,30 @@ def cut_shards(rows: DataFrame, size: str, order: list[str], shards: int = SHARD
     differ by less than one row's size from their share.  Rows equal in every
     order column follow each other in any order.  A shard stays empty only when
     single rows are larger than a share.  Columns named ``shard`` or ``slot``
-    are replaced."""
+    are replaced; all others are kept."""
     spark = rows.sparkSession
-    rows = rows.drop("shard", "slot", "_part", "_row", "_before")
-    placed = T.StructType([*rows.schema.fields, *(T.StructField(c, T.LongType()) for c in ("_part", "_row", "_before"))])
+    rows = rows.drop("shard", "slot")
+    part, row, before = (free_name(rows, c) for c in ("_part", "_row", "_before"))
+    placed = T.StructType([*rows.schema.fields, *(T.StructField(c, T.LongType()) for c in (part, row, before))])
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     stage = Stager(spark, "shards")
     staged = stage(ordered.mapInArrow(_sums(placed, size), placed), "ordered")
 
     # One row for each partition: small however large the table is.
-    totals = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.sum(size).alias("_bytes"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = totals.select(
-        "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_rows_before"),
-        F.coalesce(F.sum("_bytes").over(earlier), F.lit(0)).alias("_bytes_before"), F.sum("_bytes").over(everything).alias("_all"))
-    middle = 2 * (F.col("_bytes_before") + F.col("_before")) + F.col(size)
-    cut = staged.join(F.broadcast(totals), "_part").select(
-        *rows.columns, (F.col("_rows_before") + F.col("_row")).alias("_row"),
-        F.floor(middle.cast("decimal(38,0)") * shards / (2 * F.col("_all"))).cast("int").alias("shard"))
-    first = cut.groupBy("shard").agg(F.min("_row").alias("_first"))  # one row for each shard
+    totals = staged.groupBy(part).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes"))
+    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = free_name(rows, "_so_far")
+    totals = totals.select(part, F.struct(
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("rows"), F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("bytes"),
+        F.sum("bytes").over(everything).alias("all")).alias(so_far))
+    middle = 2 * (F.col(f"{so_far}.bytes") + F.col(before)) + F.col(size)
+    cut = staged.join(F.broadcast(totals), part).select(
+        *rows.columns, (F.col(f"{so_far}.rows") + F.col(row)).alias(row),
+        F.floor(middle.cast("decimal(38,0)") * shards / (2 * F.col(f"{so_far}.all"))).cast("int").alias("shard"))
+    first = cut.groupBy("shard").agg(F.min(row).alias(so_far))  # one row for each shard
     return (cut.join(F.broadcast(first), "shard")
-            .select(*rows.columns, "shard", (F.col("_row") - F.col("_first")).alias("slot")))
+            .select(*rows.columns, "shard", (F.col(row) - F.col(so_far)).alias("slot")))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,3 +45,11 @@ def test_index_keeps_what_it_knew(spark):
     got = {r.doc_id: (r.keep_id, r.kept) for r in deduplicate(later, index).collect()}
     assert got == {5: (1, False), 6: (6, True)}
     assert index.rows().count() == 3
+
+
+def test_rows_without_a_key_are_returned(spark):
+    docs = spark.createDataFrame([(None, "a"), (1, "A"), (None, "b"), (2, "c")], "doc_id long, text string")
+    for arrivals in (1, 2):
+        got = deduplicate(docs, DigestIndex(spark, f"d_{uuid.uuid4().hex}", 4), arrivals=arrivals).collect()
+        assert sorted(((r.doc_id, r.keep_id, r.group_size, r.kept) for r in got), key=str) == sorted(
+            [(None, 1, 2, False), (1, 1, 2, True), (None, None, 1, True), (2, 2, 1, True)], key=str)

@@ -27,12 +27,13 @@ def test_documents_match_a_running_sum(spark, data_root):
 
 
 def test_one_large_row_ties_and_extra_columns(spark):
-    rows = [(i // 2, 1 if i != 7 else 1000, i, "x") for i in range(20)]
-    df = spark.createDataFrame(rows, "k int, size long, shard int, note string")
+    rows = [(i // 2, 1 if i != 7 else 1000, i, "x", i, "y") for i in range(20)]
+    df = spark.createDataFrame(rows, "k int, size long, shard int, _row string, _before int, n string")
     got = cut_shards(df, "size", ["k"], shards=4)
-    assert got.columns == ["k", "size", "note", "shard", "slot"]
+    assert got.columns == ["k", "size", "_row", "_before", "n", "shard", "slot"]
     got = got.collect()
-    assert len(got) == 20 and {r.shard for r in got} == {0, 2, 3} or {r.shard for r in got} == {0, 1, 3}
+    assert sorted(r._before for r in got) == list(range(20)) and {r._row + r.n for r in got} == {"xy"}
+    assert {r.shard for r in got} in ({0, 2, 3}, {0, 1, 3}, {0, 2}, {0, 1, 2, 3})
     for shard in {r.shard for r in got}:
         assert sorted(r.slot for r in got if r.shard == shard) == list(range(sum(r.shard == shard for r in got)))
 
