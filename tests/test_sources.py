@@ -137,3 +137,27 @@ def test_shared_folder_must_be_named(monkeypatch):
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(Unset())
+
+
+def test_log_directives_hold_on_across_parts_of_a_file(spark, scratch_dir):
+    """A small split size cuts the file between a directive and its entries."""
+    from regiograph.sources.weblogs import read_access_logs
+    os.makedirs(scratch_dir + "/logs")
+    lines, expected = ["before any directive"], {1: {"entry": "before any directive"}}
+    for block, names in enumerate((["c-ip", "sc-status"], ["sc-status", "c-ip"], ["c-ip"])):
+        lines.append("#Fields: " + " ".join(names))
+        for i in range(300):
+            values = {"c-ip": f"10.0.{block}.{i % 250}", "sc-status": str(200 + i % 3)}
+            lines.append(" ".join(values[n] for n in names))
+            expected[len(lines)] = {n: values[n] for n in names}
+    with open(scratch_dir + "/logs/made_up.log", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        got = {r.line_no: r.fields for r in read_access_logs(spark, scratch_dir + "/logs").collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == expected
