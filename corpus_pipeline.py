@@ -1,7 +1,7 @@
 """From raw documents to token ids: the stages of a training corpus.
 
 Each stage takes the documents that the stage before kept.  They are written
-between stages, so a failed run can go on from the last one.  Besides the
+between stages, so a lost executor costs one stage at most.  Besides the
 documents, the folder holds the tables ``labels`` and ``benchmark``.
 """
 
