@@ -1,14 +1,10 @@
 """Scalar Column builders; every one compiles to JVM expressions, no Python UDF."""
 
 from regiograph.functions.dates import as_date, as_timestamp, earlier, iso_date_or_null, later, query_time
-from regiograph.functions.geo import EARTH_DIAMETER_M, haversine_m, point, unit_vector, whole_km
-from regiograph.functions.values import (contains_ci, decode_json, encode_json, first_item, item,
-                                         last_item, ordered_list, per_capita, text_length, to_float,
-                                         to_int, to_text)
+from regiograph.functions.geo import EARTH_DIAMETER_M, haversine_m, unit_vector, whole_km
+from regiograph.functions.values import contains_ci, encode_json, per_capita
 
 __all__ = [
-    "EARTH_DIAMETER_M", "as_date", "as_timestamp", "contains_ci", "decode_json", "earlier",
-    "encode_json", "first_item", "haversine_m", "iso_date_or_null", "item", "last_item", "later",
-    "ordered_list", "per_capita", "point", "query_time", "text_length", "to_float", "to_int",
-    "to_text", "unit_vector", "whole_km",
+    "EARTH_DIAMETER_M", "as_date", "as_timestamp", "contains_ci", "earlier", "encode_json", "haversine_m",
+    "iso_date_or_null", "later", "per_capita", "query_time", "unit_vector", "whole_km",
 ]

@@ -36,14 +36,6 @@ def whole_km(metres) -> Column:
     return F.round(_c(metres).cast("double") / 1000.0, 0)
 
 
-def point(lat, lng) -> Column:
-    """A location struct; NULL when either part is NULL."""
-    lat_c, lng_c = _c(lat), _c(lng)
-    return F.when(lat_c.isNotNull() & lng_c.isNotNull(),
-                  F.struct(lat_c.cast("double").alias("latitude"),
-                           lng_c.cast("double").alias("longitude")))
-
-
 def unit_vector(lat, lng) -> list[Column]:
     """x, y, z of the point on the unit sphere; used to bucket points in 3-D cells."""
     p = F.radians(_c(lat).cast("double"))

@@ -1,9 +1,8 @@
-"""Small record-level operators: typed fields, record keys, date ranges,
-cleared properties, distinct values and edges not yet linked."""
+"""Record-level operators: typed fields and date ranges."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,22 +14,6 @@ def cast_fields(df: DataFrame, spec: str | dict[str, str]) -> DataFrame:
     return df.withColumns({name: F.col(name).try_cast(kind) for name, kind in spec.items()})
 
 
-def failed_casts(df: DataFrame, spec: str | dict[str, str]) -> Column:
-    """True when some listed field is present but does not fit its type."""
-    if isinstance(spec, str):
-        spec = dict(part.split(":", 1) for part in spec.split(",") if part)
-    bad = [F.col(n).isNotNull() & F.col(n).try_cast(k).isNull() for n, k in spec.items()]
-    out = F.lit(False)
-    for b in bad:
-        out = out | b
-    return out
-
-
-def with_key(df: DataFrame, fields: list[str], name: str = "_key") -> DataFrame:
-    """A single or composite record key as a struct column."""
-    return df.withColumn(name, F.struct(*fields))
-
-
 def date_range(df: DataFrame, column: str, start=None, end=None,
                inclusive: str = "both") -> DataFrame:
     """Rows whose date lies between the bounds; ``inclusive`` is 'both',
@@ -44,23 +27,3 @@ def date_range(df: DataFrame, column: str, start=None, end=None,
         e = F.lit(end).cast("date")
         cond = cond & ((c <= e) if inclusive in ("both", "right") else (c < e))
     return df.where(cond)
-
-
-def drop_property(elements: DataFrame, name: str) -> DataFrame:
-    """Clear a property (set it NULL, keeping its type) before recomputing it."""
-    kind = elements.schema[name].dataType
-    return elements.withColumn(name, F.lit(None).cast(kind))
-
-
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """The distinct values of one column."""
-    return df.select(column).distinct()
-
-
-def missing_edges(candidates: DataFrame, edges: DataFrame, a: str = "fips_a", b: str = "fips_b") -> DataFrame:
-    """Candidate pairs not yet linked in either direction."""
-    def unordered(df):
-        return df.select(F.least(a, b).alias("_lo"), F.greatest(a, b).alias("_hi"))
-    known = unordered(edges).distinct()
-    return (candidates.withColumn("_lo", F.least(a, b)).withColumn("_hi", F.greatest(a, b))
-            .join(known, ["_lo", "_hi"], "left_anti").drop("_lo", "_hi"))

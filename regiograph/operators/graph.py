@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regiograph.functions.values import contains_ci
+
 # Label of each end of every edge type: (type, source label, target label).
 EDGE_LABELS = [
     ("A2A", "Airport", "Airport"),
@@ -87,7 +89,6 @@ def graph_search(vertices: dict[str, tuple[DataFrame, str]], text: str) -> DataF
     """Vertices with a text property containing the text, case-insensitively."""
     if not text:
         raise ValueError("search text must not be empty")
-    needle = F.lower(F.lit(text))
     frames = []
     for label, (df, id_col) in vertices.items():
         cols = _string_columns(df)
@@ -97,7 +98,7 @@ def graph_search(vertices: dict[str, tuple[DataFrame, str]], text: str) -> DataF
                                 for c in cols])).alias("_p"))
             .select("label", "id", "_p.property", "_p.value"))
     return (_union(frames)
-            .where(F.col("value").isNotNull() & F.contains(F.lower("value"), needle)))
+            .where(F.col("value").isNotNull() & contains_ci("value", text)))
 
 
 def edge_sample(edges: dict[str, DataFrame], n: int = 100) -> DataFrame:
@@ -171,7 +172,7 @@ def suggest(vertices: DataFrame, column: str, text: str, n: int = 5) -> DataFram
     the final ranking."""
     from pyspark.sql import Window
     values = (vertices.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
-              .where(F.contains(F.lower("value"), F.lower(F.lit(text)))).distinct())
+              .where(contains_ci("value", text)).distinct())
     order = [F.char_length("value").asc(), F.col("value").asc()]
     top = values.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "value")

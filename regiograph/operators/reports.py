@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from regiograph.functions.dates import iso_date_or_null, query_time
 from regiograph.functions.values import per_capita
+from regiograph.operators.fields import date_range
 from regiograph.operators.ordering import number_rows
 from regiograph.schemas import ARRIVAL_ORDER, REPORT_KEY
 
@@ -205,7 +206,7 @@ def compare_two(national: DataFrame, fips_a: str, fips_b: str, after: str = "202
                 n: int = 90) -> DataFrame:
     """Raw counts of two counties on their shared dates strictly after a date."""
     def side(f, s):
-        return (national.where((F.col("fips") == F.lit(f)) & (F.col("date") > _day(after)))
+        return (date_range(national.where(F.col("fips") == F.lit(f)), "date", after, inclusive="neither")
                 .select("date", F.col("cases").alias("cases_" + s),
                         F.col("deaths").alias("deaths_" + s)))
     return (side(fips_a, "a").join(side(fips_b, "b"), "date", "inner")

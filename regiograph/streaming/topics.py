@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiograph.functions.values import encode_json
+from regiograph.operators.fields import cast_fields
 from regiograph.operators.ordering import number_rows
 from regiograph.operators.tables import _exists, finished_numbers, is_finished
 
@@ -130,8 +132,8 @@ def topic_tail(log: DataFrame, key: list[str], value: list[str]) -> DataFrame:
     last = log.groupBy("_partition").agg(F.max("_offset").alias("_offset"))
     return (log.join(last, ["_partition", "_offset"], "left_semi")
             .select(F.col("_partition").cast("int"), F.col("_offset").cast("bigint"),
-                    F.to_json(F.struct(*key)).alias("key_json"),
-                    F.to_json(F.struct(*value)).alias("value_json")))
+                    encode_json(*key).alias("key_json"),
+                    encode_json(*value).alias("value_json")))
 
 
 class LogConsumer:
@@ -147,9 +149,8 @@ class LogConsumer:
     def _take(self, publish: int) -> None:
         folder = f"{self.path}/records/{publish}"
         if not is_finished(self.log.spark, folder):  # else a manifest entry came twice
-            typed = {name: F.col(name).cast(kind) for name, kind in self.casts.items()}
             records = self.log.subscribe(self.from_offset).where(F.col("_publish") == publish).drop("_publish")
-            records.withColumns({**typed, "read_at": F.current_timestamp()}).write.mode("overwrite").parquet(folder)
+            cast_fields(records, self.casts).withColumn("read_at", F.current_timestamp()).write.mode("overwrite").parquet(folder)
 
     def run(self) -> None:
         """Read all that was published since the last run, then stop."""

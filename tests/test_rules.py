@@ -337,17 +337,10 @@ def test_field_operators(spark):
     df = spark.createDataFrame([("1", "x", "2024-01-01"), ("2", "3", "2024-01-05")], "a string, b string, d string")
     typed = FX.cast_fields(df, "a:int,b:int")
     assert [tuple(r) for r in typed.select("a", "b").collect()] == [(1, None), (2, 3)]
-    assert [r[0] for r in df.select(FX.failed_casts(df, "a:int,b:int")).collect()] == [True, False]
     dated = df.withColumn("d", F.col("d").cast("date"))
     assert FX.date_range(dated, "d", "2024-01-01", "2024-01-05", "neither").count() == 0
     assert FX.date_range(dated, "d", "2024-01-01", "2024-01-05", "left").count() == 1
     assert FX.date_range(dated, "d", "2024-01-01").count() == 2
-    cleared = FX.drop_property(typed, "a")
-    assert cleared.schema["a"].dataType.simpleString() == "int" and cleared.where("a IS NULL").count() == 2
-    cands = spark.createDataFrame([("1", "2"), ("3", "1"), ("2", "3")], "fips_a string, fips_b string")
-    edges = spark.createDataFrame([("2", "1")], "fips_a string, fips_b string")
-    assert sorted(tuple(r) for r in FX.missing_edges(cands, edges).collect()) == [("2", "3"), ("3", "1")]
-    assert FX.with_key(df, ["a", "d"]).select("_key.a").first()[0] == "1"
 
 
 def test_prefix_sums_match_a_running_window(spark):
