@@ -92,7 +92,10 @@ class Stager:
     def forget(self, *names: str) -> None:
         """Remove the tables that this object wrote under these names, to free their space.
 
-        Only for tables that no DataFrame still to be computed reads."""
+        Only for tables that no DataFrame still to be computed reads.  The shuffle
+        files of finished steps go too: Spark removes them once its driver has
+        collected the plans that made them, which a driver with free memory puts off."""
         for path in [p for name in names for p in self._written.pop(name, [])]:
             folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self.spark.sparkContext._jvm.System.gc()
