@@ -42,6 +42,9 @@ TREES, DEPTH = 20, 6
 KEYS = r"^(AKIA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36}|xox[abp]-[0-9A-Za-z-]{20,}|sk_live_[0-9A-Za-z]{24,}|AIza[0-9A-Za-z_-]{35})$"
 HARMLESS = r"^([0-9.+/_~-]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(.)\3+)$"
 CHECKSUM = r"(?i)^(commit|revision|sha1|sha256|md5|digest|checksum|etag)$"
+#: A lead as code, settings and commands write it, unlike "password: please reset it".
+ASSIGNED = r"""^-|=|["'`]$"""
+PROSE = r"^\p{L}[\p{Ll}'’-]*$"
 EXAMPLE_PATH = r"(?i)(test|example|sample|fixture|mock|docs?/|\.lock|\.min\.)"
 
 FEATURES = ["length", "digits", "upper", "hex", "different", "switches", "syllables", "covered", "example_path", "named", "word_before", "word_after"]
@@ -51,7 +54,7 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: s
     """Every occurrence of a string that may be a secret: ``key``, ``doc`` (hash of
     the text), ``at`` (number of the candidate in the text), ``value``, ``start``
     (its place in characters, from 0), the two strings before and the one after,
-    and the path."""
+    the path, ``announced`` (a name leads up to it) and ``assigned`` (as code does)."""
     def found(x: Column) -> Column:
         gaps, hits = x["gaps"], x["hits"]
 
@@ -64,6 +67,7 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: s
             before = near(F.get(hits, i - 2), F.get(gaps, i - 1), F.get(hits, i - 1), F.get(gaps, i), lead)
             after = near(F.get(gaps, i + 1), F.get(hits, i + 1))
             return F.struct(i.alias("at"), hit.substr(F.length(lead) + 1, F.length(hit)).alias("value"), (F.length(F.get(gaps, i)) + F.length(lead)).alias("gap"),
+                            (F.length(lead) > 0).alias("announced"), lead.rlike(ASSIGNED).alias("assigned"),
                             F.slice(F.concat(F.array(F.lit(None), F.lit(None)), before), -3, 2).alias("before"), F.get(after, F.lit(1)).alias("after"))
 
         return F.transform(hits, one)
@@ -77,7 +81,7 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: s
     so_far = Window.partitionBy("key", "doc", "path").orderBy("at")
     end = F.sum(F.col("gap") + F.length("value")).over(so_far)
     return rows.select("key", "doc", "path", "at", "value", (end - F.length("value")).cast("int").alias("start"),
-                       F.get("before", F.lit(0)).alias("second_before"), F.get("before", F.lit(1)).alias("before"), "after")
+                       F.get("before", F.lit(0)).alias("second_before"), F.get("before", F.lit(1)).alias("before"), "after", "announced", "assigned")
 
 
 def corpus_words(docs: DataFrame, text: str = "text", least_count: int = LEAST_COUNT) -> DataFrame:
@@ -113,12 +117,15 @@ def features(found: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def certain_labels(found: DataFrame) -> DataFrame:
-    """Candidates whose nature their form or name tells, with ``label`` 1 or 0.
-
-    Keys in the format of a known service are secrets, and so are values that a
-    name like "password" announces; numbers, UUIDs and named checksums are not."""
-    harmless = F.col("value").rlike(HARMLESS) | F.coalesce(F.col("before").rlike(CHECKSUM), F.lit(False))
-    secret = F.col("value").rlike(KEYS) | F.concat_ws(" ", "second_before", "before").rlike(NAMES)
+    """Candidates whose nature their form or the way they are written tells, with ``label`` 1 or 0.
+
+    Keys in the format of a known service are secrets, and so are values that code
+    or settings assign to a name like "password".  Numbers, UUIDs and named checksums
+    are not, nor are words of a sentence that follow such a name and a colon.  How a
+    value is assigned is no feature, so the forest must tell the two by the values."""
+    word = F.col("announced") & ~F.col("assigned") & F.col("value").rlike(PROSE)
+    harmless = F.col("value").rlike(HARMLESS) | F.coalesce(F.col("before").rlike(CHECKSUM), F.lit(False)) | word
+    secret = F.col("value").rlike(KEYS) | F.col("assigned")
     return found.withColumn("label", F.when(harmless, 0).when(secret, 1)).filter("label is not null")
 
 

@@ -82,3 +82,21 @@ def test_named_values_of_any_form(spark):
     got = {r.doc_id: [(s.start, s.end) for s in r.secrets] for r in secrets.find_secrets(df).collect()}
     for i, (text, value) in enumerate(cases.items()):
         assert [text[a:b] for a, b in got[i]] == ([value] if value else []), text
+
+
+def test_words_of_a_sentence_are_no_secrets(spark):
+    """After "password:" stands a word in prose and a credential in settings."""
+    r = random.Random(5)
+    words = ["please", "see", "ask", "which", "never", "the", "contact", "Reset", "your"]
+    # All credentials are made up for the test.
+    keys = ["".join(r.choices("abcdefghjkmnpqrstuvwxyz0123456789", k=r.choice((10, 16, 24, 40)))) + "7" for _ in range(60)]
+    texts = [f"settings: password={k} and more" for k in keys[:40]] + [f"I forgot my password: {w} today" for w in words]
+    real = [f"the token: {k} is new" for k in keys[40:]]
+    prose = ["I forgot my password: please reset it today", "token: see the manual", "secret: nobody knows"]
+    df = spark.createDataFrame(list(enumerate(texts + real + prose)), "doc_id long, text string")
+    got = {x.doc_id: [(s.start, s.end) for s in x.secrets] for x in secrets.find_secrets(df).collect()}
+    for i, text in enumerate(texts + real + prose):
+        want = [k for k in keys if k in text]
+        assert [text[a:b] for a, b in got[i]] == want, text
+    alone = secrets.find_secrets(spark.createDataFrame(list(enumerate(prose)), "doc_id long, text string"))
+    assert alone.filter(F.size("secrets") > 0).count() == 0
