@@ -33,6 +33,10 @@ ARCHIVE_BYTES = 1 << 30
 REVISIT_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 GZIP = 31  # zlib's window bits for a gzip member
+#: Decompressed bytes that a reader takes at a time.
+PIECE_BYTES = 256 << 10
+#: Record types that are returned; others, such as warcinfo and request, are passed over.
+PAYLOAD_TYPES = ("response", "revisit")
 
 CHUNKS = ("record_id string, record_type string, refers_to string, url string, stated_bytes long, stated_digest string, "
           "chunk_no long, chunk binary, bytes_so_far long, digest_so_far string, last boolean")
@@ -105,12 +109,14 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", payload:
     rows = source.join(revisits, "key", "left").withColumn("size", F.octet_length("body").cast("long"))
     stored = F.when(F.col("first").isNull(), F.col("size")).otherwise(0)
     last = F.greatest(F.ceil(stored / chunk_bytes) - 1, F.lit(0))
+    # The payload is bound as the variable of a function, so it is copied once, not for each chunk.
+    held = F.array(F.when(F.col("first").isNull(), F.col("body")).otherwise("").cast("binary"))
+    places = F.sequence(F.lit(0).cast("long"), "last_no")
+    cut = F.flatten(F.transform(held, lambda b: F.transform(places, lambda i: F.substring(b, (i * chunk_bytes + 1).cast("int"), chunk_bytes))))
     chunks = (rows.withColumn("payload_digest", F.sha2("body", 256)).withColumn("last_no", last)
-              .withColumn("chunk_no", F.explode(F.sequence(F.lit(0).cast("long"), "last_no")))
               .select(F.col("key").cast("string").alias("record_id"), F.col("first").cast("string").alias("refers_to"), "url",
-                      F.col("size").alias("payload_bytes"), "payload_digest", "chunk_no", (F.col("chunk_no") == F.col("last_no")).alias("last"),
-                      F.when(F.col("first").isNull(), F.substring(F.col("body").cast("binary"), (F.col("chunk_no") * chunk_bytes + 1).cast("int"), chunk_bytes))
-                      .otherwise(F.lit(b"")).alias("chunk")))
+                      F.col("size").alias("payload_bytes"), "payload_digest", "last_no", F.posexplode(cut).alias("chunk_no", "chunk"))
+              .withColumn("last", F.col("chunk_no") == F.col("last_no")).drop("last_no"))
     return stage(chunks.mapInArrow(_writer(folder, date), MANIFEST), "archives")
 
 
@@ -121,21 +127,23 @@ class _Archive:
         self.stream, self.member, self.held = stream, zlib.decompressobj(GZIP), b""
 
     def more(self) -> bool:
-        raw = self.member.unused_data if self.member.eof else b""
+        raw = self.member.unused_data if self.member.eof else self.member.unconsumed_tail
         if self.member.eof:
             self.member = zlib.decompressobj(GZIP)
         raw = raw or self.stream.read(64 << 10)
-        if raw:
-            self.held += self.member.decompress(raw)
-        return bool(raw)
+        piece = self.member.decompress(raw, PIECE_BYTES)
+        self.held += piece
+        return bool(raw or piece)
 
-    def head(self) -> dict[str, str] | None:
-        """Fields up to the next empty line; None at the end of the archive."""
+    def head(self) -> tuple[dict[str, str], int] | None:
+        """Fields up to the next empty line, by lower-case name, and the bytes they
+        take; None at the end of the archive."""
         while (end := self.held.find(b"\r\n\r\n")) < 0:
             if not self.more():
                 return None
         lines, self.held = self.held[:end].decode("utf-8", "surrogatepass").split("\r\n"), self.held[end + 4:]
-        return dict(x.split(": ", 1) for x in lines[1:])
+        fields = (x.partition(":") for x in lines[1:])
+        return {k.strip().lower(): v.strip(" \t") for k, _, v in fields}, end + 4
 
     def take(self, size: int) -> bytes:
         while len(self.held) < size and self.more():
@@ -146,26 +154,39 @@ class _Archive:
         return piece
 
 
+def _name(field: str | None) -> str | None:
+    """A record id without its brackets, and without the prefix of this module's own ids."""
+    return field and field.removeprefix("<").removesuffix(">").removeprefix("urn:record:")
+
+
 def _records(archive: _Archive, chunk_bytes: int, payloads: bool) -> Iterator[tuple]:
-    name = re.compile("<urn:record:(.*)>").fullmatch
-    while (warc := archive.head()) is not None:
-        http = archive.head()
-        stated = int(http["Content-Length"])
-        refers = name(warc["WARC-Refers-To"])[1] if "WARC-Refers-To" in warc else None
-        left, so_far, digest = 0 if refers is not None else stated, 0, hashlib.sha256()
+    while (found := archive.head()) is not None:
+        warc, left = found[0], int(found[0]["content-length"])
+        if warc["warc-type"] not in PAYLOAD_TYPES or not warc.get("content-type", "").startswith("application/http"):
+            while left:
+                left -= len(archive.take(min(chunk_bytes, left)))
+            archive.take(4)
+            continue
+        http, size = archive.head()
+        left -= size
+        stated = int(http["content-length"]) if http.get("content-length", "").isdigit() else left
+        so_far, digest = 0, hashlib.sha256()
         for chunk_no in range(max(1, -(-left // chunk_bytes))):
             chunk = archive.take(min(chunk_bytes, left))
             digest.update(chunk)
             left, so_far = left - len(chunk), so_far + len(chunk)
             if payloads or not left:
-                yield (name(warc["WARC-Record-ID"])[1], warc["WARC-Type"], refers, warc.get("WARC-Target-URI"), stated,
-                       warc["WARC-Payload-Digest"].removeprefix("sha256:"), chunk_no, chunk if payloads else None, so_far, digest.hexdigest(), not left)
+                yield (_name(warc["warc-record-id"]), warc["warc-type"], _name(warc.get("warc-refers-to")), warc.get("warc-target-uri"), stated,
+                       warc.get("warc-payload-digest", "").removeprefix("sha256:") or None, chunk_no, chunk if payloads else None, so_far, digest.hexdigest(), not left)
         archive.take(4)
 
 
 def read_archives(archives: DataFrame, payloads: bool = True, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The chunk rows of all listed archives, one archive to a task.
+    """The chunk rows of all listed gzip archives, one archive to a task.
 
+    Archives of other writers may name records in any way and leave out digests and
+    the length in the HTTP header; the record's own length counts.  Records without
+    an HTTP response are passed over.
     ``stated_bytes`` and ``stated_digest`` come from the headers and hold for
     revisits too.  Without ``payloads`` only the last chunk row of each record is
     returned, and no payload bytes."""

@@ -51,3 +51,22 @@ def test_chunks_join_to_the_payload(spark, scratch_dir):
 def test_no_pages(spark, scratch_dir):
     df = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(write_archives(df, scratch_dir)).count() == 0
+
+
+def test_archives_of_other_writers(spark, scratch_dir):
+    """Made-up records: other ids, no digest, no HTTP length, and one without a payload."""
+    def record(kind, content, body, *more):
+        head = [f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:6c1e-%s>" % kind, f"Content-Type: {content}", f"content-length:{len(body)}", *more]
+        return gzip.compress("\r\n".join(["WARC/1.0", *head, "", ""]).encode() + body + b"\r\n\r\n")
+
+    body = b"<p>\r\n\r\n</p>" + b"x" * 3_000_000
+    path = Path(scratch_dir, "other.warc.gz")
+    path.write_bytes(record("warcinfo", "application/warc-fields", b"software: made up\r\n") + record("request", "application/http", b"GET / HTTP/1.1\r\n\r\n")
+                     + record("response", "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + body, "WARC-Target-URI: http://a/")
+                     + record("revisit", "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\n\r\n", "WARC-Refers-To: <urn:uuid:6c1e-response>"))
+    rows = read_archives(spark.createDataFrame([(str(path),)], "archive string")).orderBy("record_id", "chunk_no").collect()
+    assert b"".join(bytes(r.chunk) for r in rows if r.record_type == "response") == body
+    last = [r for r in rows if r.last]
+    assert [(r.record_id, r.refers_to, r.stated_digest, r.bytes_so_far) for r in last] == [
+        ("urn:uuid:6c1e-response", None, None, len(body)), ("urn:uuid:6c1e-revisit", "urn:uuid:6c1e-response", None, 0)]
+    assert last[0].digest_so_far == hashlib.sha256(body).hexdigest()
