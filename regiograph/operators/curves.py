@@ -2,59 +2,101 @@
 
 A county's reports of a table keyed by date and county become two arrays: the days on
 which it reported and the cases of each.  They are bounded by the calendar, so a
-comparison of two counties moves two rows, not one for each date.  Spark joins the
-pairs with their curves; the comparison itself runs on Arrow batches in numpy, since
-aligning two arrays by day has no equivalent among the built-in functions.
+comparison of two counties moves two rows, not one for each date.
+
+Counties near one airport are linked with the same counties.  They form a block, and
+all links between two blocks are compared together: a curve goes once to each block
+that its county is linked with, not once to each link.  Spark deals the links and the
+curves; the comparison itself runs on Arrow tables in numpy, since aligning two arrays
+by day has no equivalent among the built-in functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 
 #: A curve in memory: rising day numbers and cases, NaN where a report has none.
 Curve = tuple[np.ndarray, np.ndarray]
+#: Counties of a block, about, at most: a task holds the links of two blocks at a time.
+BLOCK = 32
 
 
-def county_curves(national: DataFrame) -> DataFrame:
+def county_reports(national: DataFrame) -> DataFrame:
     """(fips, days, cases): each county's reports by rising day number since 1970."""
-    report = F.struct(F.unix_date("date").alias("day"), F.coalesce(F.col("cases").cast("double"), F.lit(float("nan"))).alias("cases"))
+    report = F.struct(F.unix_date("date").alias("day"), "cases")
     curves = national.groupBy("fips").agg(F.array_sort(F.collect_list(report)).alias("reports"))
     return curves.select("fips", F.col("reports.day").alias("days"), F.col("reports.cases").alias("cases"))
 
 
+def county_curves(national: DataFrame) -> DataFrame:
+    """The reports of each county with cases in doubles, NaN where a report has none."""
+    return county_reports(national.select("fips", "date", F.coalesce(F.col("cases").cast("double"), F.lit(float("nan"))).alias("cases")))
+
+
+def county_blocks(links: DataFrame) -> DataFrame:
+    """(fips, block): counties with the same partners mostly share a block."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("fips_a").alias("fips"), F.col("fips_b").alias("peer")),
+                                          F.struct(F.col("fips_b").alias("fips"), F.col("fips_a").alias("peer")))).alias("end"))
+    alike = ends.groupBy("end.fips").agg(F.min(F.xxhash64("end.peer")).alias("alike"))
+    sizes = alike.groupBy("alike").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+    return alike.join(sizes, "alike").select("fips", F.xxhash64("alike", F.pmod(F.xxhash64("fips"), "parts")).alias("block"))
+
+
+def between_blocks(links: DataFrame, curves: DataFrame, compare: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: T.StructType) -> DataFrame:
+    """What ``compare`` returns for the links between each two blocks.
+
+    It gets the curves of their counties and, for each link, the rows of fips_a and
+    fips_b among them.  Links of a county without a curve are left out."""
+    blocks = county_blocks(links)
+    a, b = (blocks.select(F.col("fips").alias(f"fips_{s}"), F.col("block").alias(f"block_{s}")) for s in "ab")
+    keys = ["block_a", "block_b"]
+    placed = links.select("fips_a", "fips_b").join(a, "fips_a").join(b, "fips_b").select(*keys, "fips_a", "fips_b")
+    needed = placed.select(F.col("block_a").alias("one"), F.col("block_b").alias("other"), F.explode(F.array("fips_a", "fips_b")).alias("fips")).distinct().join(curves, "fips")
+    empty = to_arrow_schema(schema).empty_table()
+
+    def run(pairs: pa.Table, own: pa.Table) -> pa.Table:
+        if not own.num_rows:
+            return empty
+        own = own.combine_chunks()
+        rows = pa.table([pc.index_in(pairs[c], own["fips"].chunk(0)) for c in ("fips_a", "fips_b")], names=["a", "b"]).drop_null()
+        return compare(own, rows["a"].to_numpy(), rows["b"].to_numpy()) if rows.num_rows else empty
+
+    return placed.groupBy(*keys).cogroup(needed.groupBy("one", "other")).applyInArrow(run, schema)
+
+
+def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The arrays of a column without NULL, one for each row."""
+    whole = column.chunk(0)
+    ends, values = whole.offsets.to_numpy(), whole.values.to_numpy(zero_copy_only=False)
+    return [values[i:j] for i, j in zip(ends, ends[1:])]
+
+
 def compare_curves(links: DataFrame, curves: DataFrame, compare: Callable[[Curve, Curve], tuple | None], result: str) -> DataFrame:
     """(fips_a, fips_b, *result): what ``compare`` returns for the curves of each link.
 
     Links for which it returns None are left out, and so are those of a county
     without a report."""
-    a, b = (curves.select(F.col("fips").alias(f"fips_{s}"), F.col("days").alias(f"days_{s}"), F.col("cases").alias(f"cases_{s}")) for s in "ab")
-    pairs = links.select("fips_a", "fips_b").join(a, "fips_a").join(b, "fips_b").select("fips_a", "fips_b", "days_a", "cases_a", "days_b", "cases_b")
-    fields = T._parse_datatype_string(result).fields
-    schema = T.StructType([T.StructField("fips_a", T.StringType()), T.StructField("fips_b", T.StringType()), *fields])
-    kinds = [to_arrow_type(f.dataType) for f in fields]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # One array for each column, cut at the ends of its rows.
-            lists = [(c.offsets.to_numpy(), c.values.to_numpy(zero_copy_only=False)) for c in batch.columns[2:]]
-            rows, found = [], []
-            for i in range(batch.num_rows):
-                days_a, cases_a, days_b, cases_b = (values[ends[i]:ends[i + 1]] for ends, values in lists)
-                if (out := compare((days_a, cases_a), (days_b, cases_b))) is not None:
-                    rows.append(i)
-                    found.append(out)
-            keys = [batch.column(i).take(pa.array(rows, pa.int32())) for i in range(2)]
-            columns = zip(*found, strict=True) if found else [[] for _ in kinds]
-            yield pa.RecordBatch.from_arrays([*keys, *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], names=schema.names)
-
-    return pairs.mapInArrow(run, schema)
+    schema = T._parse_datatype_string(f"fips_a STRING, fips_b STRING, {result}")
+    kinds = to_arrow_schema(schema)
+
+    def run(own: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.Table:
+        curve = list(zip(_lists(own["days"]), _lists(own["cases"])))
+        found = [(i, j, *out) for i, j in zip(a, b) if (out := compare(curve[i], curve[j])) is not None]
+        if not found:
+            return kinds.empty_table()
+        i, j, *columns = zip(*found, strict=True)
+        names = [own["fips"].take(pa.array(rows)) for rows in (i, j)]
+        return pa.table([*names, *(pa.array(c, k) for c, k in zip(columns, kinds.types[2:], strict=True))], schema=kinds)
+
+    return between_blocks(links, curves, run, schema)
 
 
 def gap(a: Curve, b: Curve) -> tuple[int, float | None] | None:

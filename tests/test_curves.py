@@ -3,10 +3,12 @@
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
 
 from regiograph.operators import links as L
-from regiograph.operators.curves import best_lag
+from regiograph.operators.curves import best_lag, between_blocks, county_curves
 
 REPORTS = "fips STRING, date DATE, cases BIGINT"
 START = dt.date(2024, 2, 20)
@@ -72,3 +74,21 @@ def test_curve_distances_without_population_or_cases(spark):
     links = spark.createDataFrame([("01", "02"), ("01", "03"), ("01", "04"), ("01", "05"), ("02", "06")], "fips_a STRING, fips_b STRING")
     got = {(r.fips_a, r.fips_b): (r.dates, r.sos) for r in L.curve_distances(links, national, counties).collect()}
     assert got == {("01", "02"): (1, 0.5), ("01", "03"): (1, None), ("01", "05"): (0, None)}
+
+
+def two_sided(spark):
+    """Links of each county of one side with each of the other, and their reports."""
+    random = np.random.default_rng(3)
+    sides = [[f"{s}{i:02d}" for i in range(20)] for s in "12"]
+    curves = {f: random_curve(random, 15) for side in sides for f in side[1:]}  # the first of a side never reports
+    rows = [(f, START + dt.timedelta(days=d), c) for f, own in curves.items() for d, c in own.items()]
+    pairs = [(a, b) for a in sides[0] for b in sides[1]]
+    return pairs, curves, spark.createDataFrame(pairs, "fips_a STRING, fips_b STRING"), spark.createDataFrame(rows, REPORTS)
+
+
+def test_a_curve_goes_to_a_block_of_partners_once(spark):
+    pairs, curves, links, national = two_sided(spark)
+    schema = T._parse_datatype_string("curves INT, links INT")
+    sent = between_blocks(links, county_curves(national), lambda own, a, b: pa.table(
+        [pa.array([own.num_rows], pa.int32()), pa.array([len(a)], pa.int32())], names=["curves", "links"]), schema).collect()
+    assert sum(r.links for r in sent) == 19 * 19 and sum(r.curves for r in sent) == len(curves)
