@@ -92,3 +92,10 @@ def test_a_curve_goes_to_a_block_of_partners_once(spark):
     sent = between_blocks(links, county_curves(national), lambda own, a, b: pa.table(
         [pa.array([own.num_rows], pa.int32()), pa.array([len(a)], pa.int32())], names=["curves", "links"]), schema).collect()
     assert sum(r.links for r in sent) == 19 * 19 and sum(r.curves for r in sent) == len(curves)
+
+
+def test_aligned_reports_keep_every_shared_day(spark):
+    pairs, curves, links, national = two_sided(spark)
+    got = [(r.fips_a, r.fips_b, (r.date - START).days, r.cases_a, r.cases_b) for r in L.aligned_reports(links, national).collect()]
+    expected = [(a, b, d, c, curves[b][d]) for a, b in pairs if a in curves and b in curves for d, c in curves[a].items() if d in curves[b]]
+    assert sorted(got, key=str) == sorted(expected, key=str) and any(None in r for r in got)
