@@ -99,3 +99,15 @@ def test_aligned_reports_keep_every_shared_day(spark):
     got = [(r.fips_a, r.fips_b, (r.date - START).days, r.cases_a, r.cases_b) for r in L.aligned_reports(links, national).collect()]
     expected = [(a, b, d, c, curves[b][d]) for a, b in pairs if a in curves and b in curves for d, c in curves[a].items() if d in curves[b]]
     assert sorted(got, key=str) == sorted(expected, key=str) and any(None in r for r in got)
+
+
+def test_linked_gap_of_each_day(spark):
+    pairs, curves, links, national = two_sided(spark)
+    counties = spark.createDataFrame([(f, 0 if f == "105" else 1000 + int(f)) for f in curves], "county_fips STRING, population INT")
+    value = {f: {d: 100 * c / (1000 + int(f)) for d, c in own.items() if c is not None} for f, own in curves.items() if f != "105"}
+    gaps = {}
+    for a, b in pairs:
+        for d in value.get(a, {}).keys() & value.get(b, {}).keys():
+            gaps.setdefault(d, []).append((value[a][d] - value[b][d]) ** 2)
+    got = {(r.date - START).days: (r.links, r.linked_gap) for r in L.linked_curve_gap(links, national, counties).collect() if r.links}
+    assert got == {d: (len(g), pytest.approx(np.sqrt(np.mean(g)))) for d, g in gaps.items()}
