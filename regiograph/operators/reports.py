@@ -62,13 +62,21 @@ def report_rejects(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- keyed tables
 
+def distinct_lines(rows: DataFrame) -> DataFrame:
+    """One row per (batch_file, line_no); copies of a line are identical.
+
+    Dealt by line first, for the reason given in ``latest_per_key``."""
+    return rows.repartition(*ARRIVAL_ORDER).dropDuplicates(ARRIVAL_ORDER)
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Per key, the whole row that comes last in ``order`` (NULLs included).
 
-    One shuffle on the key with a partial aggregate before it; no window sort
-    over all rows and no coalescing of old values into new ones."""
+    Rows are dealt by key before they are aggregated.  Whole rows are aggregated by
+    sorting, which would otherwise happen in the tasks that read the input too, for all
+    rows of a file part at a time, and keys seldom repeat there."""
     values = [c for c in df.columns if c not in keys]
-    picked = (df.groupBy(*keys)
+    picked = (df.repartition(*keys).groupBy(*keys)
               .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_row")))
     return picked.select(*keys, *[F.col("_row." + c).alias(c) for c in values])
 
@@ -78,6 +86,12 @@ def national_table(raw: DataFrame) -> DataFrame:
     return latest_per_key(typed_reports(raw), REPORT_KEY, ARRIVAL_ORDER)
 
 
+def national_cases(raw: DataFrame) -> DataFrame:
+    """(date, fips, cases) of the national table, without moving its other columns."""
+    reports = typed_reports(raw).select(*REPORT_KEY, "cases", *ARRIVAL_ORDER)
+    return latest_per_key(reports, REPORT_KEY, ARRIVAL_ORDER).select(*REPORT_KEY, "cases")
+
+
 def regional_table(raw: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
     """Last-arrived valid report of one state (exact match) per (date, fips)."""
     valid = typed_reports(raw).where(F.col("state") == F.lit(state))
@@ -278,7 +292,7 @@ def weekly_growth(national: DataFrame) -> DataFrame:
 def report_versions(raw: DataFrame) -> DataFrame:
     """Every valid report as a numbered version of its (date, fips), with the time
     span in which it was the current one.  Replayed lines count once."""
-    lines = typed_reports(raw).dropDuplicates(ARRIVAL_ORDER)
+    lines = distinct_lines(typed_reports(raw))
     arrivals = Window.partitionBy(*REPORT_KEY).orderBy(*ARRIVAL_ORDER)
     return lines.select(
         "date", "fips", F.row_number().over(arrivals).alias("version"), "county", "state", "cases", "deaths",

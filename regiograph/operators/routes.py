@@ -11,12 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RECORD_ID = ["batch_file", "line_no"]
-
-
-def distinct_records(routes: DataFrame) -> DataFrame:
-    """One row per (batch_file, line_no); copies of a line are identical."""
-    return routes.dropDuplicates(RECORD_ID)
+from regiograph.operators.reports import distinct_lines
 
 
 def _codes(airports: DataFrame) -> DataFrame:
@@ -30,7 +25,7 @@ def route_edges(routes: DataFrame, airports: DataFrame) -> DataFrame:
     codes = _codes(airports)
     src = codes.select(F.col("ident").alias("src_ident"), F.col("iata_code").alias("airport_1"))
     dst = codes.select(F.col("ident").alias("dst_ident"), F.col("iata_code").alias("airport_2"))
-    records = distinct_records(routes.select("airport_1", "airport_2", "year", "quarter", "nsmiles",
+    records = distinct_lines(routes.select("airport_1", "airport_2", "year", "quarter", "nsmiles",
                                              "passengers", "fare", "batch_file", "line_no"))
     return (records.join(src, "airport_1", "inner").join(dst, "airport_2", "inner")
             .select("src_ident", "dst_ident", "year", "quarter", "nsmiles", "passengers",
@@ -57,7 +52,7 @@ def route_averages(edges: DataFrame) -> DataFrame:
 
 def unmatched_codes(routes: DataFrame, airports: DataFrame) -> DataFrame:
     """Codes in route records that match no airport, with the records they lose."""
-    records = distinct_records(routes.select("batch_file", "line_no", "airport_1", "airport_2",
+    records = distinct_lines(routes.select("batch_file", "line_no", "airport_1", "airport_2",
                                              "passengers"))
     ends = (records.select("batch_file", "line_no", "passengers",
                            F.explode(F.array_distinct(F.array("airport_1", "airport_2"))).alias("code"))

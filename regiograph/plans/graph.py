@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from regiograph.operators import graph as G
 from regiograph.operators.tables import KeyedTable
 from regiograph.plans.network import LINKS_CTE, PROXIMITY_CTE, ROUTES_CTE, Network
-from regiograph.plans.reporting import NATIONAL_CTE
+from regiograph.plans.reporting import NATIONAL_CTE, national
 from regiograph.schemas import COUNTY_DDL, column_names
 
 DEFAULT_SEARCH_TEXT = "ver"
@@ -53,7 +53,7 @@ UNION ALL SELECT 'C2C_PT', 'County', 'County', (SELECT count(*) FROM links)"""
 def graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present and distinct values per label and property."""
     net = Network(spark, data_dir, "graph-profile")
-    daily = net.national.select("date", "fips", "county", "state", "cases", "deaths")
+    daily = national(spark, data_dir).select("date", "fips", "county", "state", "cases", "deaths")
     return G.graph_profile({"County": net.counties, "Airport": net.airports, "DailyReport": daily})
 
 

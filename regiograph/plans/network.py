@@ -52,9 +52,8 @@ class Network:
 
     @cached_property
     def national(self) -> DataFrame:
-        # Written once: curve distances read it on both sides of a self-join,
-        # and spans, paths and counts read it again.
-        return write_table(R.national_table(load(self.spark, self.data_dir, "daily_reports")),
+        # Cases by date and county.  Written once: curves, spans and counts read it.
+        return write_table(R.national_cases(load(self.spark, self.data_dir, "daily_reports")),
                            self.folder.path("national"))
 
     # written tables

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -40,7 +41,6 @@ def routes_df(spark, rows):
 
 def reports_df(spark, rows):
     """rows: (date, fips, cases, deaths, batch_file, line_no)."""
-    import datetime as dt
     full = [(d, "Name", "Calveria", f, c, de, b, n, dt.datetime(2024, 1, 1)) for d, f, c, de, b, n in rows]
     return spark.createDataFrame(full, REPORT_FILE_DDL)
 
@@ -476,3 +476,15 @@ def test_blank_route_codes_match_no_airport(spark):
                                    "batch_file STRING, line_no INT, airport_1 STRING, airport_2 STRING, passengers FLOAT")
     airports = spark.createDataFrame([("1", ""), ("2", " "), ("3", "AAA"), ("4", None)], "ident STRING, iata_code STRING")
     assert sorted(map(tuple, unmatched_codes(routes, airports).collect())) == [("", 1, 2.0), (" ", 1, 3.0), ("XXX", 1, 0.0)]
+
+
+def test_whole_rows_are_aggregated_only_where_their_keys_meet(spark):
+    rows = spark.createDataFrame([("a", "f", 1)], "value STRING, batch_file STRING, line_no INT")
+    for result in (R.latest_per_key(rows, ["value"], ["line_no"]), R.distinct_lines(rows)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_national_cases_are_those_of_the_national_table(spark):
+    raw = reports_df(spark, [("2025-06-30", "00001", 2, 0, "f", 2), ("2025-06-30", "00001", None, 1, "g", 2), ("no date", "00001", 5, 0, "h", 2)])
+    assert R.national_cases(raw).collect() == R.national_table(raw).select("date", "fips", "cases").collect() == [(dt.date(2025, 6, 30), "00001", None)]
