@@ -45,7 +45,7 @@ class ChangeFeed:
         new = rows.where(F.col(arrived) < F.timestamp_seconds(F.lit(end)))
         if since is not None:
             new = new.where(F.col(arrived) >= F.timestamp_seconds(F.lit(since)))
-        winners = latest_per_key(new.withColumn("poll_at", poll_at).drop(arrived), [*self.keys, "poll_at"], self.order)
+        winners = latest_per_key(new.withColumn("poll_at", poll_at).drop(arrived), [*self.keys, "poll_at"], self.order, self.keys)
         if since is not None:
             # Only keys that turn up again can have changed.
             known = latest_per_key(self.read().select(*self.keys, *self.order), self.keys, self.order)

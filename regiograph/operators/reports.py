@@ -69,14 +69,15 @@ def distinct_lines(rows: DataFrame) -> DataFrame:
     return rows.repartition(*ARRIVAL_ORDER).dropDuplicates(ARRIVAL_ORDER)
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], order: list[str], deal: list[str] | None = None) -> DataFrame:
     """Per key, the whole row that comes last in ``order`` (NULLs included).
 
     Rows are dealt by key before they are aggregated.  Whole rows are aggregated by
     sorting, which would otherwise happen in the tasks that read the input too, for all
-    rows of a file part at a time, and keys seldom repeat there."""
+    rows of a file part at a time, and keys seldom repeat there.  ``deal`` names some of
+    the keys if a later step needs rows together that agree in these."""
     values = [c for c in df.columns if c not in keys]
-    picked = (df.repartition(*keys).groupBy(*keys)
+    picked = (df.repartition(*(deal or keys)).groupBy(*keys)
               .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_row")))
     return picked.select(*keys, *[F.col("_row." + c).alias(c) for c in values])
 

@@ -44,6 +44,10 @@ def finished_numbers(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(n) for n in names if n.isdigit())
 
 
+#: Slices of a table partition, by key, that different tasks may merge and write.
+SLICES = 32
+
+
 class KeyedTable:
     """Upsert-by-key table stored as Parquet under ``path``.
 
@@ -89,9 +93,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame) -> None:
         fs, pattern = _folder(self.spark, self.path + "/version=*")
         taken = [int(f.getPath().getName().partition("=")[2]) for f in fs.globStatus(pattern) or []]  # finished or not
-        names = list(self.partitions)
-        # One shuffle by partition column; large partitions are split by their size.
-        out = rows.withColumns(self.partitions).hint("rebalance", *names).write.partitionBy(*names) if names else rows.write
+        out = rows.write.partitionBy(*self.partitions) if self.partitions else rows.write
         out.parquet(f"{self.path}/version={max(taken, default=-1) + 1}")
 
     def replace(self, rows: DataFrame) -> None:
@@ -119,7 +121,13 @@ class KeyedTable:
                 old = old.where(reduce(Column.__or__, [reduce(Column.__and__, [F.col(k).eqNullSafe(F.lit(r[k])) for k in names]) for r in touched]))
             old = old.drop(*names)
             new = (old if self.order else old.withColumn("_rank", F.lit(0))).unionByName(new, allowMissingColumns=True)
-        merged = latest_per_key(new, self.keys, order)
+        if names:
+            # Rows are merged where they are written, so they move once.
+            dealt = [*names, "_slice"]
+            new = new.withColumns(self.partitions).withColumn("_slice", F.pmod(F.xxhash64(*self.keys), F.lit(SLICES)))
+            merged = latest_per_key(new, [*dealt, *self.keys], order, dealt).drop("_slice")
+        else:
+            merged = latest_per_key(new, self.keys, order)
         self._write(merged if self.order else merged.drop("_rank"))
 
 

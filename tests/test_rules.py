@@ -7,6 +7,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from regiograph.operators import communities as C
@@ -488,3 +489,11 @@ def test_whole_rows_are_aggregated_only_where_their_keys_meet(spark):
 def test_national_cases_are_those_of_the_national_table(spark):
     raw = reports_df(spark, [("2025-06-30", "00001", 2, 0, "f", 2), ("2025-06-30", "00001", None, 1, "g", 2), ("no date", "00001", 5, 0, "h", 2)])
     assert R.national_cases(raw).collect() == R.national_table(raw).select("date", "fips", "cases").collect() == [(dt.date(2025, 6, 30), "00001", None)]
+
+
+def test_rows_dealt_for_a_later_step_move_once(spark):
+    rows = spark.createDataFrame([("a", 1, 1), ("a", 1, 2), ("a", 2, 1)], "name STRING, part INT, line_no INT")
+    latest = R.latest_per_key(rows, ["name", "part"], ["line_no"], ["name"])
+    numbered = latest.withColumn("place", F.row_number().over(Window.partitionBy("name").orderBy("part")))
+    assert numbered._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [tuple(r) for r in numbered.collect()] == [("a", 1, 2, 1), ("a", 2, 1, 2)]
