@@ -13,7 +13,8 @@ by day has no equivalent among the built-in functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -83,12 +84,15 @@ def compare_curves(links: DataFrame, curves: DataFrame, compare: Callable[[Curve
     """(fips_a, fips_b, *result): what ``compare`` returns for the curves of each link.
 
     Links for which it returns None are left out, and so are those of a county
-    without a report."""
+    without a report.  If ``curves`` has a column ``population``, cases are compared as
+    percentages of it; whole numbers pack better, so they are divided here."""
     schema = T._parse_datatype_string(f"fips_a STRING, fips_b STRING, {result}")
     kinds = to_arrow_schema(schema)
 
     def run(own: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.Table:
-        curve = list(zip(_lists(own["days"]), _lists(own["cases"])))
+        curve = [(unsqueeze(d, "i4"), unsqueeze(c, "f8")) for d, c in zip(own["days"].to_pylist(), own["cases"].to_pylist())]
+        if "population" in own.column_names:
+            curve = [(days, 100.0 * cases / p) for (days, cases), p in zip(curve, own["population"].to_pylist())]
         found = [(i, j, *out) for i, j in zip(a, b) if (out := compare(curve[i], curve[j])) is not None]
         if not found:
             return kinds.empty_table()
@@ -96,7 +100,37 @@ def compare_curves(links: DataFrame, curves: DataFrame, compare: Callable[[Curve
         names = [own["fips"].take(pa.array(rows)) for rows in (i, j)]
         return pa.table([*names, *(pa.array(c, k) for c, k in zip(columns, kinds.types[2:], strict=True))], schema=kinds)
 
-    return between_blocks(links, curves, run, schema)
+    return between_blocks(links, packed_curves(curves), run, schema)
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """A compressed form of numbers that change slowly, NaN included: the differences
+    of their bit patterns, byte by byte, are mostly zeros."""
+    bits = values.view(f"i{values.itemsize}")
+    steps = np.diff(bits, prepend=bits.dtype.type(0))
+    return zlib.compress(steps.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 6)
+
+
+def unsqueeze(packed: bytes, kind: str) -> np.ndarray:
+    """The numbers of this numpy type that ``squeeze`` packed."""
+    size = np.dtype(kind).itemsize
+    steps = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(size, -1).T.copy().view(f"i{size}").ravel()
+    return np.cumsum(steps, dtype=steps.dtype).view(kind)
+
+
+def packed_curves(curves: DataFrame) -> DataFrame:
+    """The curves with ``days`` and ``cases`` squeezed, a small part of their size: each
+    is packed once, but goes to many blocks."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = pa.table(batch)
+            for name in ("days", "cases"):
+                packed = pa.array([squeeze(v) for v in _lists(own[name])], pa.binary())
+                own = own.set_column(own.schema.get_field_index(name), name, packed)
+            yield from own.to_batches()
+
+    kinds = [T.StructField(f.name, T.BinaryType() if f.name in ("days", "cases") else f.dataType) for f in curves.schema]
+    return curves.mapInArrow(run, T.StructType(kinds))
 
 
 def _by_day(own: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -80,7 +80,7 @@ def curve_distances(links: DataFrame, national: DataFrame, counties: DataFrame)
     pops = counties.select(F.col("county_fips").alias("fips"), F.when(F.col("population") != 0, F.col("population")).alias("population"))
     # Without a population the dates still count, but their gap does not.
     curves = (county_curves(national).join(pops, "fips", "left")
-              .select("fips", "days", F.transform("cases", lambda c: F.lit(100.0) * c / F.coalesce("population", F.lit(1))).alias("cases")))
+              .select("fips", "days", "cases", F.coalesce("population", F.lit(1)).alias("population")))
     known = pops.where(F.col("population").isNotNull()).select("fips")
     known_a, known_b = (known.select(F.col("fips").alias(f"fips_{s}"), F.lit(True).alias(f"known_{s}")) for s in "ab")
     return (compare_curves(links, curves, gap, "dates BIGINT, sos DOUBLE")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import types as T
 
 from regiograph.operators import links as L
-from regiograph.operators.curves import best_lag, between_blocks, county_curves
+from regiograph.operators.curves import best_lag, between_blocks, county_curves, packed_curves, unsqueeze
 
 REPORTS = "fips STRING, date DATE, cases BIGINT"
 START = dt.date(2024, 2, 20)
@@ -94,6 +94,18 @@ def test_a_curve_goes_to_a_block_of_partners_once(spark):
     assert sum(r.links for r in sent) == 19 * 19 and sum(r.curves for r in sent) == len(curves)
 
 
+def test_packed_curves_are_small_and_whole(spark):
+    random = np.random.default_rng(8)
+    curve = random_curve(random, 1500) | {99999: 2**40, 100001: None, 100002: -7}
+    rows = [("01", START + dt.timedelta(days=d), c) for d, c in curve.items()] + [("02", START, None)]
+    packed = {r.fips: r for r in packed_curves(county_curves(spark.createDataFrame(rows, REPORTS))).collect()}
+    first = START.toordinal() - dt.date(1970, 1, 1).toordinal()
+    assert unsqueeze(packed["01"].days, "i4").tolist() == [first + d for d in curve]
+    np.testing.assert_array_equal(unsqueeze(packed["01"].cases, "f8"), [np.nan if c is None else c for c in curve.values()])
+    assert np.isnan(unsqueeze(packed["02"].cases, "f8")).tolist() == [True]
+    assert len(packed["01"].days) + len(packed["01"].cases) < len(curve) * 12 / 2
+
+
 def test_aligned_reports_keep_every_shared_day(spark):
     pairs, curves, links, national = two_sided(spark)
     got = [(r.fips_a, r.fips_b, (r.date - START).days, r.cases_a, r.cases_b) for r in L.aligned_reports(links, national).collect()]
