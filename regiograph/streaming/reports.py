@@ -60,10 +60,11 @@ def report_file_stream(spark: SparkSession, source_dir: str, max_files_per_trigg
     return stream.where(F.col(SOURCE_FILE).rlike("^(?:" + name_pattern + ")$")) if name_pattern else stream
 
 
-def write_report_files(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Write report rows as headered CSV files in the dialect the stream reads."""
+def write_report_files(df: DataFrame, path: str, files: int | None = None, compression: str = "none") -> None:
+    """Write report rows as headered CSV files in the dialect the stream reads, which
+    also reads compressed ones."""
     out = df.repartition(files, "batch_file") if files else df
-    out.write.mode("append").options(**REPORT_CSV_OPTIONS).csv(path)
+    out.write.mode("append").options(**REPORT_CSV_OPTIONS, compression=compression).csv(path)
 
 
 def _readable(batch: DataFrame, quarantine_path: str, batch_id: int) -> DataFrame:
