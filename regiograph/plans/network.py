@@ -25,7 +25,7 @@ from regiograph.operators import routes as RT
 from regiograph.operators.tables import KeyedTable
 from regiograph.plans.inputs import load, write_table
 from regiograph.plans.reporting import DEFAULT_FIPS, NATIONAL_CTE, OTHER_FIPS
-from regiograph.session import RunFolder
+from regiograph.session import RunFolder, Stager
 from regiograph.sources.files import write_csv
 
 
@@ -87,10 +87,23 @@ class Network:
         self.spans  # the span table is part of the post-processing output
         return write_table(L.score_links(self.links, self.distances), self.folder.path("scored_links"))
 
-    def scored_of(self, fips: str) -> DataFrame:
+    def links_of(self, fips: str) -> DataFrame:
+        return self.links.where((F.col("fips_a") == F.lit(fips)) | (F.col("fips_b") == F.lit(fips)))
+
+    def national_of(self, fips: str) -> DataFrame:
+        """The part of the national table on one county and its peers.
+
+        Reports of other counties are left out before the last one of each day is
+        picked, so the size of the table hardly counts."""
+        ends = self.links_of(fips).select(F.explode(F.array("fips_a", "fips_b")).alias("fips")).distinct()
+        reports = load(self.spark, self.data_dir, "daily_reports").join(F.broadcast(ends), "fips", "left_semi")
+        return Stager(self.spark, "linked-reports")(R.national_cases(reports), "national")
+
+    def scored_of(self, fips: str, national: DataFrame | None = None) -> DataFrame:
         """The scored links of one county; no other curves are compared."""
-        own = self.links.where((F.col("fips_a") == F.lit(fips)) | (F.col("fips_b") == F.lit(fips)))
-        return L.score_links(own, L.curve_distances(own, self.national, self.counties))
+        own = self.links_of(fips)
+        national = self.national_of(fips) if national is None else national
+        return L.score_links(own, L.curve_distances(own, national, self.counties))
 
     @cached_property
     def communities(self) -> DataFrame:
@@ -414,7 +427,8 @@ def peer_curves(spark: SparkSession, data_dir: str, fips: str | None = None,
     """Curves of one county (default: the busiest) and its four closest peers."""
     net = Network(spark, data_dir, "peer-curves")
     fips = net.origin(fips)
-    return P.peer_curves(net.scored_of(fips), net.national, net.counties, fips, start, n)
+    national = net.national_of(fips)
+    return P.peer_curves(net.scored_of(fips, national), national, net.counties, fips, start, n)
 
 
 PEER_CURVES_SQL = _SCORED_WITH + """,
